@@ -6,17 +6,17 @@ per other input on the path: t where the row meets that input's splits, plus (1
 of training rows that do. Gauss-Legendre quadrature gives the integral exactly.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.functions.literals import array_of, double_literal
 from salesfloor.models.boosting import complete_inputs, with_vector
 from salesfloor.models.encoding import ENCODED
+from salesfloor.models.leaves import Leaf, collect_leaves, input_matrix
 from salesfloor.models.productivity import ProductivityModel
 from salesfloor.session import ship_with_tasks, spread_out
 from salesfloor.settings import PREDICTION
@@ -24,83 +24,49 @@ from salesfloor.settings import PREDICTION
 ship_with_tasks(__name__)
 
 
-class _Limits(NamedTuple):
-    """What a path asks of one input, and the share of training rows that these splits let pass."""
-
-    above: float = -np.inf
-    at_most: float = np.inf
-    share: float = 1.0
-
-
 def prediction_contributions(
     model: ProductivityModel, features: DataFrame, carried: Sequence[str]
 ) -> DataFrame:
     """The ``carried`` columns, ``predicted``, ``base_value`` and ``contribution_<input>`` columns.
 
     The base value and the contributions add up to the prediction, or for a Tweedie model to its
-    logarithm. Only the leaves, whose number the model's settings bound, are sent to the tasks.
+    logarithm.
     """
     names = model.encoder.column_names
-    nodes = {(n.stage, n.tree, n.node): n for n in model.trees.nodes(features.sparkSession).collect()}
-    roots = [node for _, node in sorted(nodes.items()) if node.node == 0]
-    paths = [path for root in roots for path in _paths(nodes, root, {})]
-    expected = sum(value * np.prod([x.share for x in limits.values()]) for value, limits in paths)
-    leaves = [(value, list(limits), np.array(list(limits.values()))) for value, limits in paths if limits]
+    leaves = collect_leaves(model.trees.nodes(features.sparkSession))
+    base_value = model.trees.base_score + sum(leaf.value * leaf.share.prod() for leaf in leaves)
 
     @F.arrow_udf("array<double>")
     def explain(batch: pa.Array) -> pa.Array:
-        inputs = batch.flatten().to_numpy().reshape(len(batch), -1)
-        shares = _contributions(np.ascontiguousarray(inputs.T), leaves).T
+        shares = _contributions(input_matrix(batch), leaves).T
         return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(names)), shares.ravel())
 
-    inputs = complete_inputs(len(names))
     encoded = spread_out(model.encoder.encode(features).select(*carried, ENCODED))
-    explained = encoded.withColumn("_shares", explain(F.expr(array_of(inputs))))
-    return model.trees.predict(with_vector(explained, inputs)).selectExpr(
+    explained = encoded.withColumn("_shares", explain(complete_inputs(len(names))))
+    return model.trees.predict(with_vector(explained, len(names))).selectExpr(
         *carried,
         PREDICTION,
-        f"{double_literal(model.trees.base_score + expected)} AS base_value",
+        f"{double_literal(base_value)} AS base_value",
         *(f"_shares[{i}] AS contribution_{name}" for i, name in enumerate(names)),
     )
 
 
-def _paths(
-    nodes: Mapping[tuple, Row], node: Row, limits: dict[int, _Limits]
-) -> Iterator[tuple[float, dict[int, _Limits]]]:
-    """Each leaf under a node: its value, and the limits on the inputs that lead to it."""
-    if node.input_nbr is None:
-        yield node.value, limits
-        return
-    known = limits.get(node.input_nbr, _Limits())
-    for child_nbr, narrowed in (
-        (node.left_node, known._replace(at_most=min(known.at_most, node.threshold))),
-        (node.right_node, known._replace(above=max(known.above, node.threshold))),
-    ):
-        child = nodes[node.stage, node.tree, child_nbr]
-        passing = narrowed._replace(share=known.share * child.cover / node.cover)
-        yield from _paths(nodes, child, {**limits, node.input_nbr: passing})
-
-
-def _contributions(inputs: np.ndarray, leaves: Sequence[tuple]) -> np.ndarray:
-    """Contributions for a batch that has one row per input and one column per associate-day.
-
-    A leaf's contributions depend only on which of its limits a row meets, so they are worked out
-    once for each such pattern and looked up.
+def _contributions(matrix: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
+    """What a leaf contributes depends only on which of its limits a row meets, so it is worked out
+    once for each such pattern and then looked up.
     """
-    totals = np.zeros(inputs.shape)
-    depth = max((len(used) for _, used, _ in leaves), default=0)
+    totals = np.zeros(matrix.shape)
+    depth = max(len(leaf.inputs) for leaf in leaves)
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     t = (points[:, None, None] + 1) / 2
-    for value, used, limits in leaves:
-        above, at_most, share = limits.T[:, :, None]
-        bits = np.arange(len(used), dtype=np.int32)[:, None]
-        patterns = np.arange(2 ** len(used)) >> bits & 1
-        factors = t * patterns + (1 - t) * share
+    for leaf in leaves:
+        bits = np.arange(len(leaf.inputs), dtype=np.int32)[:, None]
+        patterns = np.arange(2 ** len(leaf.inputs)) >> bits & 1
+        factors = t * patterns + (1 - t) * leaf.share[:, None]
         others = np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, 1)
-        by_pattern = value * (patterns - share) * others
+        by_pattern = leaf.value * (patterns - leaf.share[:, None]) * others
 
-        values = inputs[used]
-        met = (((values > above) & (values <= at_most)) << bits).sum(axis=0)
-        for input_nbr, table in zip(used, by_pattern, strict=True):
-            totals[input_nbr] += table[met]
+        pattern_of_row = (leaf.limits_met(matrix) << bits).sum(axis=0)
+        for input_nbr, table in zip(leaf.inputs, by_pattern, strict=True):
+            totals[input_nbr] += table[pattern_of_row]
     return totals

@@ -1,7 +1,7 @@
 """Trailing performance of associates and stores, and the blend of the two.
 
-Rows are first totalled per key and day, so a window never holds more rows than there are days,
-however large the store. A trailing total is the difference of two exact running totals, which
+No window ever holds a large key's rows: they are first totalled per day, which leaves no more rows
+than the calendar has days. A trailing total is the difference of two exact running totals, so it
 costs the same for 32 weeks as for 2.
 """
 
@@ -9,94 +9,131 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from salesfloor.functions.arithmetic import blend, money, ratio, ratio_or_zero
+from salesfloor.functions.arithmetic import blend, flag, money, ratio, ratio_or_zero
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
-from salesfloor.settings import STORE_DAY, TARGET
+from salesfloor.settings import ASSOCIATE, STORE_DAY, TARGET
 from salesfloor.workspace import materialize
 
 TRAILING_WEEKS = (2, 4, 8, 16, 32)
 # With this many hours of own history, an associate's figures weigh as much as the store's.
 PRIOR_HOURS = 40
+# A person has about a row a day. An id with more rows than this is shared, or its rows are copies.
+MAX_WINDOW_ROWS = 5000
 
 # The columns of an associate-day that the trailing figures are computed from.
 HISTORY_COLUMNS = (*STORE_DAY, "sales_associate", "goal", "gross_sales", "goal_hours", TARGET)
 
-_DAILY_TOTALS = {
-    "n_rows": "count(1)",
-    "n_goals": "count(goal)",
-    "goal": "coalesce(sum(goal), 0)",
-    "sales": "sum(gross_sales)",
-    "rate": f"sum({TARGET})",
-    "hours": "sum(goal_hours)",
+# What an associate-day adds to each total.
+_AMOUNTS = {
+    "_rows": "1",
+    "_goals": flag("goal IS NOT NULL"),
+    "_goal": "coalesce(goal, 0)",
+    "_sales": "gross_sales",
+    "_rate": TARGET,
+    "_hours": "goal_hours",
 }
 
 
 def associate_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
     """Goal attainment, productivity and hours of each associate in the weeks before each day."""
+    totals = _running_totals(_daily_amounts(base, "sales_associate"), "sales_associate", weeks)
+    return totals.selectExpr("sales_associate", "business_date", *_own_figures(weeks))
+
+
+def store_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
+    """Goal attainment and productivity of each store in the weeks before each day."""
+    totals = _running_totals(_daily_amounts(base, "store_number"), "store_number", weeks)
+    return totals.selectExpr("store_number", "business_date", *_store_figures(weeks))
+
+
+def with_trailing_performance(
+    base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
+    """Add each row's store, own and smoothed trailing figures.
+
+    The rows are read several times and therefore materialized: pass only the columns you need.
+    """
+    base = materialize(base)
+    rows = lookup(base, store_performance(base, weeks), STORE_DAY, nulls_match=True)
+    crowded = aggregate(base, ASSOCIATE, n_rows="count(1)").where(f"n_rows > {max_window_rows}")
+    return _with_own_figures(rows, crowded, weeks).selectExpr("*", *_smoothed_figures(weeks))
+
+
+def _with_own_figures(rows: DataFrame, crowded: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """Window ordinary associates directly, in one shuffle; only ``crowded`` ids go by daily totals."""
+
+    def directly(ordinary: DataFrame) -> DataFrame:
+        amounts = ordinary.selectExpr("*", *(f"{rule} AS {name}" for name, rule in _AMOUNTS.items()))
+        totals = _running_totals(amounts, "sales_associate", weeks)
+        return totals.selectExpr(*rows.columns, *_own_figures(weeks))
+
+    if crowded.isEmpty():
+        return directly(rows)
+    crowded = materialize(crowded)
+    ordinary, heavy = (lookup(rows, crowded, ASSOCIATE, how) for how in ("anti", "semi"))
+    by_day = lookup(heavy, associate_performance(heavy, weeks), ["sales_associate", "business_date"])
+    return directly(ordinary).unionByName(by_day)
+
+
+def _daily_amounts(base: DataFrame, key: str) -> DataFrame:
+    sums = {name: f"sum({rule})" for name, rule in _AMOUNTS.items()}
+    return aggregate(base, [key, "business_date"], **sums)
+
+
+def _running_totals(amounts: DataFrame, key: str, weeks: Sequence[int]) -> DataFrame:
+    """Add ``<amount>_<W>``: the key's total over all days more than W weeks earlier, W from 0."""
+    running = (
+        f"sum({name}) OVER (PARTITION BY {key} ORDER BY business_date "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {7 * width + 1} PRECEDING) AS {name}_{width}"
+        for width in (0, *weeks)
+        for name in _AMOUNTS
+    )
+    return amounts.selectExpr("*", *running)
+
+
+def _own_figures(weeks: Sequence[int]) -> list[str]:
     figures = []
     for width in weeks:
-        hours = f"if({_trailing('n_rows', width)} > 0, {_trailing('hours', width)}, NULL)"
+        hours = f"if({_trailing('_rows', width)} > 0, {_trailing('_hours', width)}, NULL)"
         figures += [
             f"{_attainment(width)} AS goal_attain_{width}w",
             f"{_productivity(width)} AS spgh_{width}w",
             f"{money(hours)} AS exposure_hours_{width}w",
         ]
-    totals = _running_totals(base, "sales_associate", weeks)
-    return totals.selectExpr("sales_associate", "business_date", *figures)
+    return figures
 
 
-def store_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
-    """Goal attainment and productivity of each store in the weeks before each day."""
+def _store_figures(weeks: Sequence[int]) -> list[str]:
     figures = []
     for width in weeks:
         figures += [
             f"{_attainment(width)} AS goal_attain_{width}w_store",
             f"{_productivity(width)} AS spgh_{width}w_store",
         ]
-    totals = _running_totals(base, "store_number", weeks)
-    return totals.selectExpr("store_number", "business_date", *figures)
-
+    return figures
 
-def with_trailing_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
-    """Add each row's own, store and smoothed trailing figures.
 
-    The rows are read three times and therefore materialized: pass only the columns you need.
-    """
-    base = materialize(base)
-    rows = lookup(base, store_performance(base, weeks), STORE_DAY, nulls_match=True)
-    rows = lookup(rows, associate_performance(base, weeks), ["sales_associate", "business_date"])
-    smoothed = []
+def _smoothed_figures(weeks: Sequence[int]) -> list[str]:
+    figures = []
     for width in weeks:
-        hours = f"exposure_hours_{width}w"
+        hours = f"double(exposure_hours_{width}w)"
         weight = ratio_or_zero(hours, f"{hours} + {PRIOR_HOURS}")
-        smoothed.append(f"{weight} AS weight_{width}w")
+        figures.append(f"{weight} AS weight_{width}w")
         for own in (f"spgh_{width}w", f"goal_attain_{width}w"):
             store = f"{own}_store"
-            smoothed.append(f"coalesce({blend(weight, own, store)}, {own}, {store}) AS {own}_smooth")
-    return rows.selectExpr("*", *smoothed)
-
-
-def _running_totals(base: DataFrame, key: str, weeks: Sequence[int]) -> DataFrame:
-    """Per key and day, ``<total>_<W>`` over all days more than W weeks earlier, for W from 0."""
-    running = [
-        f"sum({total}) OVER (PARTITION BY {key} ORDER BY business_date "
-        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {7 * width + 1} PRECEDING) AS {total}_{width}"
-        for width in (0, *weeks)
-        for total in _DAILY_TOTALS
-    ]
-    daily = aggregate(base, [key, "business_date"], **_DAILY_TOTALS)
-    return daily.selectExpr(key, "business_date", *running)
+            figures.append(f"coalesce({blend(weight, own, store)}, {own}, {store}) AS {own}_smooth")
+    return figures
 
 
-def _trailing(total: str, width: int) -> str:
-    return f"({total}_0 - coalesce({total}_{width}, 0))"
+def _trailing(amount: str, width: int) -> str:
+    return f"({amount}_0 - coalesce({amount}_{width}, 0))"
 
 
 def _attainment(width: int) -> str:
-    achieved = ratio_or_zero(_trailing("sales", width), _trailing("goal", width))
-    return f"if({_trailing('n_goals', width)} > 0, {achieved} - 1, NULL)"
+    achieved = ratio_or_zero(_trailing("_sales", width), _trailing("_goal", width))
+    return f"if({_trailing('_goals', width)} > 0, {achieved} - 1, NULL)"
 
 
 def _productivity(width: int) -> str:
-    return ratio(_trailing("rate", width), _trailing("n_rows", width))
+    return ratio(_trailing("_rate", width), _trailing("_rows", width))

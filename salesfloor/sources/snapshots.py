@@ -65,14 +65,19 @@ def read_snapshot(
     return rows.where(condition) if condition else rows
 
 
+def is_stored_table(name: str) -> bool:
+    """Tell whether a name is neither ``table:<name>`` nor a path with a suffix."""
+    return not name.startswith(CATALOG_PREFIX) and not _suffix(name)
+
+
 def read_rows(spark: SparkSession, source: str, condition: str | None = None) -> DataFrame:
     """Read ``table:<name>`` from the catalog, a snapshot by its suffix, or else a stored table."""
-    if source.startswith(CATALOG_PREFIX):
+    if is_stored_table(source):
+        rows = StoredTable(spark, source).read()
+    elif source.startswith(CATALOG_PREFIX):
         rows = spark.table(source.removeprefix(CATALOG_PREFIX))
-    elif _suffix(source):
-        rows = read_snapshot(spark, source)
     else:
-        rows = StoredTable(spark, source).read()
+        rows = read_snapshot(spark, source)
     return rows.where(condition) if condition else rows
 
 

@@ -38,8 +38,9 @@ def by_hash(key: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", f"pmod(hash({key}), {buckets})")
 
 
+N_BUCKETS = 8
 MONTHLY = by_month()
-ASSOCIATE_BUCKETS = by_hash("sales_associate", 8)
+ASSOCIATE_BUCKETS = by_hash("sales_associate", N_BUCKETS)
 
 
 class StoredTable:
