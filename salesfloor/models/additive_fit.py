@@ -251,7 +251,8 @@ class _NewtonStep:
         penalty = np.eye(len(self._problem.design.columns)) * self._penalties["weak"]
         penalty[0, 0] = 0.0
         for name in CURVE_INPUTS:
-            penalty[self._places[name], self._places[name]] += self._penalties[name] * wiggliness()
+            bends = slice(self._places[name].start + 1, self._places[name].stop)
+            penalty[bends, bends] = self._penalties[name] * wiggliness()[1:, 1:]
         return penalty
 
     def _degrees_of_freedom(self, penalty: np.ndarray) -> dict[str, float]:

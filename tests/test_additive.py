@@ -10,6 +10,7 @@ from salesfloor.models import NothingToLearn, additive_checks, additive_curves
 from salesfloor.models.additive import EFFECT_COLUMNS, AdditiveModel
 from salesfloor.models.additive_fit import fit_additive_model, usable_rows
 from salesfloor.models.crossed_effects import PAIR, CrossedSystem, store_and_associate_effects
+from salesfloor.models.splines import wiggliness
 from salesfloor.models.tweedie_regression import fit_linear_terms
 from salesfloor.operators.grouping import aggregate
 from salesfloor.settings import ASSOCIATE_DAY, TARGET
@@ -129,11 +130,37 @@ def test_the_additive_model_recovers_the_simulated_effects(model, fitted):
     frame = fitted.toPandas()
     assert np.std(np.log(frame.fitted / frame.truth)) < 0.11
     assert frame.fitted.mean() == pytest.approx(frame[TARGET].mean(), rel=0.01)
-    assert np.corrcoef(frame.tenure_effect, learning_curve(frame.ln_tenure))[0, 1] > 0.8
     assert model.dispersion == pytest.approx(6, rel=0.1)
     np.testing.assert_allclose(np.exp(frame[["intercept", *EFFECT_COLUMNS]].sum(axis=1)), frame.fitted)
 
 
+def test_the_additive_fit_is_close_to_dense_restricted_maximum_likelihood(model, fitted):
+    frame = fitted.toPandas()
+    fixed = fitted.selectExpr(*model.design.columns).toPandas()
+    design = np.column_stack([fixed, indicators(frame.store_number), indicators(frame.sales_associate)])
+    y, width = frame[TARGET].to_numpy(), design.shape[1]
+    blocks = {1: wiggliness(), 4: wiggliness(), 15: np.eye(N_STORES), 15 + N_STORES: np.eye(N_ASSOCIATES)}
+    penalised = np.array([np.pad(block, (at, width - at - len(block))) for at, block in blocks.items()])
+
+    def dense_fit(strengths) -> tuple[float, np.ndarray]:
+        penalty, mean = np.tensordot(strengths, penalised, 1), np.full(N_ROWS, y.mean())
+        for _ in range(8):
+            curvature = design.T * np.sqrt(mean) @ design + penalty
+            effects = np.linalg.solve(curvature, design.T * np.sqrt(mean) @ (np.log(mean) + y / mean - 1))
+            mean = np.exp(design @ effects)
+        misfit = (deviance(y, mean) + effects @ penalty @ effects) / model.dispersion
+        prior = np.log(strengths) @ [2, 2, N_STORES, N_ASSOCIATES]
+        return misfit + np.linalg.slogdet(curvature)[1] - prior, effects
+
+    best = np.array([1.0, 1.0, 50.0, 50.0])
+    for factor in (10, 3, 1.5, 1.1):
+        for one_strength in np.eye(4):
+            best = min((best * factor ** (n * one_strength) for n in range(-2, 3)), key=lambda s: dense_fit(s)[0])
+    _, effects = dense_fit(best)
+    np.testing.assert_allclose(frame.tenure_effect, design[:, 1:4] @ effects[1:4], atol=0.04)
+    np.testing.assert_allclose(np.log(frame.fitted), design @ effects, atol=0.04)
+
+
 def test_the_additive_fit_is_a_stationary_point_of_the_penalised_deviance(fitted):
     frame = fitted.toPandas()
     frame["gradient"] = (frame[TARGET] - frame.fitted) / np.sqrt(frame.fitted)
