@@ -16,6 +16,8 @@ from salesfloor.workspace import materialize, materialize_by
 MODES = ("append", "overwrite")
 MAX_TABLES = 10_000
 
+_FILE_NAME = "substring_index(file_path, '/', -1)"
+
 
 def upload_folder(
     spark: SparkSession,
@@ -44,7 +46,7 @@ def upload_folder(
     if dry_run:
         return files
 
-    lines = materialize_by(_non_empty_lines(text, prefix), "table_name")
+    lines = materialize_by(_non_empty_lines(text, files), "table_name")
     headers = materialize(_headers(lines))
     columns = _columns_by_table(headers)
 
@@ -59,20 +61,22 @@ def upload_folder(
 
 
 def _table_name(prefix: str) -> str:
-    file_name = "url_decode(replace(split_part(file_path, '/', -1), '+', '%2B'))"
+    file_name = f"url_decode(replace({_FILE_NAME}, '+', '%2B'))"
     stem = identifier(rf"regexp_replace({file_name}, r'\.[^.]*\z', '')")
     name = f"concat_ws('_', nullif({identifier(text_literal(prefix))}, ''), {stem})"
     return f"coalesce(nullif({name}, ''), 'UNNAMED')"
 
 
-def _non_empty_lines(text: DataFrame, prefix: str) -> DataFrame:
+def _non_empty_lines(text: DataFrame, files: DataFrame) -> DataFrame:
     """Large files are read in several blocks, so a line's ``place`` is its block and its number."""
     lines = text.selectExpr(
         "_metadata.file_path",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS number) AS place",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    return lines.where("line != ''").selectExpr("*", f"{_table_name(prefix)} AS table_name")
+    named = lines.where("line != ''").selectExpr("*", f"{_FILE_NAME} AS file_name")
+    tables = files.selectExpr(f"{_FILE_NAME} AS file_name", "table_name").distinct()
+    return lookup(named, tables, ["file_name"]).drop("file_name")
 
 
 def _headers(lines: DataFrame) -> DataFrame:

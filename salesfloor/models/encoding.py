@@ -11,14 +11,13 @@ from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesfloor.functions.arithmetic import band, blend, flag, ratio
 from salesfloor.functions.literals import array_of, double_literal, text_literal
 from salesfloor.models.inputs import MODEL_INPUTS, ModelInput
 from salesfloor.operators.distributions import BoxPlot
 from salesfloor.operators.grouping import aggregate, stack_columns
-from salesfloor.operators.joins import lookup
+from salesfloor.operators.joins import broadcast_if_small, lookup, table_size
 from salesfloor.operators.ordering import NumberedRows
 from salesfloor.session import run_together
 from salesfloor.settings import ASSOCIATE, TARGET
@@ -28,11 +27,9 @@ from salesfloor.workspace import materialize
 
 ENCODED = "encoded_inputs"
 N_BLOCKS = 3
-BROADCAST_BYTES = 32 * 1024 * 1024
 # No associate really sells this much per hour over weeks.
 IMPLAUSIBLE_LEVEL = 2000
 
-_BYTES_PER_CATEGORY = 96
 _CATEGORY_SCHEMA = (
     "feature string, category string, n_rows bigint, category_mean double, encodings array<double>"
 )
@@ -104,9 +101,8 @@ class Encoder:
         return cls(inputs, spark.read.schema(_CATEGORY_SCHEMA).parquet(f"{path}/categories"), **saved)
 
     def _table(self, feature: str) -> DataFrame:
-        """A feature's categories, broadcast only if they were measured as small."""
         table = self.categories.where(f"feature = '{feature}'")
-        return F.broadcast(table) if self.table_bytes.get(feature, 0) <= BROADCAST_BYTES else table
+        return broadcast_if_small(table, self.table_bytes.get(feature, 0))
 
     def _rules(self, block: str) -> list[str]:
         means = array_of(map(double_literal, self.target_means))
@@ -170,8 +166,7 @@ def _fit(rows: DataFrame, inputs: Sequence[ModelInput], n_blocks: int) -> Encode
 
     def category_moments() -> tuple[DataFrame, dict[str, int]]:
         table = materialize(aggregate(values, ["measure", "value"], moments=moments))
-        size = f"sum(coalesce(octet_length(value), 0) + {_BYTES_PER_CATEGORY})"
-        return table, dict(aggregate(table, ["measure"], size=size).collect())
+        return table, dict(aggregate(table, ["measure"], size=table_size("value")).collect())
 
     overall, (table, table_bytes) = run_together(
         rows.sparkSession, aggregate(rows, [], moments=moments, seen=seen).first, category_moments

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from salesfloor.functions.arithmetic import all_present
 from salesfloor.operators.grouping import aggregate
 
+BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_TASK = 64 * 1024 * 1024
 REPEATS_PER_TASK = 1_000_000
 MAX_SALTED_KEYS = 10_000
 
+_BYTES_BESIDE_KEY = 96
 _SAMPLED_REPEATS_PER_TASK = 100
 _ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -39,6 +41,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def table_size(text_key: str) -> str:
+    """A SQL aggregate for the bytes that a table of a text key and a few numbers takes in memory."""
+    return f"coalesce(sum(coalesce(octet_length({text_key}), 0) + {_BYTES_BESIDE_KEY}), 0)"
+
+
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Spare the other side of a join its shuffle, where Spark cannot know that the table is small."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
 def lookup_repeats(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Left-join a ``table`` whose keys may repeat, giving one row per match.
 

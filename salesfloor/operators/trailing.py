@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import blend, flag, money, ratio, ratio_or_zero
 from salesfloor.operators.grouping import aggregate
-from salesfloor.operators.joins import lookup
+from salesfloor.operators.joins import broadcast_if_small, lookup, table_size
 from salesfloor.settings import ASSOCIATE, STORE_DAY, TARGET
 from salesfloor.workspace import materialize
 
@@ -50,28 +50,30 @@ def store_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) ->
 def with_trailing_performance(
     base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS, max_window_rows: int = MAX_WINDOW_ROWS
 ) -> DataFrame:
-    """Add each row's store, own and smoothed trailing figures.
+    """Add each row's own, store and smoothed trailing figures.
 
     The rows are read several times and therefore materialized: pass only the columns you need.
     """
     base = materialize(base)
-    rows = lookup(base, store_performance(base, weeks), STORE_DAY, nulls_match=True)
-    crowded = aggregate(base, ASSOCIATE, n_rows="count(1)").where(f"n_rows > {max_window_rows}")
-    return _with_own_figures(rows, crowded, weeks).selectExpr("*", *_smoothed_figures(weeks))
+    rows = _with_own_figures(base, weeks, max_window_rows)
+    rows = lookup(rows, store_performance(base, weeks), STORE_DAY, nulls_match=True)
+    return rows.selectExpr("*", *_smoothed_figures(weeks))
 
 
-def _with_own_figures(rows: DataFrame, crowded: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """Window ordinary associates directly, in one shuffle; only ``crowded`` ids go by daily totals."""
+def _with_own_figures(base: DataFrame, weeks: Sequence[int], max_window_rows: int) -> DataFrame:
+    """Window ordinary associates directly, in one shuffle; only crowded ids go by daily totals."""
 
-    def directly(ordinary: DataFrame) -> DataFrame:
-        amounts = ordinary.selectExpr("*", *(f"{rule} AS {name}" for name, rule in _AMOUNTS.items()))
+    def directly(rows: DataFrame) -> DataFrame:
+        amounts = rows.selectExpr("*", *(f"{rule} AS {name}" for name, rule in _AMOUNTS.items()))
         totals = _running_totals(amounts, "sales_associate", weeks)
-        return totals.selectExpr(*rows.columns, *_own_figures(weeks))
+        return totals.selectExpr(*base.columns, *_own_figures(weeks))
 
-    if crowded.isEmpty():
-        return directly(rows)
-    crowded = materialize(crowded)
-    ordinary, heavy = (lookup(rows, crowded, ASSOCIATE, how) for how in ("anti", "semi"))
+    crowded = aggregate(base, ASSOCIATE, n_rows="count(1)").where(f"n_rows > {max_window_rows}")
+    (size,) = crowded.selectExpr(table_size("sales_associate")).first()
+    if size == 0:
+        return directly(base)
+    crowded = broadcast_if_small(crowded, size)
+    ordinary, heavy = (lookup(base, crowded, ASSOCIATE, how) for how in ("anti", "semi"))
     by_day = lookup(heavy, associate_performance(heavy, weeks), ["sales_associate", "business_date"])
     return directly(ordinary).unionByName(by_day)
 

@@ -1,5 +1,5 @@
 -- uses: associate_day_base, tenure_calendar_features, smoothed_performance
-SELECT b.*, s.* EXCLUDE (store_number, business_date), a.* EXCLUDE (sales_associate, business_date),
+SELECT b.*, a.* EXCLUDE (sales_associate, business_date), s.* EXCLUDE (store_number, business_date),
        m.* EXCLUDE (goal_row, report_row), t.* EXCLUDE (goal_row, report_row)
 FROM associate_day_base b
 JOIN rolling_store_performance s

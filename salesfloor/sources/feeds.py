@@ -2,7 +2,7 @@
 
 Every file has its own header, in its own order, and a store can only resend a line if it is told
 the line's number. Spark's CSV reader offers neither, so the files are taken apart with SQL
-functions. Nothing is shuffled: each file is checked where it is read.
+functions. Their lines are spread over the cluster first, so that a huge file holds up nothing.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,8 @@ from salesfloor.sources.schemas import Export, standard_name
 LINE_ID = ("file_id", "line_nbr")
 QUARANTINE_COLUMNS = (*LINE_ID, "folder_name", "file_name", "reason", "line_text")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_LINES_PER_RUN = 2000
 
 
 @dataclass(frozen=True)
@@ -89,28 +90,15 @@ def check_lines(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     ``texts`` holds the required fields in declared order. ``reason`` is null for a good line and
     otherwise the first of 'missing_column', 'field_count' and 'bad_value' that applies.
     """
-    required = _by_feed({f.file_name: array_of(map(text_literal, f.headers)) for f in feeds})
-    has_bad_value = _by_feed({f.file_name: _has_bad_value(f) for f in feeds})
-    text = f"if(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)"
-    header = csv_fields(ascii_upper("get(lines, header_nbr - 1)"))
-    with_headers = (
-        files_of(files, feeds)
-        .selectExpr("*", rf"split({text}, r'\r?\n') AS lines")
-        .selectExpr("*", "int(array_position(transform(lines, l -> l != ''), true)) AS header_nbr")
-        .selectExpr("*", f"{header} AS header")
-    )
-    lines = with_headers.selectExpr(
-        "* EXCEPT (file_text, header)",
-        "size(header) AS width",
-        f"transform({required}, name -> int(array_position(header, name))) AS places",
-    ).selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (lines_before, line_text)")
+    widest = max(len(feed.columns) for feed in feeds)
+    texts = array_of(f"nullif(get(fields, get(places, {i}) - 1), '')" for i in range(widest))
+    has_bad_value = _by_feed({feed.file_name: _has_bad_value(feed) for feed in feeds})
     return (
-        lines.where("lines_before >= header_nbr AND line_text != ''")
+        _data_lines(_with_headers(files_of(files, feeds), feeds))
         .selectExpr("*", f"{csv_fields('line_text')} AS fields")
-        .selectExpr("*", "transform(places, place -> nullif(get(fields, place - 1), '')) AS texts")
+        .selectExpr("*", f"{texts} AS texts")
         .selectExpr(
-            "file_id",
-            "lines_before + 1 AS line_nbr",
+            *LINE_ID,
             "folder_name",
             "file_name",
             "arrived_at",
@@ -147,6 +135,36 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
 
 
+def _with_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Split each file into ``lines``, and find in its header the ``places`` of the required fields."""
+    required = _by_feed({f.file_name: array_of(map(text_literal, f.headers)) for f in feeds})
+    text = f"if(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)"
+    return (
+        files.where("file_text IS NOT NULL")
+        .selectExpr("* EXCEPT (file_text)", rf"split({text}, r'\r?\n') AS lines")
+        .selectExpr("*", "int(array_position(transform(lines, l -> l != ''), true)) AS header_nbr")
+        .selectExpr("*", f"{csv_fields(ascii_upper('get(lines, header_nbr - 1)'))} AS header")
+        .selectExpr(
+            "* EXCEPT (header)",
+            "size(header) AS width",
+            f"transform({required}, name -> int(array_position(header, name))) AS places",
+        )
+    )
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    """One row per non-empty line after the header, dealt over the tasks in runs of lines."""
+    size = _LINES_PER_RUN
+    runs = f"transform(sequence(1, size(lines), {size}), i -> (i AS start, slice(lines, i, {size}) AS run))"
+    return (
+        files.selectExpr("* EXCEPT (lines)", f"inline({runs})")
+        .hint("rebalance", "file_id", "start")
+        .selectExpr("* EXCEPT (run)", "posexplode(run) AS (in_run, line_text)")
+        .selectExpr("*", "start + in_run AS line_nbr")
+        .where("line_nbr > header_nbr AND line_text != ''")
+    )
+
+
 def _has_bad_value(feed: Feed) -> str:
     misfits = []
     for place, (_, sql_type) in enumerate(feed.columns):

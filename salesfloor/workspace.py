@@ -42,5 +42,5 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """Like :func:`materialize`, but a later filter on ``column`` reads only the matching rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/by-{column}"
-    rows.write.partitionBy(column).parquet(path)
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -111,7 +111,7 @@ def _file_text(rng: random.Random, feed: Feed, rows: Sequence[tuple]) -> str:
         fields = ["" if row[place + 1] is None else str(row[place + 1]) for place in order]
         spoiled = [rng.choice(_BAD_FIELDS) if rng.random() < 0.06 else field for field in fields]
         lines += [",".join([*spoiled, '"said ""ok"", left"']), *[""] * (rng.random() < 0.1)]
-    return rng.choice(["", "﻿", "﻿\r\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
+    return rng.choice(["", "\N{BOM}", "\N{BOM}\r\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
 
 
 def _with_nulls(rng: random.Random, row: tuple) -> list:

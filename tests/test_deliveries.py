@@ -22,7 +22,7 @@ HEADER = (
 
 def test_each_line_is_typed_or_rejected_under_its_own_number(spark):
     lines = [
-        "﻿",
+        "\N{BOM}",
         HEADER,
         '5.5," 007,",,2026-07-01,,-3,8,8,ignored',
         "",
@@ -46,6 +46,13 @@ def test_each_line_is_typed_or_rejected_under_its_own_number(spark):
     ]
 
 
+def test_a_long_file_keeps_its_line_numbers(spark):
+    text = "\n".join([HEADER, *(f"{n},1,1,2026-07-01,1,1,8,8," for n in range(2, 6002))])
+    files = small_frame(spark, [(1, "d", GOAL_FEED.file_name, datetime(2026, 7, 1), text)], DROP_FILES.schema)
+    rows = good_rows(check_lines(files), GOAL_FEED).collect()
+    assert sorted((row.line_nbr, row.goal) for row in rows) == [(n, n) for n in range(2, 6002)]
+
+
 def test_goal_files_merge_alike_in_any_batches_and_when_repeated(spark, tmp_path, awkward_folder):
     tables = open_folder(spark, awkward_folder)
     for batch in ("file_id > 12", "file_id <= 19"):
@@ -63,7 +70,7 @@ def test_goal_files_merge_alike_in_any_batches_and_when_repeated(spark, tmp_path
 @pytest.fixture
 def raw_folder(tmp_path):
     files = {
-        "a/daily sales+100%.csv": "﻿\r\nStore #,amount,?\r\n007,1,x\r\nshort\r\nStore #,amount,?\r\n",
+        "a/daily sales+100%.csv": "\N{BOM}\r\nStore #,amount,?\r\n007,1,x\r\nshort\r\nStore #,amount,?\r\n",
         "b/Daily-Sales 100.CSV": 'note,store\n"a, ""b""",\n',
         "b/empty.csv": "",
         "b/read me.txt": "a,b\n1,2\n",
