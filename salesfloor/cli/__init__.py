@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from salesfloor.cli import data, modelling, streams
 from salesfloor.session import build_session
 
+COMMANDS = (*data.COMMANDS, *modelling.COMMANDS, *streams.COMMANDS)
 SHOWN_ROWS = 50
 
 
@@ -16,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="salesfloor", description="Sales-goal analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
-    for command in (*data.COMMANDS, *modelling.COMMANDS, *streams.COMMANDS):
+    for command in COMMANDS:
         command.add_to(subparsers)
     return parser
 

@@ -29,10 +29,15 @@ class Command:
     run: Runner
     options: Sequence[Option]
 
+    @property
+    def name(self) -> str:
+        """The word that selects the subcommand."""
+        return self.run.__name__.replace("_", "-")
+
     def add_to(self, subparsers: Any) -> None:
         """Add the subcommand to a parser."""
         parser = subparsers.add_parser(
-            self.run.__name__.replace("_", "-"),
+            self.name,
             help=self.run.__doc__,
             description=self.run.__doc__,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,

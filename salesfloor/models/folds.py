@@ -1,4 +1,4 @@
-"""Expanding validation folds in time order, so that no model is judged on days it has seen past."""
+"""Expanding validation folds in time order, so that a model is only validated on later days."""
 
 from dataclasses import dataclass
 
@@ -14,7 +14,7 @@ N_FOLDS = 3
 
 @dataclass(frozen=True)
 class Fold:
-    """The rows that a fold learns from, and the block of rows after them that it is judged on."""
+    """The rows that a fold learns from, and the block of rows after them that it is validated on."""
 
     number: int
     train: NumberedRows

@@ -1,4 +1,4 @@
-"""Queries that train, judge and explain forecasts of sales per goal hour."""
+"""Queries that train, test and explain forecasts of sales per goal hour."""
 
 from dataclasses import replace
 from functools import partial
@@ -79,13 +79,13 @@ _FOLD_SCHEMA = (
 def cross_validated_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """The standard model's error on later days in each fold, beside that of the plain mean."""
 
-    def judge(encoded: EncodedFold) -> tuple:
+    def validate(encoded: EncodedFold) -> tuple:
         fold = encoded.fold
         both_errors = encoded.mean_only_rmse(), encoded.rmse(STANDARD_SETTINGS)
         return fold.number, fold.train.count, fold.validation_rows, *both_errors
 
     folds = encode_folds(train_in_time_order(model_rows(_features(spark, folder))))
-    results = run_together(spark, *(partial(judge, fold) for fold in folds))
+    results = run_together(spark, *(partial(validate, fold) for fold in folds))
     mean_error = fmean(result[-1] for result in results)
     return small_frame(spark, [(*result, mean_error) for result in results], _FOLD_SCHEMA)
 

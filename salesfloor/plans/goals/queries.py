@@ -5,11 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.jobs import scoring
-from salesfloor.models.inputs import INPUT_NAMES, inference_rows
 from salesfloor.operators import allocation
 from salesfloor.operators.associate_days import associate_day_base
-from salesfloor.operators.comparison import with_actual_sales
-from salesfloor.operators.features import feature_table
 from salesfloor.operators.gates import EVERYTHING, Selection
 from salesfloor.plans.shared import (
     ASSOCIATE_DAY_SCHEMA,
@@ -24,7 +21,7 @@ from salesfloor.sources.stored import MONTHLY, StoredTable
 from salesfloor.sources.tables import open_folder
 from salesfloor.workspace import materialize, scratch_folder
 
-FIRST_QUARTER = Selection(date(2026, 1, 1), date(2026, 3, 31))
+FIRST_RUN_THROUGH = date(2026, 3, 31)
 
 _SCORED = (*ROW_ID, *ASSOCIATE_DAY, PREDICTION)
 _SHARES = (*_SCORED, "pct_of_predicted", "pct_of_hours", "pct_blended")
@@ -79,15 +76,6 @@ def allocation_alpha_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.alpha_sweep(_baseline(spark, folder))
 
 
-def tolerant_inference_rows(
-    spark: SparkSession, folder: str, selection: Selection = FIRST_QUARTER
-) -> DataFrame:
-    """The rows that a report would score from a feature table without hours or gross sales."""
-    features = feature_table(open_folder(spark, folder), carry=(*INPUT_NAMES, "net_sales"))
-    rows = inference_rows(features.drop("goal_hours", "gross_sales"), selection)
-    return with_actual_sales(rows).selectExpr(*ROW_ID, *ASSOCIATE_DAY, "goal", "actual_sales")
-
-
 @empty_if_nothing_to_learn(_SCORING_SCHEMA)
 def score_and_allocate(spark: SparkSession, folder: str) -> DataFrame:
     """Every associate-day's prediction and goal from the production model, written as CSV."""
@@ -106,7 +94,7 @@ def goal_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_if_nothing_to_learn(f"{_IDENTITY_SCHEMA}, run_nbr int, {PREDICTION} double")
 def nightly_scoring(
-    spark: SparkSession, folder: str, first_run_through: date = FIRST_QUARTER.end
+    spark: SparkSession, folder: str, first_run_through: date = FIRST_RUN_THROUGH
 ) -> DataFrame:
     """The predictions table after a run up to a date, a run without limit and a repeat of it."""
     features = stored_features(spark, folder)

@@ -34,9 +34,18 @@ def keep_first_selling_dates(
     lines: Arrivals, table: StoredTable, periods: Periods = PERIODS
 ) -> StreamingQuery:
     """Keep each associate's first selling date in a table partitioned by associate."""
-    in_batch = partial(sales.first_selling_dates, periods=periods)
+
+    def new_or_earlier(batch: DataFrame) -> DataFrame:
+        """Nearly everyone in a batch has sold before, and should cause no partition to be rewritten."""
+        in_batch = sales.first_selling_dates(batch, periods)
+        if not table.exists():
+            return in_batch
+        known = table.read().selectExpr("sales_associate", "first_selling_date AS known_date")
+        is_news = "known_date IS NULL OR first_selling_date < known_date"
+        return in_batch.join(known, "sales_associate", "left").where(is_news).drop("known_date")
+
     earliest = partial(sales.earliest_selling_dates, periods=periods)
-    return _upsert(lines, POS_LINES, table, in_batch, earliest)
+    return _upsert(lines, POS_LINES, table, new_or_earlier, earliest)
 
 
 def keep_latest_shifts(edits: Arrivals, table: StoredTable) -> StreamingQuery:

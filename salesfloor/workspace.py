@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path.strip("./") not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="salesfloor-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="salesfloor-"))
     return context.getCheckpointDir()
 
 

@@ -9,7 +9,7 @@ import pytest
 from salesfloor.models import NothingToLearn, additive_checks, additive_curves
 from salesfloor.models.additive import EFFECT_COLUMNS, AdditiveModel
 from salesfloor.models.additive_fit import fit_additive_model, usable_rows
-from salesfloor.models.crossed_effects import PAIR, CrossedSystem, store_and_associate_effects
+from salesfloor.models.crossed_effects import ID_COLUMNS, PAIR, CrossedSystem, store_and_associate_effects
 from salesfloor.models.splines import wiggliness
 from salesfloor.models.tweedie_regression import fit_linear_terms
 from salesfloor.operators.grouping import aggregate
@@ -77,7 +77,7 @@ def deviance(y, mean):
 
 
 def test_store_and_associate_effects_equal_the_dense_ridge_solution(rows, days):
-    design = pd.concat({"store": indicators(days.store_number), "associate": indicators(days.sales_associate)}, axis=1)
+    design = pd.concat({kind: indicators(days[column]) for kind, column in ID_COLUMNS.items()}, axis=1)
     weighted = design.T.to_numpy() * days.goal_hours.to_numpy()
     centred = days[TARGET] - np.average(days[TARGET], weights=days.goal_hours)
     exact = np.linalg.solve(weighted @ design.to_numpy() + 40 * np.eye(design.shape[1]), weighted @ centred)
@@ -111,7 +111,7 @@ def test_linear_terms_equal_dense_reweighted_least_squares(rows, days):
 
     negative = rows.limit(3).selectExpr(f"* EXCEPT ({TARGET})", f"-1D AS {TARGET}")
     found = np.array([row[1:] for row in fit_linear_terms(rows.unionByName(negative)).collect()])
-    np.testing.assert_allclose(found, np.column_stack([coefficients, errors, coefficients / errors]), rtol=1e-7)
+    np.testing.assert_allclose(found.T, [coefficients, errors, coefficients / errors], rtol=1e-7)
 
 
 def test_terms_that_add_nothing_are_left_out(rows):
@@ -155,7 +155,8 @@ def test_the_additive_fit_is_close_to_dense_restricted_maximum_likelihood(model,
     best = np.array([1.0, 1.0, 50.0, 50.0])
     for factor in (10, 3, 1.5, 1.1):
         for one_strength in np.eye(4):
-            best = min((best * factor ** (n * one_strength) for n in range(-2, 3)), key=lambda s: dense_fit(s)[0])
+            nearby = [best * factor ** (n * one_strength) for n in range(-2, 3)]
+            best = min(nearby, key=lambda strengths: dense_fit(strengths)[0])
     _, effects = dense_fit(best)
     np.testing.assert_allclose(frame.tenure_effect, design[:, 1:4] @ effects[1:4], atol=0.04)
     np.testing.assert_allclose(np.log(frame.fitted), design @ effects, atol=0.04)
@@ -165,7 +166,7 @@ def test_the_additive_fit_is_a_stationary_point_of_the_penalised_deviance(fitted
     frame = fitted.toPandas()
     frame["gradient"] = (frame[TARGET] - frame.fitted) / np.sqrt(frame.fitted)
     assert frame.gradient.mean() == pytest.approx(0, abs=1e-4)
-    for kind, column in (("store", "store_number"), ("associate", "sales_associate")):
+    for kind, column in ID_COLUMNS.items():
         by_id = frame.groupby(column).agg(pull=("gradient", "sum"), effect=(f"{kind}_effect", "first"))
         penalty = (by_id.pull / by_id.effect).median()
         assert penalty > 0
@@ -214,7 +215,7 @@ def test_term_tests_tell_real_effects_from_absent_ones(model):
     assert max(p_values.values()) < 0.05
 
 
-@pytest.mark.parametrize(("statistic", "freedom"), [(3.841459, 1), (5.991465, 2), (18.307038, 10), (1074.679, 1000)])
+@pytest.mark.parametrize(("statistic", "freedom"), [(3.841, 1), (5.991, 2), (18.307, 10), (1074.679, 1000)])
 def test_chi_square_tails_match_the_tables(statistic, freedom):
     assert additive_checks.chi_square_tail(statistic, freedom) == pytest.approx(0.05, abs=0.003)
 
@@ -253,7 +254,8 @@ def test_the_curve_is_the_prediction_for_a_typical_day_and_draws_fill_its_band(m
     point = curve.where("grid_nbr = 2000").first()
     draws = additive_curves.curve_draws(model, typical, n_draws=100).where("grid_nbr = 2000").toPandas()
     assert point.ln_tenure == 4 and point.lower_95 < point.fitted < point.upper_95
-    assert 1.96 * np.log(draws.fitted).std() == pytest.approx(math.log(point.upper_95 / point.fitted), rel=0.25)
+    margin = math.log(point.upper_95 / point.fitted)
+    assert 1.96 * np.log(draws.fitted).std() == pytest.approx(margin, rel=0.25)
 
 
 def test_a_single_row_gives_a_finite_model_and_no_sales_give_none(rows):

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from salesfloor.cli import build_parser, data, main, modelling, streams
+from salesfloor.cli import COMMANDS, build_parser, main
 from salesfloor.sources.snapshots import read_rows
 
 
@@ -16,9 +16,7 @@ def run(spark, tmp_path, small_folder):
     return run_line
 
 
-@pytest.mark.parametrize(
-    "name", [c.run.__name__.replace("_", "-") for c in (*data.COMMANDS, *modelling.COMMANDS, *streams.COMMANDS)]
-)
+@pytest.mark.parametrize("name", [command.name for command in COMMANDS])
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([name, "--help"])
@@ -34,7 +32,8 @@ def test_from_exports_to_goals(spark, tmp_path, run):
 
     report = read_rows(spark, f"{tmp_path}/a/b.csv").collect()
     assert report and all(row.business_date.month >= 5 for row in report)
-    assert read_rows(spark, f"{tmp_path}/predictions").count() == read_rows(spark, f"{tmp_path}/features").count()
+    predictions, features = (read_rows(spark, f"{tmp_path}/{name}") for name in ("predictions", "features"))
+    assert predictions.count() == features.count()
 
 
 def test_from_exports_to_the_additive_model(tmp_path, run):

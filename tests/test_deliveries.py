@@ -102,7 +102,8 @@ def test_uploads_append_and_overwrite(spark, tmp_path, raw_folder):
         ("DAILY_SALES_100", 2, 3, 1, "AMOUNT,NOTE,STORE"),
         ("EMPTY", 1, 0, 0, ""),
     ]
-    assert set(table.read().collect()) == {("1", None, "007"), ("amount", None, "Store #"), (None, 'a, "b"', None)}
+    rows = set(table.read().collect())
+    assert rows == {("1", None, "007"), ("amount", None, "Store #"), (None, 'a, "b"', None)}
 
 
 def test_a_file_that_is_read_in_many_blocks_has_one_header(spark, tmp_path):

@@ -37,13 +37,14 @@ def test_members_are_drawn_per_group_however_often_they_repeat(spark):
     pairs = [("big", str(n)) for n in range(80)] + [("Big", "1"), (None, "2"), ("big", None)]
     rows = small_frame(spark, pairs, "channel string, store string")
     drawn = sample_members(rows, "channel", "store", 50)
-    assert Counter((row.channel, row.group_size) for row in drawn.collect()) == {("big", 80): 50, ("Big", 1): 1}
+    per_group = Counter((row.channel, row.group_size) for row in drawn.collect())
+    assert per_group == {("big", 80): 50, ("Big", 1): 1}
     assert_same_rows(drawn, sample_members(rows.union(rows.limit(9)), "channel", "store", 50))
 
 
 def test_sketched_quantiles_lie_within_their_rank_error(spark):
     rows = spark.range(0, 600_000, 1, 5).selectExpr("exp(randn(1)) AS skewed", "least(id % 100, 7) AS tied")
-    ordered = {name: np.sort(column.to_numpy()) for name, column in zip(rows.columns, rows.toArrow().columns)}
+    ordered = {name: np.sort(column) for name, column in rows.toArrow().to_pandas().items()}
     estimates = approximate_quantiles(rows, rows.columns).collect()
     assert len(estimates) == 8
     for row in estimates:

@@ -84,7 +84,7 @@ def test_the_feature_build_pushes_filters_down_and_reads_no_spare_columns(spark,
 def test_the_best_row_is_kept_whole_and_null_ranks_last(spark):
     versions = [(None, 1, None, "x"), (None, 3, "a", "y"), (None, -(2**63), "a", None)]
     rows = small_frame(spark, versions, "key string, row bigint, saved string, note string")
-    assert [tuple(row) for row in keep_best(rows, ["key"], "saved", smallest("row")).collect()] == versions[2:]
+    assert keep_best(rows, ["key"], "saved", smallest("row")).collect() == versions[2:]
 
 
 def test_rows_are_numbered_across_ranges(cluster):
@@ -99,7 +99,8 @@ def test_rows_are_numbered_across_ranges(cluster):
 @pytest.mark.parametrize("size", [1, 2, 2001])
 def test_exact_quantiles_equal_those_of_a_full_sort(cluster, size):
     rng = random.Random(size)
-    values = [(rng.choice([5.0, rng.gauss(0, 9)]), rng.random(), None, rng.randint(1, 3)) for _ in range(size)]
+    half_tied = [rng.choice([5.0, rng.gauss(0, 9)]) for _ in range(size)]
+    values = [(tied, rng.random(), None, rng.randint(1, 3)) for tied in half_tied]
     rows = small_frame(cluster, values, "tied double, spread double, absent double, copies int")
     probabilities = [0, 0.25, 0.5, 0.99999, 1]
     found = exact_quantiles(rows, ["tied", "spread", "absent"], probabilities, repeats="copies")

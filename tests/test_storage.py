@@ -71,7 +71,8 @@ def test_a_snapshot_keeps_values_and_types(spark, tmp_path, suffix):
     rows, path = small_frame(spark, values, schema), str(tmp_path / "new" / f"rows.{suffix}")
     write_snapshot(rows, path)
     assert sorted(read_snapshot(spark, path).collect()) == rows.collect()
-    assert_same_rows(read_snapshot(spark, path, "d >= '2026-01-31' AND n > 3"), rows.where("n BETWEEN 4 AND 98"))
+    some = read_snapshot(spark, path, "d >= '2026-01-31' AND n > 3")
+    assert_same_rows(some, rows.where("n BETWEEN 4 AND 98"))
 
 
 def test_other_suffixes_and_untyped_csv_are_refused(spark, tmp_path):

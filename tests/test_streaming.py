@@ -55,8 +55,9 @@ def test_goal_progress_is_restated_by_late_lines(spark, tmp_path, awkward_folder
     )
     first_goals = run_sql(statement("first_store_goals"), awkward_folder).to_pylist()
     goals = {(row["business_date"], row["store_number"]): row["store_manager_goal"] for row in first_goals}
+    hours = store_hourly_sales(tables.pos_lines).dropna(subset=STORE_HOUR).collect()
     running, expected = {}, []
-    for day, hour, store, sales in sorted(store_hourly_sales(tables.pos_lines).dropna(subset=STORE_HOUR).collect()):
+    for day, hour, store, sales in sorted(hours):
         so_far = running[day, store] = running.get((day, store), 0) + (sales or 0)
         goal = goals.get((day, store))
         share = pytest.approx(float(so_far / goal)) if goal else None
