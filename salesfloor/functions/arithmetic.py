@@ -15,6 +15,18 @@ def money_sum(amount: str) -> str:
     return money(f"sum({amount})")
 
 
+def fast_money_sum(amount: str) -> str:
+    """The same total as :func:`money_sum`, for the very many rows of item lines.
+
+    Spark adds decimals of up to eight digits as plain integers, and wider ones as objects at
+    several times the cost. So the rare whole millions are counted apart from the rest.
+    """
+    narrow = f"try_cast({amount} AS DECIMAL(8,2))"
+    rest = f"coalesce({narrow}, CAST({amount} % 1000000 AS DECIMAL(8,2)))"
+    millions = f"if({narrow} IS NULL, {amount} DIV 1000000, 0)"
+    return money(f"sum({rest}) + sum({millions}) * 1000000BD")
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient as a double; null for a zero divisor."""
     return f"try_divide(double({numerator}), double({denominator}))"

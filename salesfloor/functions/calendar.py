@@ -38,5 +38,9 @@ def month_boundaries(start: str, end: str) -> str:
 
 
 def start_of_hour(wall_time: str) -> str:
-    """A wall-clock time cut to its hour, untouched by the session's zone and daylight saving."""
-    return f"timestampadd(HOUR, hour({wall_time}), CAST(date({wall_time}) AS TIMESTAMP_NTZ))"
+    """A wall-clock time cut to its hour, untouched by the session's zone and daylight saving.
+
+    A tumbling window is plain integer arithmetic, but would drop the rows without a time.
+    """
+    hour = f"window(coalesce({wall_time}, TIMESTAMP_NTZ '1970-01-01'), '1 hour').start"
+    return f"if({wall_time} IS NULL, NULL, {hour})"

@@ -31,6 +31,14 @@ def csv_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def csv_fields_once(line: str) -> str:
+    """:func:`csv_fields` as a select item that no filter is pushed beneath.
+
+    A filter that is pushed down would split the line again for every field that it mentions.
+    """
+    return f"explode(array({csv_fields(line)}))"
+
+
 def ascii_upper(text: str) -> str:
     """Upper case for a to z only, so that no other letter turns into one of them."""
     return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"

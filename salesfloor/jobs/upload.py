@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.functions.literals import quoted, text_literal
-from salesfloor.functions.text import csv_fields, identifier
+from salesfloor.functions.text import csv_fields, csv_fields_once, identifier
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
 from salesfloor.session import run_together, small_frame
@@ -99,7 +99,7 @@ def _columns_by_table(headers: DataFrame) -> dict[str, list[str]]:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     data = lookup(lines, headers.drop("table_name"), ["file_path"]).where("place != header_place")
-    return data.selectExpr("table_name", "names", f"{csv_fields('line')} AS fields")
+    return data.selectExpr("table_name", "names", f"{csv_fields_once('line')} AS fields")
 
 
 def _as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:

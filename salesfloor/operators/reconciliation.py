@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from salesfloor.functions.arithmetic import all_present, money, money_sum, ratio
+from salesfloor.functions.arithmetic import all_present, fast_money_sum, money, money_sum, ratio
 from salesfloor.functions.literals import date_literal
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
@@ -48,8 +48,8 @@ def store_day_differences(lines: DataFrame, reported: DataFrame) -> DataFrame:
     sold = aggregate(
         lines,
         STORE_DAY,
-        all_lines="sum(usd_item_net_amt)",
-        house_lines=f"sum(usd_item_net_amt) FILTER (WHERE {IS_UNATTRIBUTED})",
+        all_lines=fast_money_sum("usd_item_net_amt"),
+        house_lines=fast_money_sum(f"if({IS_UNATTRIBUTED}, usd_item_net_amt, 0)"),
         n_lines="count(1)",
     )
     return booked.join(sold, list(STORE_DAY), "left").selectExpr(
@@ -90,7 +90,8 @@ def unmatched_days(
 
 def store_goal_accuracy(lines: DataFrame, store_goals: DataFrame) -> DataFrame:
     """How far finance's and the manager's goals were off, on days with sales and both goals."""
-    actuals = aggregate(lines.where(IS_PHYSICAL_STORE), STORE_DAY, actual="sum(usd_item_net_amt)")
+    in_stores = lines.where(IS_PHYSICAL_STORE)
+    actuals = aggregate(in_stores, STORE_DAY, actual=fast_money_sum("usd_item_net_amt"))
     days = daily_goals(store_goals).join(actuals, list(STORE_DAY), "left")
     compared = "FILTER (WHERE actual > 0 AND finance_team_goal > 0 AND store_manager_goal > 0)"
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from salesfloor.functions.arithmetic import flag, money_sum
+from salesfloor.functions.arithmetic import fast_money_sum, flag, money_sum
 from salesfloor.functions.calendar import start_of_hour
 from salesfloor.functions.literals import date_literal
 from salesfloor.operators.grouping import aggregate
@@ -48,7 +48,7 @@ def add_up_daily_sales(partial_totals: DataFrame) -> DataFrame:
 def store_hourly_sales(lines: DataFrame) -> DataFrame:
     """Net sales of each physical store by hour, whoever sold."""
     in_stores = _with_sales_hour(lines.where(IS_PHYSICAL_STORE))
-    return aggregate(in_stores, STORE_HOUR, net_sales=money_sum("usd_item_net_amt"))
+    return aggregate(in_stores, STORE_HOUR, net_sales=fast_money_sum("usd_item_net_amt"))
 
 
 def first_selling_dates(lines: DataFrame, periods: Periods = PERIODS) -> DataFrame:
@@ -105,6 +105,6 @@ def _associate_sales(lines: DataFrame, keys: Sequence[str], periods: Periods) ->
     return aggregate(
         lines.where(f"txn_datetime >= {since} AND {IS_REAL_ASSOCIATE}"),
         keys,
-        net_sales=money_sum("usd_item_net_amt"),
-        gross_sales=money_sum(f"if(sale_credit_code = '{SALE_CREDIT_CODE}', usd_item_net_amt, 0)"),
+        net_sales=fast_money_sum("usd_item_net_amt"),
+        gross_sales=fast_money_sum(f"if(sale_credit_code = '{SALE_CREDIT_CODE}', usd_item_net_amt, 0)"),
     )

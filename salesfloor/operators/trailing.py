@@ -37,13 +37,13 @@ _AMOUNTS = {
 
 def associate_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
     """Goal attainment, productivity and hours of each associate in the weeks before each day."""
-    totals = _running_totals(_daily_amounts(base, "sales_associate"), "sales_associate", weeks)
+    totals = _trailing_totals(_daily_amounts(base, "sales_associate"), "sales_associate", weeks)
     return totals.selectExpr("sales_associate", "business_date", *_own_figures(weeks))
 
 
 def store_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
     """Goal attainment and productivity of each store in the weeks before each day."""
-    totals = _running_totals(_daily_amounts(base, "store_number"), "store_number", weeks)
+    totals = _trailing_totals(_daily_amounts(base, "store_number"), "store_number", weeks)
     return totals.selectExpr("store_number", "business_date", *_store_figures(weeks))
 
 
@@ -65,7 +65,7 @@ def _with_own_figures(base: DataFrame, weeks: Sequence[int], max_window_rows: in
 
     def directly(rows: DataFrame) -> DataFrame:
         amounts = rows.selectExpr("*", *(f"{rule} AS {name}" for name, rule in _AMOUNTS.items()))
-        totals = _running_totals(amounts, "sales_associate", weeks)
+        totals = _trailing_totals(amounts, "sales_associate", weeks)
         return totals.selectExpr(*base.columns, *_own_figures(weeks))
 
     crowded = aggregate(base, ASSOCIATE, n_rows="count(1)").where(f"n_rows > {max_window_rows}")
@@ -83,21 +83,26 @@ def _daily_amounts(base: DataFrame, key: str) -> DataFrame:
     return aggregate(base, [key, "business_date"], **sums)
 
 
-def _running_totals(amounts: DataFrame, key: str, weeks: Sequence[int]) -> DataFrame:
-    """Add ``<amount>_<W>``: the key's total over all days more than W weeks earlier, W from 0."""
+def _trailing_totals(amounts: DataFrame, key: str, weeks: Sequence[int]) -> DataFrame:
+    """Add ``<amount>_<W>w``: the key's total over the W weeks that end the day before."""
     running = (
         f"sum({name}) OVER (PARTITION BY {key} ORDER BY business_date "
-        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {7 * width + 1} PRECEDING) AS {name}_{width}"
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {7 * width + 1} PRECEDING) AS {name}_before_{width}w"
         for width in (0, *weeks)
         for name in _AMOUNTS
     )
-    return amounts.selectExpr("*", *running)
+    differences = (
+        f"{name}_before_0w - coalesce({name}_before_{width}w, 0) AS {name}_{width}w"
+        for width in weeks
+        for name in _AMOUNTS
+    )
+    return amounts.selectExpr("*", *running).selectExpr("*", *differences)
 
 
 def _own_figures(weeks: Sequence[int]) -> list[str]:
     figures = []
     for width in weeks:
-        hours = f"if({_trailing('_rows', width)} > 0, {_trailing('_hours', width)}, NULL)"
+        hours = f"if(_rows_{width}w > 0, _hours_{width}w, NULL)"
         figures += [
             f"{_attainment(width)} AS goal_attain_{width}w",
             f"{_productivity(width)} AS spgh_{width}w",
@@ -128,14 +133,10 @@ def _smoothed_figures(weeks: Sequence[int]) -> list[str]:
     return figures
 
 
-def _trailing(amount: str, width: int) -> str:
-    return f"({amount}_0 - coalesce({amount}_{width}, 0))"
-
-
 def _attainment(width: int) -> str:
-    achieved = ratio_or_zero(_trailing("_sales", width), _trailing("_goal", width))
-    return f"if({_trailing('_goals', width)} > 0, {achieved} - 1, NULL)"
+    achieved = ratio_or_zero(f"_sales_{width}w", f"_goal_{width}w")
+    return f"if(_goals_{width}w > 0, {achieved} - 1, NULL)"
 
 
 def _productivity(width: int) -> str:
-    return ratio(_trailing("_rate", width), _trailing("_rows", width))
+    return ratio(f"_rate_{width}w", f"_rows_{width}w")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.functions.literals import array_of, text_literal
-from salesfloor.functions.text import ascii_upper, csv_fields, parse_strictly
+from salesfloor.functions.text import ascii_upper, csv_fields, csv_fields_once, parse_strictly
 from salesfloor.operators.grouping import keep_best, smallest
 from salesfloor.operators.joins import lookup
 from salesfloor.operators.ordering import number_rows
@@ -95,7 +95,7 @@ def check_lines(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     has_bad_value = _by_feed({feed.file_name: _has_bad_value(feed) for feed in feeds})
     return (
         _data_lines(_with_headers(files_of(files, feeds), feeds))
-        .selectExpr("*", f"{csv_fields('line_text')} AS fields")
+        .selectExpr("*", f"{csv_fields_once('line_text')} AS fields")
         .selectExpr("*", f"{texts} AS texts")
         .selectExpr(
             *LINE_ID,

@@ -34,6 +34,21 @@ def test_hourly_rates_are_rounded_once_and_away_from_zero(value_of, amount, hour
     assert value_of(expression) == Decimal(rate)
 
 
+@pytest.mark.parametrize(
+    "amounts",
+    [
+        ["NULL"],
+        ["0.01", "NULL", "-999999.99", "999999.99"],
+        ["1000000", "-1000000.01", "-2500000.55", "3.10"],
+        ["9999999999999999.99"] * 12,
+    ],
+)
+def test_the_fast_sum_is_exact_over_the_whole_range_of_money(spark, amounts):
+    rows = spark.sql(f"SELECT explode(CAST(array({', '.join(amounts)}) AS ARRAY<DECIMAL(18,2)>)) AS amount")
+    fast, plain = rows.selectExpr(arithmetic.fast_money_sum("amount"), "sum(amount)").first()
+    assert fast == plain
+
+
 @pytest.mark.parametrize(
     ("start", "end", "months"),
     [("2026-01-31", "2026-02-01", 1), ("2026-01-01", "2026-01-31", 0), ("2024-12-20", "2026-01-05", 13)],
@@ -51,8 +66,9 @@ def test_the_weekend_runs_from_friday_to_sunday(value_of):
 def test_an_hour_that_daylight_saving_skips_is_kept(spark):
     in_new_york = spark.newSession()
     in_new_york.conf.set("spark.sql.session.timeZone", "America/New_York")
-    hour = calendar.start_of_hour("TIMESTAMP_NTZ '2026-03-08 02:45:10'")
-    assert in_new_york.sql(f"SELECT {hour}").first()[0] == datetime(2026, 3, 8, 2)
+    times = "array(TIMESTAMP_NTZ '2026-03-08 02:45:10', TIMESTAMP_NTZ '1969-12-31 23:59:59', NULL)"
+    hours = in_new_york.sql(f"SELECT explode({times}) AS time").selectExpr(calendar.start_of_hour("time"))
+    assert hours.collect() == [(datetime(2026, 3, 8, 2),), (datetime(1969, 12, 31, 23),), (None,)]
 
 
 @pytest.mark.parametrize(
