@@ -27,6 +27,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("salesfloor").setLevel(logging.INFO)
-    report = arguments.run(spark or build_session(), arguments)
+    report = arguments.command.run(spark or build_session(), arguments)
     if report is not None:
         report.show(SHOWN_ROWS, truncate=False)

@@ -44,7 +44,7 @@ class Command:
         )
         for flag, settings in self.options:
             parser.add_argument(flag, **settings)
-        parser.set_defaults(run=self.run)
+        parser.set_defaults(command=self)
 
 
 def command(*options: Option) -> Callable[[Runner], Command]:

@@ -24,7 +24,7 @@ from salesfloor.sources.feeds import (
     kept_rows,
 )
 from salesfloor.sources.stored import MONTHLY, Partitioning, StoredTable, by_month
-from salesfloor.workspace import materialize, materialize_by
+from salesfloor.workspace import materialize, materialize_as_table
 
 QUARANTINE = "quarantine"
 
@@ -38,7 +38,7 @@ class FeedLoad:
         self._files, self._feeds = files_of(files, feeds), feeds
         self._spark, self._folder = files.sparkSession, folder
         lines = check_lines(files, feeds)
-        self._lines = materialize_by(lines, "file_name") if len(feeds) > 1 else materialize(lines)
+        self._lines = materialize_as_table(lines, "file_name") if len(feeds) > 1 else materialize(lines)
         self.quarantine = StoredTable(self._spark, f"{folder}/{QUARANTINE}")
 
     def table(self, feed: Feed) -> StoredTable:

@@ -11,7 +11,7 @@ from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
 from salesfloor.session import run_together, small_frame
 from salesfloor.sources.stored import StoredTable
-from salesfloor.workspace import materialize, materialize_by
+from salesfloor.workspace import materialize, materialize_as_table
 
 MODES = ("append", "overwrite")
 MAX_TABLES = 10_000
@@ -46,7 +46,7 @@ def upload_folder(
     if dry_run:
         return files
 
-    lines = materialize_by(_non_empty_lines(text, files), "table_name")
+    lines = materialize_as_table(_non_empty_lines(text, files), "table_name")
     headers = materialize(_headers(lines))
     columns = _columns_by_table(headers)
 

@@ -19,7 +19,7 @@ from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
 from salesfloor.operators.trailing import PRIOR_HOURS
 from salesfloor.settings import ASSOCIATE, STORE, TARGET
-from salesfloor.workspace import materialize
+from salesfloor.workspace import materialize, materialize_as_table
 
 ID_COLUMNS = {"store": "store_number", "associate": "sales_associate"}
 PAIR = tuple(ID_COLUMNS.values())
@@ -102,7 +102,7 @@ def _solve_distributed(system: CrossedSystem) -> DataFrame:
     associates = aggregate(
         pairs, ASSOCIATE, own_weight=f"sum(weight) + {associate_penalty}", own_totals=summed_totals
     )
-    links = materialize(
+    links = materialize_as_table(
         lookup(pairs, associates, ASSOCIATE).selectExpr("*", "weight / own_weight AS share")
     )
     equations = aggregate(
@@ -113,7 +113,7 @@ def _solve_distributed(system: CrossedSystem) -> DataFrame:
         diagonal=f"sum(weight * (1 - share)) + {store_penalty}",
         residual=each(lambda j: f"sum(totals[{j}] - share * own_totals[{j}])"),
     )
-    stores = _conjugate_gradients(system, equations, materialize(links.select(*PAIR, "weight", "share")))
+    stores = _conjugate_gradients(system, equations, links.select(*PAIR, "weight", "share"))
 
     at_stores = lookup(links, stores.select(*STORE, "effects", "diagonal"), STORE)
     associates = aggregate(
@@ -125,11 +125,11 @@ def _solve_distributed(system: CrossedSystem) -> DataFrame:
     )
     stores = stores.selectExpr("'store'", *STORE, "totals", "effects", "1 / diagonal")
     both = stores.union(associates.selectExpr("'associate'", "* EXCEPT (own_weight)"))
-    return materialize(both.toDF(*ENTITY, "totals", "effects", "variance"))
+    return materialize_as_table(both.toDF(*ENTITY, "totals", "effects", "variance"))
 
 
 def _conjugate_gradients(system: CrossedSystem, equations: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``effects`` to the store equations. A step is one checkpoint and four sums per response."""
+    """Add ``effects`` to the store equations. A step writes one table and collects a few sums."""
     each = system.each
 
     def moved(start: str, by: np.ndarray, along: str) -> str:
@@ -143,7 +143,7 @@ def _conjugate_gradients(system: CrossedSystem, equations: DataFrame, links: Dat
     )
     target = None
     for _ in range(_MAX_STEPS):
-        stores = materialize(_with_image(system, stores, links))
+        stores = materialize_as_table(_with_image(system, stores, links))
         sums = stores.selectExpr(
             each(lambda j: f"sum(residual[{j}] * residual[{j}] / diagonal)"),
             each(lambda j: f"sum(direction[{j}] * image[{j}])"),

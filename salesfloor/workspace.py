@@ -42,9 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like :func:`materialize`, but a later filter on ``column`` reads only the matching rows."""
+def materialize_as_table(rows: DataFrame, partition_column: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files: dearer to write, and of a known size.
+
+    Loops with joins need this. A checkpoint inherits the estimated size of its plan and each join
+    multiplies such estimates, so they grow without bound and nothing is ever seen to be small.
+    A filter on the ``partition_column`` reads only the matching rows.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/by-{column}"
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    if partition_column:
+        rows.hint("rebalance", partition_column).write.partitionBy(partition_column).parquet(path)
+    else:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -95,7 +95,10 @@ def test_the_distributed_solver_gives_what_the_collected_one_gives(rows):
         entries = (f"{name}[{j}] AS {name}_{j}" for name in ("totals", "effects") for j in range(3))
         return solved.selectExpr("entity_kind", "entity_id", "variance", *entries)
 
-    assert_same_rows(flat(system.solve(max_collected_pairs=0)), flat(system.solve()))
+    distributed = system.solve(max_collected_pairs=0)
+    assert_same_rows(flat(distributed), flat(system.solve()))
+    # Only a result in files gives the next iteration of a fit a real size to plan with.
+    assert distributed.inputFiles()
 
 
 def test_linear_terms_equal_dense_reweighted_least_squares(rows, days):

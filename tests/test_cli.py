@@ -23,6 +23,17 @@ def test_every_job_explains_itself(name, capsys):
     assert f"salesfloor {name}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.name)
+def test_no_option_hides_the_job_itself(command):
+    words = [command.name]
+    for flag, settings in command.options:
+        if not flag.startswith("--"):
+            words.append(settings.get("choices", ["1"])[0])
+        elif settings.get("required"):
+            words += [flag, "somewhere"]
+    assert build_parser().parse_args(words).command is command
+
+
 def test_from_exports_to_goals(spark, tmp_path, run):
     run("build-features --exports {exports} --output {out}/features")
     run("train --features {out}/features --registry {out}/models --holdout-start 2026-03-01")
