@@ -37,8 +37,14 @@ _CATEGORY_SCHEMA = (
 
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted encodings. In ``target_means`` and each category's ``encodings``, entry 0 is learned
-    from all training rows and entry ``b`` from all but block ``b``.
+    """Fitted encodings.
+
+    Attributes:
+        categories: One row per ``feature`` and ``category``. Entry 0 of its ``encodings`` is learned
+            from all training rows, and entry ``b`` from all but block ``b``.
+        target_means: What an unseen category gets, in the same order as the encodings.
+        seen_levels: The indicator columns whose level occurred in training.
+        table_bytes: The measured size of each feature's categories.
     """
 
     inputs: Sequence[ModelInput]

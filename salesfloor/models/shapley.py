@@ -52,7 +52,9 @@ def prediction_contributions(
 
 
 def _contributions(matrix: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
-    """What a leaf contributes depends only on which of its limits a row meets, so it is worked out
+    """The contributions for an input matrix, in its shape.
+
+    What a leaf contributes depends only on which of its limits a row meets, so it is worked out
     once for each such pattern and then looked up.
     """
     totals = np.zeros(matrix.shape)

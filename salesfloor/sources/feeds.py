@@ -66,7 +66,11 @@ FEEDS = (
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<folder>/<delivery>/<file>`` as delivered files, numbered in order of arrival."""
+    """Read ``<folder>/<delivery>/<file>`` as delivered files, numbered in order of arrival.
+
+    The numbers stay the same as long as files are only added. Spark does not list empty files, or
+    those whose name starts with an underscore or a dot.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     listing = ["modificationTime", "path"]
     numbers = number_rows(files.select(*listing), listing).rows.drop("modificationTime")
