@@ -55,7 +55,7 @@ def lookup_repeats(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_i
     """Left-join a ``table`` whose keys may repeat, giving one row per match.
 
     Adaptive execution cannot split the optional side of an outer join, so a table too large for
-    one task has its most repeated keys salted. ``row_id`` tells the table's rows apart.
+    one task has its most repeated keys salted. ``row_id`` is unique in the table and never null.
     """
     if _estimated_bytes(table) <= BYTES_PER_TASK:
         return lookup(rows, table, keys)
@@ -82,9 +82,11 @@ def salted_lookup(
 
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     own_salt = F.expr(f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
-    copies = lookup(rows, heavy, keys).withColumn("_salt", every_salt).drop("_salts")
+    copies = lookup(rows, heavy, keys).withColumn("_salt", every_salt)
     spread = lookup(table, heavy, keys).withColumn("_salt", own_salt).drop("_salts")
-    return lookup(copies, spread, [*keys, "_salt"]).drop("_salt")
+    # A salted key has a match somewhere, so a copy that found none is not an unmatched row.
+    joined = lookup(copies, spread, [*keys, "_salt"]).where(f"_salts IS NULL OR {row_id} IS NOT NULL")
+    return joined.drop("_salt", "_salts")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -56,10 +56,11 @@ def test_null_keys_match_only_when_asked(spark):
     assert dict(lookup(rows, table, ["key"], nulls_match=True).collect()) == {"a": 1, None: 2}
 
 
-def test_salting_spreads_a_repeated_key_and_loses_no_match(cluster):
+@pytest.mark.parametrize("repeats_per_task", [200, 1], ids=["every salt is used", "some stay empty"])
+def test_salting_spreads_a_repeated_key_and_neither_loses_nor_adds_rows(cluster, repeats_per_task):
     rows = cluster.range(40).selectExpr("id AS left_id", "nullif(id % 30, 29) AS key")
     table = cluster.range(3000).selectExpr("id", "if(id < 2900, 0, nullif(id % 20, 19)) AS key")
-    salted = salted_lookup(rows, table, ["key"], "id", repeats_per_task=200)
+    salted = salted_lookup(rows, table, ["key"], "id", repeats_per_task)
     assert_same_rows(salted, rows.join(table, "key", "left").select(salted.columns))
     tasks = salted.selectExpr("key", "spark_partition_id() AS task").where("key = 0").distinct()
     assert tasks.count() > 5
