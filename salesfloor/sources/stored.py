@@ -4,6 +4,7 @@ A table is a folder with plain Parquet under ``data/`` and a ``table.json`` that
 and the progress of the job that writes it. Each table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -147,4 +148,6 @@ class StoredTable:
             # Rebalancing packs a small partition into one file and splits a large one over tasks.
             placed = rows.selectExpr("*", f"{self.partitioning.rule} AS {column}")
             writer = placed.hint("rebalance", column).write.partitionBy(column)
+        # Under a shared attempt id, this write would also commit the finished tasks of a killed one.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode(mode).option("partitionOverwriteMode", overwrite_scope).parquet(self._data)

@@ -53,6 +53,15 @@ def test_a_merge_that_stopped_after_staging_is_completed_once(spark, tmp_path):
     assert dict(reopened.read().collect()) == {FEBRUARY: 12, LATE_FEBRUARY: 5}
 
 
+def test_an_append_does_not_commit_what_a_killed_append_left_behind(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(totals(spark, (JANUARY, 1)))
+    finished_task = tmp_path / "data" / "_temporary" / "0" / "task_202601010000_0001_m_000099"
+    totals(spark, (FEBRUARY, 2)).write.parquet(str(finished_task))
+    table.append(totals(spark, (FEBRUARY, 2)))
+    assert sorted(table.read().collect()) == [(JANUARY, 1), (FEBRUARY, 2)]
+
+
 def test_a_table_whose_replacement_failed_counts_as_missing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(totals(spark, (JANUARY, 1)))
