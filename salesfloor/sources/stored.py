@@ -51,6 +51,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
+        self._column = partitioning.column if partitioning else None
         self._data = f"{path}/data"
         self._record = Location(spark, f"{path}/table.json")
 
@@ -87,6 +88,7 @@ class StoredTable:
         if "schema" not in state:
             self.replace(rows, **progress)
             return
+        self._require_same_partitioning()
         known = StructType.fromJson(state["schema"])
         added = [field for field in rows.schema if field.name not in known.names]
         self._write(rows, "append")
@@ -94,6 +96,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, **progress: Any) -> None:
         """Replace just the partitions that ``rows`` fall in. Repeating it after a stop is safe."""
+        self._require_same_partitioning()
         self._write(rows, "overwrite", "dynamic")
         self._record.write_json(self._state_after(rows.schema, progress))
 
@@ -111,6 +114,7 @@ class StoredTable:
         if not self.exists():
             self.replace(combine(changes), **progress)
             return
+        self._require_same_partitioning()
         changes = materialize(changes)
         touched = changes.selectExpr(self.partitioning.rule).distinct().collect()
         listed = ", ".join(str(value) for (value,) in touched) or "NULL"
@@ -131,8 +135,12 @@ class StoredTable:
         return state
 
     def _state_after(self, schema: StructType, progress: dict[str, Any]) -> dict[str, Any]:
-        column = self.partitioning.column if self.partitioning else None
-        return {"schema": schema.jsonValue(), "partition_column": column, "progress": progress}
+        return {"schema": schema.jsonValue(), "partition_column": self._column, "progress": progress}
+
+    def _require_same_partitioning(self) -> None:
+        stored = (self._record.read_json() or {}).get("partition_column", self._column)
+        if stored != self._column:
+            raise ValueError(f"{self.path} is partitioned by {stored}, not by {self._column}")
 
     def _publish(self, pending: dict[str, Any]) -> None:
         if self.partitioning is None:

@@ -62,6 +62,14 @@ def test_an_append_does_not_commit_what_a_killed_append_left_behind(spark, tmp_p
     assert sorted(table.read().collect()) == [(JANUARY, 1), (FEBRUARY, 2)]
 
 
+def test_a_table_is_not_extended_under_another_partitioning(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), MONTHLY).replace(totals(spark, (JANUARY, 1)))
+    with pytest.raises(ValueError, match="by month, not by day"):
+        StoredTable(spark, str(tmp_path), by_day()).merge(totals(spark, (JANUARY, 1)), add_up)
+    with pytest.raises(ValueError, match="by month"):
+        StoredTable(spark, str(tmp_path)).append(totals(spark, (JANUARY, 1)))
+
+
 def test_a_table_whose_replacement_failed_counts_as_missing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(totals(spark, (JANUARY, 1)))
