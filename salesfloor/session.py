@@ -45,11 +45,15 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or the configured shuffle width if larger."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal rows evenly over all cores, ahead of work that is heavy for the bytes it reads."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured))
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -55,12 +55,22 @@ class Location:
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
         context.rename(draft, self._path, options)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that is not there yet and have it removed when the application ends."""
+    def rename(self, name: str) -> None:
+        """Give the file another name in its folder, which must not be taken."""
+        target = self._hadoop("Path")(self._path.getParent(), name)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Cannot rename {self.path} to {name}")
+
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Make a folder that is not there yet and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return lambda: self._files.delete(self._path, True)
 
     @contextmanager
     def staging_folder(self) -> Iterator[str]:

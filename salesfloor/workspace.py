@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="salesfloor-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="salesfloor-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder; it goes away when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    folder = _unused_folder(spark, label)
     folder.make_temporary_folder()
     return folder.path
 
@@ -56,3 +60,24 @@ def materialize_as_table(rows: DataFrame, partition_column: str | None = None) -
     else:
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only the latest one takes up space."""
+
+    def __init__(self) -> None:
+        self._release: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may be computed from the previous state, and drop that state."""
+        spark = rows.sparkSession
+        folder = _unused_folder(spark, "state")
+        release, path = folder.make_temporary_folder(), f"{folder.path}/data"
+        rows.write.parquet(path)
+        self._release()
+        self._release = release
+        return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_folder(spark: SparkSession, label: str) -> Location:
+    return Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
