@@ -128,7 +128,7 @@ class GrayIndex:
         return pa.table({"page": summaries["page"].take(i), "other": summaries["page"].take(j)})
 
     def search_pages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spanning forest of the near pairs within each page, or between each two."""
+        """The sets that near pairs form within each page, or between each two, as links."""
         for batch in batches:
             for turn, *sides in zip(*batch.columns, strict=True):
                 pages = [np.frombuffer(side.as_py(), np.uint64) for side in sides if side.is_valid]
@@ -144,8 +144,9 @@ class GrayIndex:
 def near_links(fingerprints: DataFrame, index: GrayIndex) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct values in the column ``fingerprint``.
 
-    They connect exactly what all near pairs connect. A task returns a spanning forest of the pairs that
-    it finds, so a dense cluster costs a few links per fingerprint instead of its square.
+    They connect exactly what all near pairs connect. A task merges the pairs that it finds into sets
+    and links each member to its set's first, so a dense cluster costs a few links per fingerprint
+    instead of its square.
     """
     in_order = _sorted_codes(fingerprints, index).mapInArrow(index.cut_pages, _PAGE_COLUMNS)
     pages = materialize_as_table(in_order.withColumn("page", F.monotonically_increasing_id()))
