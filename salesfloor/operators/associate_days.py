@@ -4,15 +4,18 @@ Repeated keys in the exports are not merged: each pairing of a goal row and a re
 associate-day of its own, identified by ``goal_row`` and ``report_row``.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import money, money_per_hour
 from salesfloor.functions.calendar import calendar_fields, month_boundaries
 from salesfloor.functions.literals import date_literal
-from salesfloor.operators.joins import lookup, lookup_repeats
+from salesfloor.operators.joins import KeyJoins, lookup
 from salesfloor.operators.sales import associate_daily_sales, first_selling_dates
-from salesfloor.operators.shifts import shift_timing
-from salesfloor.operators.stores import store_master
+from salesfloor.operators.shifts import shift_hours, with_place_in_day
+from salesfloor.operators.stores import STORE_ATTRIBUTES, store_master, usual_hours
 from salesfloor.settings import ASSOCIATE, ASSOCIATE_DAY, PERIODS, ROW_ID, STORE, TARGET, Periods
 from salesfloor.sources.tables import RetailTables
 
@@ -23,6 +26,26 @@ GOAL_VALUES = (
     "goals_scheduled_hours",
     "goal",
 )
+_MATCH_COLUMNS = (*ROW_ID, *ASSOCIATE_DAY, *GOAL_VALUES, "net_sales", "gross_sales", "reported_net_sales")
+_SHIFT_COLUMNS = (
+    "shift_type",
+    "shift_start_hour",
+    "shift_end_hour",
+    "open_hour",
+    "close_hour",
+    "hours_since_open",
+    "shift_duration",
+    "max_possible_hours",
+)
+BASE_COLUMNS = (
+    *_MATCH_COLUMNS,
+    *_SHIFT_COLUMNS,
+    *STORE_ATTRIBUTES,
+    "first_selling_date",
+    "is_long_tenure",
+    "goal_hours",
+    TARGET,
+)
 
 # Goal hours cannot exceed the shift; failing that test, they cannot exceed the store's day.
 _CORRECTED_GOAL_HOURS = """
@@ -39,39 +62,35 @@ def goal_sales_match(
 
     A day without item lines sold nothing, whereas a day that the second system lacks is unknown.
     """
-    in_period = f"business_date >= {date_literal(periods.goal_start)}"
-    rows = goals.where(f"{in_period} AND goals_scheduled_hours > 0")
-    rows = _with_reported_sales(rows, reported.where(in_period))
-    return lookup(rows, daily_sales.where(in_period), ASSOCIATE_DAY).selectExpr(
-        *ROW_ID,
-        *ASSOCIATE_DAY,
-        *GOAL_VALUES,
-        f"{money('coalesce(net_sales, 0)')} AS net_sales",
-        f"{money('coalesce(gross_sales, 0)')} AS gross_sales",
-        "reported_net_sales",
-    )
+    return _matched(goals, reported, [daily_sales], periods).selectExpr(*_MATCH_COLUMNS)
 
 
-def associate_day_base(tables: RetailTables, periods: Periods = PERIODS) -> DataFrame:
-    """One row per goal of an associate who has begun selling, with its sales per goal hour."""
+def associate_day_base(tables: RetailTables, periods: Periods = PERIODS, *, described: bool = True) -> DataFrame:
+    """One row per goal of an associate who has begun selling, with its sales per goal hour.
+
+    The store's attributes can be long texts. Without ``described`` they are left for a later step.
+    """
     lines = tables.pos_lines
-    daily_sales = associate_daily_sales(lines, periods)
-    return base_from_totals(tables, daily_sales, first_selling_dates(lines, periods), periods)
+    totals = associate_daily_sales(lines, periods), first_selling_dates(lines, periods)
+    return base_from_totals(tables, *totals, periods, described=described)
 
 
 def base_from_totals(
-    tables: RetailTables, daily_sales: DataFrame, first_sales: DataFrame, periods: Periods = PERIODS
+    tables: RetailTables,
+    daily_sales: DataFrame,
+    first_sales: DataFrame,
+    periods: Periods = PERIODS,
+    *,
+    described: bool = True,
 ) -> DataFrame:
     """:func:`associate_day_base` from totals kept elsewhere, without reading any item line."""
-    shifts = shift_timing(tables.shift_schedule, tables.store_hours, periods)
-    rows = goal_sales_match(tables.associate_goals, daily_sales, tables.reported_sales, periods)
-    rows = lookup(rows, shifts.drop("shift_row", "time_of_day"), ASSOCIATE_DAY)
-    rows = lookup(rows, store_master(tables.staff_roster), STORE)
+    shifts = shift_hours(tables.shift_schedule, periods)
+    rows = _matched(tables.associate_goals, tables.reported_sales, [daily_sales, shifts], periods)
+    rows = lookup(rows, first_sales, ASSOCIATE, "inner").where("business_date >= first_selling_date")
     return (
-        lookup(rows, first_sales, ASSOCIATE, "inner")
-        .where("business_date >= first_selling_date")
-        .selectExpr("*", f"{_CORRECTED_GOAL_HOURS} AS goal_hours")
+        _in_stores(rows, tables, described)
         .selectExpr("*", f"{money_per_hour('gross_sales', 'goal_hours')} AS {TARGET}")
+        .selectExpr(*(name for name in BASE_COLUMNS if described or name not in STORE_ATTRIBUTES))
     )
 
 
@@ -79,28 +98,55 @@ def exploration_dataset(tables: RetailTables, periods: Periods = PERIODS) -> Dat
     """One row per selling day of the associates whose whole tenure is known, goal or no goal."""
     lines = tables.pos_lines
     goal_start = date_literal(periods.goal_start)
-    goals = tables.associate_goals.where(f"business_date >= {goal_start}").selectExpr(
-        *ASSOCIATE_DAY, "goal_row", "store_manager_goal", "goals_scheduled_hours", "goal"
-    )
-    shifts = shift_timing(tables.shift_schedule, tables.store_hours, periods).drop("shift_row")
+    goal_values = ("store_manager_goal", "goals_scheduled_hours", "goal")
+    goals = tables.associate_goals.where(f"business_date >= {goal_start}")
+    goals = goals.selectExpr(*ASSOCIATE_DAY, "goal_row", *goal_values)
+    reported = _reported_amounts(tables.reported_sales)
+    shifts = shift_hours(tables.shift_schedule, periods).where(f"business_date > {goal_start}")
     fully_known = first_selling_dates(lines, periods).where(
         f"first_selling_date >= {date_literal(periods.tenure_start)}"
     )
 
-    rows = lookup_repeats(associate_daily_sales(lines, periods), goals, ASSOCIATE_DAY, "goal_row")
-    rows = _with_reported_sales(rows, tables.reported_sales)
-    rows = lookup(rows, shifts.where(f"business_date > {goal_start}"), ASSOCIATE_DAY)
-    rows = lookup(rows, store_master(tables.staff_roster), STORE)
-    identity = (*ASSOCIATE_DAY, *ROW_ID)
-    return lookup(rows, fully_known.drop("is_long_tenure"), ASSOCIATE, "inner").selectExpr(
-        *identity,
-        f"* EXCEPT ({', '.join(identity)})",
+    joins = KeyJoins(ASSOCIATE_DAY, {"goal_row": goals, "report_row": reported})
+    rows = reduce(joins.left, [shifts, goals, reported], associate_daily_sales(lines, periods))
+    return _in_stores(lookup(rows, fully_known, ASSOCIATE, "inner"), tables, described=True).selectExpr(
+        *ASSOCIATE_DAY,
+        *ROW_ID,
+        "net_sales",
+        "gross_sales",
+        *goal_values,
+        "reported_net_sales",
+        *_SHIFT_COLUMNS,
+        "time_of_day",
+        *STORE_ATTRIBUTES,
+        "first_selling_date",
         *calendar_fields("business_date"),
         f"{month_boundaries('first_selling_date', 'business_date')} AS tenure_months",
-        f"{_CORRECTED_GOAL_HOURS} AS goal_hours",
+        "goal_hours",
+    )
+
+
+def _matched(goals: DataFrame, reported: DataFrame, by_day: Sequence[DataFrame], periods: Periods) -> DataFrame:
+    """Join the goals to tables of one row per associate-day, and last to the one that multiplies rows."""
+    in_period = f"business_date >= {date_literal(periods.goal_start)}"
+    goals = goals.where(f"{in_period} AND goals_scheduled_hours > 0")
+    reported = _reported_amounts(reported).where(in_period)
+    joins = KeyJoins(ASSOCIATE_DAY, {"goal_row": goals, "report_row": reported})
+    rows = reduce(joins.left, [*(table.where(in_period) for table in by_day), reported], goals)
+    return rows.selectExpr(
+        "* EXCEPT (net_sales, gross_sales)",
+        *(f"{money(f'coalesce({name}, 0)')} AS {name}" for name in ("net_sales", "gross_sales")),
     )
 
 
-def _with_reported_sales(rows: DataFrame, reported: DataFrame) -> DataFrame:
-    amounts = reported.withColumnRenamed("net_sales_amount", "reported_net_sales")
-    return lookup_repeats(rows, amounts, ASSOCIATE_DAY, "report_row")
+def _in_stores(rows: DataFrame, tables: RetailTables, described: bool) -> DataFrame:
+    """Add all that is known per store in one join, and the goal hours that follow from it."""
+    stores = usual_hours(tables.store_hours)
+    if described:
+        stores = stores.join(store_master(tables.staff_roster), list(STORE), "full")
+    placed = with_place_in_day(lookup(rows, stores, STORE))
+    return placed.selectExpr("*", f"{_CORRECTED_GOAL_HOURS} AS goal_hours")
+
+
+def _reported_amounts(reported: DataFrame) -> DataFrame:
+    return reported.withColumnRenamed("net_sales_amount", "reported_net_sales")

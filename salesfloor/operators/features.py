@@ -12,11 +12,12 @@ from salesfloor.functions.calendar import (
     month_boundaries,
     weekend_flag,
 )
-from salesfloor.operators.associate_days import associate_day_base
+from salesfloor.operators.associate_days import BASE_COLUMNS, associate_day_base
 from salesfloor.operators.distributions import EXTREME_PROBABILITY, below_quantile
 from salesfloor.operators.gates import PLAUSIBLE_DAY
+from salesfloor.operators.stores import STORE_ATTRIBUTES, store_master
 from salesfloor.operators.trailing import HISTORY_COLUMNS, TRAILING_WEEKS, with_trailing_performance
-from salesfloor.settings import ASSOCIATE_DAY, PERIODS, ROW_ID, TARGET, Periods
+from salesfloor.settings import ASSOCIATE_DAY, PERIODS, ROW_ID, STORE, TARGET, Periods
 from salesfloor.sources.tables import RetailTables
 from salesfloor.workspace import materialize
 
@@ -56,16 +57,19 @@ def feature_table(
     ``carry`` names the columns that the caller will read. Columns of the associate-days that are
     neither named nor needed for a feature are then never computed. By default all are kept.
     """
-    base = associate_day_base(tables, periods)
-    if carry is not None:
-        wanted = {*_ALWAYS_CARRIED, *carry}
-        base = base.selectExpr(*(name for name in base.columns if name in wanted))
-    return with_features(base, weeks)
+    wanted = {*_ALWAYS_CARRIED, *(BASE_COLUMNS if carry is None else carry)}
+    base = associate_day_base(tables, periods, described=False)
+    attributes = [name for name in STORE_ATTRIBUTES if name in wanted]
+    stores = store_master(tables.staff_roster).selectExpr(*STORE, *attributes) if attributes else None
+    return with_features(base.selectExpr(*(name for name in base.columns if name in wanted)), stores, weeks)
 
 
-def with_features(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
-    """Add the trailing, tenure and calendar features to associate-days."""
-    return with_tenure_and_calendar(with_trailing_performance(base, weeks))
+def with_features(base: DataFrame, stores: DataFrame | None, weeks: Sequence[int] = TRAILING_WEEKS) -> DataFrame:
+    """Add the attributes in ``stores`` and the trailing, tenure and calendar features to associate-days."""
+    rows = with_trailing_performance(base, stores, weeks)
+    present = rows.columns
+    base_first = dict.fromkeys([*(name for name in BASE_COLUMNS if name in present), *present])
+    return with_tenure_and_calendar(rows.selectExpr(*base_first))
 
 
 def with_tenure_and_calendar(base: DataFrame) -> DataFrame:
@@ -111,9 +115,9 @@ def with_cyclical_dates(base: DataFrame) -> DataFrame:
     )
 
 
-def regression_rows(exploration: DataFrame) -> DataFrame:
+def regression_rows(exploration: DataFrame, *carried: str) -> DataFrame:
     """The plausible days of the exploration data set, without its most extreme sales."""
-    rows = materialize(exploration.selectExpr(*_REGRESSION_COLUMNS, "first_selling_date"))
+    rows = materialize(exploration.selectExpr(*_REGRESSION_COLUMNS, "first_selling_date", *carried))
     ordinary = below_quantile(rows, "gross_sales", EXTREME_PROBABILITY)
     return ordinary.where(" AND ".join(PLAUSIBLE_DAY.values())).selectExpr(
         *_REGRESSION_COLUMNS,
@@ -121,4 +125,5 @@ def regression_rows(exploration: DataFrame) -> DataFrame:
         "ln(tenure_months + 1) AS ln_tenure",
         "ln(gross_sales + 1) AS ln_sales",
         *_SEASON_FLAGS,
+        *carried,
     )

@@ -1,21 +1,21 @@
 """Joins that stay balanced when one store, associate or repeated key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.functions.arithmetic import all_present
 from salesfloor.operators.grouping import aggregate
+from salesfloor.workspace import materialize_as_table
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-BYTES_PER_TASK = 64 * 1024 * 1024
-REPEATS_PER_TASK = 1_000_000
-MAX_SALTED_KEYS = 10_000
+# A slice of one side meets a slice of the other, so a key gives a task about a million rows at a time.
+ROWS_PER_SLICE = 1000
 
 _BYTES_BESIDE_KEY = 96
-_SAMPLED_REPEATS_PER_TASK = 100
-_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_SAMPLED_ROWS_PER_SLICE = 20
 
 
 def lookup(
@@ -33,7 +33,6 @@ def lookup(
     shuffle, which a table that was just grouped by the same keys does not. Comparing with ``<=>``
     gives it that shuffle, so it is used even where null keys must not match.
     """
-    _allow_skew_splitting(rows.sparkSession)
     if not nulls_match:
         table = table.where(all_present(keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -51,49 +50,59 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
 
 
-def lookup_repeats(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Left-join a ``table`` whose keys may repeat, giving one row per match.
+class KeyJoins:
+    """A chain of left joins on one business key that should be unique but may repeat.
 
-    Adaptive execution cannot split the optional side of an outer join, so a table too large for
-    one task has its most repeated keys salted. ``row_id`` is unique in the table and never null.
+    Normally these are plain joins, which share one shuffle with each other and with any grouping by
+    the same key. If a key repeats heavily, its join is cut into tiles, a slice of one side against a
+    slice of the other. Adaptive execution could not do that: it never splits the optional side, and
+    it goes by the size of the input where the output is the product.
     """
-    if _estimated_bytes(table) <= BYTES_PER_TASK:
-        return lookup(rows, table, keys)
-    return salted_lookup(rows, table, keys, row_id)
 
-
-def salted_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    repeats_per_task: int = REPEATS_PER_TASK,
-) -> DataFrame:
-    """Left-join ``table``, spreading each heavily repeated key over as many tasks as it needs.
-
-    The heavy keys are found from a repeatable sample. It only decides where rows meet: every
-    match is returned, whichever keys are salted.
-    """
-    stride = max(1, repeats_per_task // _SAMPLED_REPEATS_PER_TASK)
-    sample = table.where(f"pmod(hash({row_id}), {stride}) = 0")
-    needs = aggregate(sample, keys, _salts=f"ceil(count(1) * {stride} / {repeats_per_task})")
-    heaviest_first = needs.where("_salts > 1").orderBy(F.desc("_salts"), *keys)
-    heavy = F.broadcast(heaviest_first.limit(MAX_SALTED_KEYS))
-
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    own_salt = F.expr(f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
-    copies = lookup(rows, heavy, keys).withColumn("_salt", every_salt)
-    spread = lookup(table, heavy, keys).withColumn("_salt", own_salt).drop("_salts")
-    # A salted key has a match somewhere, so a copy that found none is not an unmatched row.
-    joined = lookup(copies, spread, [*keys, "_salt"]).where(f"_salts IS NULL OR {row_id} IS NOT NULL")
-    return joined.drop("_salt", "_salts")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _allow_skew_splitting(spark: SparkSession) -> None:
-    """Have hot keys split even at the price of another shuffle, unless the session says no."""
-    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")
+    def __init__(
+        self, keys: Sequence[str], sources: Mapping[str, DataFrame], rows_per_slice: int = ROWS_PER_SLICE
+    ):
+        """``sources`` are the tables in which keys repeat, by the name of their row id.
+
+        Heavy keys are found from a repeatable sample, which only decides where rows meet.
+        """
+        self._keys, self._row_ids = list(keys), list(sources)
+        stride = max(1, rows_per_slice // _SAMPLED_ROWS_PER_SLICE)
+        samples = (
+            rows.where(f"pmod(hash({row_id}), {stride}) = 0").selectExpr(*keys, f"'{row_id}' AS source")
+            for row_id, rows in sources.items()
+        )
+        slices = {
+            f"_slices_{row_id}": f"greatest(1, ceil(count_if(source = '{row_id}') * {stride} / {rows_per_slice}))"
+            for row_id in sources
+        }
+        counted = aggregate(reduce(lambda a, b: a.union(b), samples), keys, **slices)
+        heavy = counted.where(" OR ".join(f"{name} > 1" for name in slices))
+        self._heavy = None if heavy.isEmpty() else materialize_as_table(heavy)
+
+    def left(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Add the other columns of ``table``, with one row per match. Null keys match nothing."""
+        columns = [*rows.columns, *(name for name in table.columns if name not in self._keys)]
+        if self._heavy is None:
+            return rows.join(table, self._keys, "left").selectExpr(*columns)
+
+        def row_ids(side: DataFrame) -> list[str]:
+            return [name for name in self._row_ids if name in side.columns]
+
+        def slices(side: DataFrame) -> str:
+            return " * ".join(["1L", *(f"_slices_{name}" for name in row_ids(side))])
+
+        across = f"if({all_present(self._keys)}, {slices(table)}, 1)"
+        grid = self._heavy.selectExpr(*self._keys, f"{slices(rows)} AS _n_down", f"{across} AS _n_across")
+
+        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+            return lookup(side, grid, self._keys, nulls_match=True).selectExpr(
+                "*",
+                f"pmod(xxhash64({', '.join(['0', *row_ids(side)])}), coalesce(_n_{own}, 1)) AS _{own}",
+                f"explode(sequence(0, coalesce(_n_{other}, 1) - 1)) AS _{other}",
+            )
+
+        matches = tiled(table, "across", "down").selectExpr("* EXCEPT (_n_down, _n_across)", "true AS _found")
+        joined = tiled(rows, "down", "across").join(matches, [*self._keys, "_down", "_across"], "left")
+        # A key that is sliced across has a match somewhere, so a copy without one is no unmatched row.
+        return joined.where("_found OR coalesce(_n_across, 1) = 1").selectExpr(*columns)

@@ -29,20 +29,33 @@ def shift_timing(schedule: DataFrame, store_hours: DataFrame, periods: Periods =
     Unreadable times give null hours. A shift that starts before opening, or at an unknown time,
     counts as starting when the store opens.
     """
+    return with_place_in_day(lookup(shift_hours(schedule, periods), usual_hours(store_hours), STORE))
+
+
+def shift_hours(schedule: DataFrame, periods: Periods = PERIODS) -> DataFrame:
+    """The hours in which each current shift starts and ends, from the start of the goals on."""
     recent = schedule.where(f"business_date >= {date_literal(periods.goal_start)}")
-    shifts = latest_shifts(recent).selectExpr(
+    return latest_shifts(recent).selectExpr(
         "shift_row",
         *ASSOCIATE_DAY,
         "shift_type",
         f"hour({parse_strictly('shift_start', 'timestamp_ntz')}) AS shift_start_hour",
         f"hour({parse_strictly('shift_end', 'timestamp_ntz')}) AS shift_end_hour",
     )
+
+
+def with_place_in_day(rows: DataFrame) -> DataFrame:
+    """Relate shift hours to the store's usual hours. A row without a shift gets nulls for all of them."""
     hours_since_open = "greatest(shift_start_hour - open_hour, 0)"
-    time_of_day = band(hours_since_open, PARTS_OF_DAY, "'Closing'")
-    return lookup(shifts, usual_hours(store_hours), STORE).selectExpr(
-        "*",
-        f"{hours_since_open} AS hours_since_open",
-        "pmod(shift_end_hour - shift_start_hour, 24) AS shift_duration",
-        "close_hour - open_hour AS max_possible_hours",
-        f"{time_of_day} AS time_of_day",
+    rules = {
+        "open_hour": "open_hour",
+        "close_hour": "close_hour",
+        "hours_since_open": hours_since_open,
+        "shift_duration": "pmod(shift_end_hour - shift_start_hour, 24)",
+        "max_possible_hours": "close_hour - open_hour",
+        "time_of_day": band(hours_since_open, PARTS_OF_DAY, "'Closing'"),
+    }
+    return rows.selectExpr(
+        "* EXCEPT (open_hour, close_hour)",
+        *(f"if(shift_row IS NULL, NULL, {rule}) AS {name}" for name, rule in rules.items()),
     )

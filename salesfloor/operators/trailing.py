@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import blend, flag, money, ratio, ratio_or_zero
 from salesfloor.operators.grouping import aggregate
-from salesfloor.operators.joins import broadcast_if_small, lookup, table_size
-from salesfloor.settings import ASSOCIATE, STORE_DAY, TARGET
+from salesfloor.operators.joins import lookup
+from salesfloor.settings import STORE, STORE_DAY, TARGET
 from salesfloor.workspace import materialize
 
 TRAILING_WEEKS = (2, 4, 8, 16, 32)
 # With this many hours of own history, an associate's figures weigh as much as the store's.
 PRIOR_HOURS = 40
-# A person has about a row a day. An id with more rows than this is shared, or its rows are copies.
-MAX_WINDOW_ROWS = 5000
 
 # The columns of an associate-day that the trailing figures are computed from.
 HISTORY_COLUMNS = (*STORE_DAY, "sales_associate", "goal", "gross_sales", "goal_hours", TARGET)
@@ -48,34 +46,19 @@ def store_performance(base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS) ->
 
 
 def with_trailing_performance(
-    base: DataFrame, weeks: Sequence[int] = TRAILING_WEEKS, max_window_rows: int = MAX_WINDOW_ROWS
+    base: DataFrame, stores: DataFrame | None = None, weeks: Sequence[int] = TRAILING_WEEKS
 ) -> DataFrame:
     """Add each row's own, store and smoothed trailing figures.
 
-    The rows are read several times and therefore materialized: pass only the columns you need.
+    The rows are read several times and therefore materialized: pass only the columns you need. The
+    columns of ``stores`` come in with the store's figures, after the last shuffle of the rows.
     """
     base = materialize(base)
-    rows = _with_own_figures(base, weeks, max_window_rows)
-    rows = lookup(rows, store_performance(base, weeks), STORE_DAY, nulls_match=True)
-    return rows.selectExpr("*", *_smoothed_figures(weeks))
-
-
-def _with_own_figures(base: DataFrame, weeks: Sequence[int], max_window_rows: int) -> DataFrame:
-    """Window ordinary associates directly, in one shuffle; only crowded ids go by daily totals."""
-
-    def directly(rows: DataFrame) -> DataFrame:
-        amounts = rows.selectExpr("*", *(f"{rule} AS {name}" for name, rule in _AMOUNTS.items()))
-        totals = _trailing_totals(amounts, "sales_associate", weeks)
-        return totals.selectExpr(*base.columns, *_own_figures(weeks))
-
-    crowded = aggregate(base, ASSOCIATE, n_rows="count(1)").where(f"n_rows > {max_window_rows}")
-    (size,) = crowded.selectExpr(table_size("sales_associate")).first()
-    if size == 0:
-        return directly(base)
-    crowded = broadcast_if_small(crowded, size)
-    ordinary, heavy = (lookup(base, crowded, ASSOCIATE, how) for how in ("anti", "semi"))
-    by_day = lookup(heavy, associate_performance(heavy, weeks), ["sales_associate", "business_date"])
-    return directly(ordinary).unionByName(by_day)
+    store_days = store_performance(base, weeks)
+    if stores is not None:
+        store_days = store_days.join(stores, list(STORE), "left")
+    rows = lookup(base, associate_performance(base, weeks), ["sales_associate", "business_date"])
+    return lookup(rows, store_days, STORE_DAY, nulls_match=True).selectExpr("*", *_smoothed_figures(weeks))
 
 
 def _daily_amounts(base: DataFrame, key: str) -> DataFrame:

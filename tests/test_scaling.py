@@ -1,20 +1,23 @@
 """The operators that keep work spread out: they stay exact, and their plans are what they claim."""
 
+import os
 import random
+import re
 from fractions import Fraction
+from functools import reduce
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from salesfloor.operators.associate_days import associate_day_base
+from salesfloor.operators.features import feature_table
 from salesfloor.operators.grouping import aggregate, keep_best, smallest
-from salesfloor.operators.joins import lookup, salted_lookup
+from salesfloor.operators.joins import KeyJoins, lookup
 from salesfloor.operators.ordering import exact_quantiles, number_rows
-from salesfloor.operators.trailing import HISTORY_COLUMNS, with_trailing_performance
 from salesfloor.session import small_frame
-from salesfloor.settings import ROW_ID
 from salesfloor.sources.tables import open_folder
-from salesfloor.workspace import materialize, scratch_folder
+from salesfloor.workspace import LoopState, scratch_folder
 from tests.comparing import assert_same_rows
 
 # Settings under which a few thousand rows are treated as a cluster would treat billions.
@@ -56,22 +59,28 @@ def test_null_keys_match_only_when_asked(spark):
     assert dict(lookup(rows, table, ["key"], nulls_match=True).collect()) == {"a": 1, None: 2}
 
 
-@pytest.mark.parametrize("repeats_per_task", [200, 1], ids=["every salt is used", "some stay empty"])
-def test_salting_spreads_a_repeated_key_and_neither_loses_nor_adds_rows(cluster, repeats_per_task):
-    rows = cluster.range(40).selectExpr("id AS left_id", "nullif(id % 30, 29) AS key")
-    table = cluster.range(3000).selectExpr("id", "if(id < 2900, 0, nullif(id % 20, 19)) AS key")
-    salted = salted_lookup(rows, table, ["key"], "id", repeats_per_task)
-    assert_same_rows(salted, rows.join(table, "key", "left").select(salted.columns))
-    tasks = salted.selectExpr("key", "spark_partition_id() AS task").where("key = 0").distinct()
-    assert tasks.count() > 5
+@pytest.mark.parametrize("rows_per_slice", [20, 1], ids=["every tile is used", "some stay empty"])
+def test_a_key_that_repeats_on_both_sides_is_tiled_and_neither_loses_nor_adds_rows(cluster, rows_per_slice):
+    rows = cluster.range(200).selectExpr("id AS left_id", "nullif(if(id < 150, id DIV 50, id % 30), 1) AS key")
+    table = cluster.range(400).selectExpr("id", "if(id < 200, 0, if(id < 300, NULL, 3 + id % 20)) AS key")
+    unique = cluster.range(0, 30, 2).selectExpr("id AS key", "-id AS value")
+    joins = KeyJoins(["key"], {"left_id": rows, "id": table}, rows_per_slice)
+    tiled = reduce(joins.left, [unique, table], rows)
+    assert_same_rows(tiled, rows.join(unique, "key", "left").join(table, "key", "left").select(tiled.columns))
+    tasks = tiled.selectExpr("key", "spark_partition_id() AS task").where("key = 0").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) < 50 * 200 / 4
 
 
-def test_crowded_associates_get_the_same_trailing_figures(spark, awkward_folder):
-    base = associate_day_base(open_folder(spark, awkward_folder)).select(*ROW_ID, *HISTORY_COLUMNS)
-    base = materialize(base)
-    sizes = sorted(row["count"] for row in base.groupBy("sales_associate").count().collect())
-    half_crowded = with_trailing_performance(base, [2, 32], max_window_rows=sizes[len(sizes) // 2])
-    assert_same_rows(half_crowded, with_trailing_performance(base, [2, 32]))
+def test_the_joins_by_associate_day_share_their_shuffles(cluster, small_folder, capsys):
+    plan = plan_of(associate_day_base(open_folder(cluster, small_folder)), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 12
+
+
+def test_store_texts_join_the_feature_rows_last(cluster, small_folder, capsys):
+    plan = plan_of(feature_table(open_folder(cluster, small_folder)), capsys)
+    shuffled = re.findall(r"^\(\d+\) (?:Exchange|Scan ExistingRDD)\n.*", plan, re.MULTILINE)
+    assert any("goal_row" in step for step in shuffled)
+    assert not any("goal_row" in step and "district_desc" in step for step in shuffled)
 
 
 def test_the_feature_build_pushes_filters_down_and_reads_no_spare_columns(spark, small_folder, capsys):
@@ -114,3 +123,12 @@ def test_exact_quantiles_equal_those_of_a_full_sort(cluster, size):
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = LoopState()
+    first = state.store(spark.range(3))
+    first_files = [urlparse(file).path for file in first.inputFiles()]
+    second = state.store(first.selectExpr("id + 1 AS id"))
+    assert first_files and not any(map(os.path.exists, first_files))
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
