@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The only accepted spelling of each type; a plain cast would also take blanks, signs and exponents.
@@ -23,6 +24,11 @@ def parse_strictly(text: str, sql_type: str) -> str:
     return rf"if({text} RLIKE r'\A{spelling}\z', try_cast({text} AS {sql_type}), NULL)"
 
 
+def lines_of(text: str) -> str:
+    """The lines of a file, which end at LF or CRLF, without a leading byte-order mark."""
+    return rf"split(if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text}), r'\r?\n')"
+
+
 def csv_fields(line: str) -> str:
     """The fields of one comma-separated line, however many there are, without their quoting."""
     raw_fields = f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"

@@ -6,17 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.functions.literals import quoted, text_literal
-from salesfloor.functions.text import csv_fields, csv_fields_once, identifier
+from salesfloor.functions.text import csv_fields, identifier, lines_of
 from salesfloor.operators.grouping import aggregate
-from salesfloor.operators.joins import lookup
-from salesfloor.session import run_together, small_frame
+from salesfloor.session import run_together
+from salesfloor.sources.raw_files import BLOCK_BYTES, RawFolder
 from salesfloor.sources.stored import StoredTable
 from salesfloor.workspace import materialize, materialize_as_table
 
 MODES = ("append", "overwrite")
-MAX_TABLES = 10_000
 
-_FILE_NAME = "substring_index(file_path, '/', -1)"
+# No sanitised name holds two underscores in a row, so a name with these cannot clash with one.
+_BEFORE_POSITION = "__"
 
 
 def upload_folder(
@@ -26,100 +26,81 @@ def upload_folder(
     mode: str = "append",
     prefix: str = "",
     dry_run: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Load every CSV file under ``folder`` into the stored table ``<warehouse>/<table_name>``.
 
-    Files whose names give the same table name share a table, which gets the columns of them all.
-    'overwrite' replaces each such table once; 'append' adds to it or creates it. Lines with
+    Files whose names give the same table name share a table, which gets the columns of them all. A
+    header that gives no name, or one already taken, is stored with its position, as ``COLUMN__3`` or
+    ``GOAL__2``. 'overwrite' replaces each table once; 'append' adds to it or creates it. Lines with
     another number of fields than their header are rejected.
 
     Returns:
-        One row per table with its files, rows, rejected lines and columns. A dry run reads and
+        One row per table with its files, rows, rejected lines and header names. A dry run reads and
         writes nothing, and returns each ``file_path`` with its ``table_name`` instead.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}")
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    # The listing, unlike the scan, includes empty files.
-    listing = small_frame(spark, [[path] for path in text.inputFiles()], "file_path string")
-    files = listing.selectExpr("file_path", f"{_table_name(prefix)} AS table_name")
+    source = RawFolder(spark, folder, block_bytes)
+    files = source.files().where(r"file_name RLIKE r'\.[cC][sS][vV]\z'")
+    files = files.selectExpr("file_path", "n_bytes", f"{_table_name(prefix)} AS table_name")
     if dry_run:
-        return files
+        return files.drop("n_bytes")
 
-    lines = materialize_as_table(_non_empty_lines(text, files), "table_name")
-    headers = materialize(_headers(lines))
-    columns = _columns_by_table(headers)
+    records = materialize_as_table(_records(source.blocks(files)), "table_name")
+    layouts = aggregate(
+        records,
+        ["table_name", "names"],
+        n_files="count_if(opens_file)",
+        n_rows="count_if(fits)",
+        n_rejected="count_if(NOT fits)",
+    )
+    tables = materialize(
+        aggregate(
+            layouts,
+            ["table_name"],
+            **{name: f"sum({name})" for name in ("n_files", "n_rows", "n_rejected")},
+            names="sort_array(array_distinct(flatten(collect_list(names))))",
+        )
+    )
 
     def load(table_name: str, names: Sequence[str]) -> None:
-        own_file = f"table_name = {text_literal(table_name)}"
-        rows = _as_columns(_records(lines.where(own_file), headers.where(own_file)), names)
+        own = records.where(f"fits AND table_name = {text_literal(table_name)}")
         table = StoredTable(spark, f"{warehouse}/{table_name}")
-        (table.replace if mode == "overwrite" else table.append)(rows)
+        (table.replace if mode == "overwrite" else table.append)(own.selectExpr(*map(_column, names)))
 
-    run_together(spark, *(partial(load, *table) for table in columns.items()))
-    return _summary(files, _records(lines, headers), columns)
+    with_columns = tables.where("size(names) > 0").select("table_name", "names")
+    run_together(spark, *(partial(load, *table) for table in with_columns.toLocalIterator()))
+    header_names = f"array_join(filter(names, name -> NOT contains(name, '{_BEFORE_POSITION}')), ',')"
+    return tables.selectExpr("* EXCEPT (names)", f"{header_names} AS column_names")
 
 
 def _table_name(prefix: str) -> str:
-    file_name = f"url_decode(replace({_FILE_NAME}, '+', '%2B'))"
-    stem = identifier(rf"regexp_replace({file_name}, r'\.[^.]*\z', '')")
+    stem = identifier("left(file_name, length(file_name) - length('.csv'))")
     name = f"concat_ws('_', nullif({identifier(text_literal(prefix))}, ''), {stem})"
     return f"coalesce(nullif({name}, ''), 'UNNAMED')"
 
 
-def _non_empty_lines(text: DataFrame, files: DataFrame) -> DataFrame:
-    """Large files are read in several blocks, so a line's ``place`` is its block and its number."""
-    lines = text.selectExpr(
-        "_metadata.file_path",
-        "struct(_metadata.file_block_start, monotonically_increasing_id() AS number) AS place",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+def _records(blocks: DataFrame) -> DataFrame:
+    """The ``fields`` of every data line under the ``names`` of its header; a null line if there is none."""
+    header = f"transform({csv_fields('get(lines, 0)')}, name -> {identifier('name')})"
+    by_position = f"concat(if(name = '', 'COLUMN', name), '{_BEFORE_POSITION}', i + 1)"
+    names = f"transform(header, (name, i) -> if(name != '' AND array_position(header, name) > i, name, {by_position}))"
+    return (
+        blocks.selectExpr("table_name", "block_start", f"array_remove({lines_of('file_text')}, '') AS lines")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("* EXCEPT (header)", f"{names} AS names")
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(slice(lines, 2, size(lines))) AS (place, line)")
+        .selectExpr("*", f"{csv_fields('line')} AS fields")
+        .selectExpr(
+            "table_name",
+            "names",
+            "fields",
+            "block_start = 0 AND coalesce(place, 0) = 0 AS opens_file",
+            "array_size(fields) = array_size(names) AS fits",
+        )
     )
-    named = lines.where("line != ''").selectExpr("*", f"{_FILE_NAME} AS file_name")
-    tables = files.selectExpr(f"{_FILE_NAME} AS file_name", "table_name").distinct()
-    return lookup(named, tables, ["file_name"]).drop("file_name")
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    first = aggregate(lines, ["table_name", "file_path"], header="min(struct(place, line))")
-    return first.selectExpr(
-        "table_name",
-        "file_path",
-        "header.place AS header_place",
-        f"transform({csv_fields('header.line')}, name -> {identifier('name')}) AS names",
-    )
-
-
-def _columns_by_table(headers: DataFrame) -> dict[str, list[str]]:
-    named = headers.selectExpr("table_name", "explode(array_remove(names, '')) AS name")
-    tables = aggregate(named, ["table_name"], names="sort_array(collect_set(name))").take(MAX_TABLES + 1)
-    if len(tables) > MAX_TABLES:
-        raise ValueError(f"The files name over {MAX_TABLES} tables; files of a kind must share a name")
-    return dict(tables)
-
 
-def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    data = lookup(lines, headers.drop("table_name"), ["file_path"]).where("place != header_place")
-    return data.selectExpr("table_name", "names", f"{csv_fields_once('line')} AS fields")
 
-
-def _as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    def column(name: str) -> str:
-        return f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {quoted(name)}"
-
-    return records.where("size(fields) = size(names)").selectExpr(*map(column, names))
-
-
-def _summary(files: DataFrame, records: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
-    events = files.selectExpr("table_name", "boolean(NULL) AS fits").union(
-        records.selectExpr("table_name", "size(fields) = size(names)")
-    )
-    counts = aggregate(
-        events,
-        ["table_name"],
-        n_files="count_if(fits IS NULL)",
-        n_rows="count_if(fits)",
-        n_rejected="count_if(NOT fits)",
-    )
-    listed = [(table_name, ",".join(names)) for table_name, names in columns.items()]
-    names = small_frame(files.sparkSession, listed, "table_name string, column_names string")
-    return counts.join(names, "table_name", "left").fillna({"column_names": ""})
+def _column(name: str) -> str:
+    return f"nullif(get(fields, int(array_position(names, '{name}')) - 1), '') AS {quoted(name)}"

@@ -11,18 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.functions.literals import array_of, text_literal
-from salesfloor.functions.text import ascii_upper, csv_fields, csv_fields_once, parse_strictly
+from salesfloor.functions.text import ascii_upper, csv_fields, csv_fields_once, lines_of, parse_strictly
 from salesfloor.operators.grouping import keep_best, smallest
-from salesfloor.operators.joins import lookup
 from salesfloor.operators.ordering import number_rows
 from salesfloor.settings import ASSOCIATE_DAY, STORE, STORE_DAY
 from salesfloor.sources import schemas
+from salesfloor.sources.raw_files import BLOCK_BYTES, RawFolder
 from salesfloor.sources.schemas import Export, standard_name
 
 LINE_ID = ("file_id", "line_nbr")
 QUARANTINE_COLUMNS = (*LINE_ID, "folder_name", "file_name", "reason", "line_text")
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LINES_PER_RUN = 2000
 
 
@@ -65,21 +64,21 @@ FEEDS = (
 )
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read ``<folder>/<delivery>/<file>`` as delivered files, numbered in order of arrival.
 
-    The numbers stay the same as long as files are only added. Spark does not list empty files, or
-    those whose name starts with an underscore or a dot.
+    The numbers stay the same as long as files are only added. A large file comes as several rows, each
+    with the header, a block of its lines and their ``line_offset``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listing = ["modificationTime", "path"]
-    numbers = number_rows(files.select(*listing), listing).rows.drop("modificationTime")
-    return lookup(files, numbers, ["path"], "inner").selectExpr(
+    source = RawFolder(spark, folder, block_bytes)
+    files = number_rows(source.files(), ["modified_ns", "file_path"]).rows
+    return source.numbered_blocks(files).selectExpr(
         "row_position AS file_id",
-        "split_part(path, '/', -2) AS folder_name",
-        "split_part(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS arrived_at",
-        "make_valid_utf8(string(content)) AS file_text",
+        "split_part(file_path, '/', -2) AS folder_name",
+        "file_name",
+        "CAST(timestamp_micros(modified_ns DIV 1000) AS TIMESTAMP_NTZ) AS arrived_at",
+        "file_text",
+        "line_offset",
     )
 
 
@@ -142,10 +141,9 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def _with_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Split each file into ``lines``, and find in its header the ``places`` of the required fields."""
     required = _by_feed({f.file_name: array_of(map(text_literal, f.headers)) for f in feeds})
-    text = f"if(startswith(file_text, '{_BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)"
     return (
         files.where("file_text IS NOT NULL")
-        .selectExpr("* EXCEPT (file_text)", rf"split({text}, r'\r?\n') AS lines")
+        .selectExpr("* EXCEPT (file_text)", f"{lines_of('file_text')} AS lines")
         .selectExpr("*", "int(array_position(transform(lines, l -> l != ''), true)) AS header_nbr")
         .selectExpr("*", f"{csv_fields(ascii_upper('get(lines, header_nbr - 1)'))} AS header")
         .selectExpr(
@@ -158,14 +156,14 @@ def _with_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, dealt over the tasks in runs of lines."""
-    size = _LINES_PER_RUN
+    size, offset = _LINES_PER_RUN, "line_offset" if "line_offset" in files.columns else "0"
     runs = f"transform(sequence(1, size(lines), {size}), i -> (i AS start, slice(lines, i, {size}) AS run))"
     return (
         files.selectExpr("* EXCEPT (lines)", f"inline({runs})")
         .hint("rebalance", "file_id", "start")
         .selectExpr("* EXCEPT (run)", "posexplode(run) AS (in_run, line_text)")
-        .selectExpr("*", "start + in_run AS line_nbr")
-        .where("line_nbr > header_nbr AND line_text != ''")
+        .where("start + in_run > header_nbr AND line_text != ''")
+        .selectExpr("*", f"{offset} + start + in_run AS line_nbr")
     )
 
 

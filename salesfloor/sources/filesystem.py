@@ -2,8 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Tell whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -72,12 +75,5 @@ class Location:
         self._files.deleteOnExit(self._path)
         return lambda: self._files.delete(self._path, True)
 
-    @contextmanager
-    def staging_folder(self) -> Iterator[str]:
-        """Lend the name of a new subfolder, which is removed on success and kept on failure."""
-        name = uuid.uuid4().hex
-        yield name
-        self._files.delete((self / name)._path, True)
-
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from salesfloor.jobs.loading import GoalBook
+from salesfloor.jobs.loading import FeedLoad, GoalBook
 from salesfloor.jobs.upload import upload_folder
 from salesfloor.plans.statements import statement
 from salesfloor.session import small_frame
@@ -95,7 +95,7 @@ def test_uploads_append_and_overwrite(spark, tmp_path, raw_folder):
     table = StoredTable(spark, f"{warehouse}/DAILY_SALES_100")
     upload_folder(spark, f"{raw_folder}/b", warehouse)
     upload_folder(spark, raw_folder, warehouse)
-    assert (table.read().count(), table.read().columns) == (4, ["NOTE", "STORE", "AMOUNT"])
+    assert (table.read().count(), table.read().columns) == (4, ["NOTE", "STORE", "AMOUNT", "COLUMN__3"])
 
     summary = upload_folder(spark, raw_folder, warehouse, "overwrite")
     assert sorted(map(tuple, summary.collect())) == [
@@ -103,20 +103,42 @@ def test_uploads_append_and_overwrite(spark, tmp_path, raw_folder):
         ("EMPTY", 1, 0, 0, ""),
     ]
     rows = set(table.read().collect())
-    assert rows == {("1", None, "007"), ("amount", None, "Store #"), (None, 'a, "b"', None)}
+    assert rows == {("1", "x", None, "007"), ("amount", "?", None, "Store #"), (None, None, 'a, "b"', None)}
+
+
+def test_hidden_files_and_clashing_headers_lose_nothing(spark, tmp_path):
+    folder = tmp_path / "raw 100%" / "_a:é"
+    folder.mkdir(parents=True)
+    for name, text in {"_x.csv": "Goal $,Goal %,#\n100,5,7", ".x.csv": "goal\n1\n", "x.csv": ""}.items():
+        (folder / name).write_text(text)
+    summary = upload_folder(spark, str(folder.parent), str(tmp_path))
+    assert summary.collect() == [("X", 3, 2, 0, "GOAL")]
+    stored = StoredTable(spark, str(tmp_path / "X")).read().select("GOAL", "GOAL__2", "COLUMN__3")
+    assert sorted(stored.collect()) == [("1", None, None), ("100", "5", "7")]
 
 
 def test_a_file_that_is_read_in_many_blocks_has_one_header(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "big.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    upload_folder(small_blocks, str(tmp_path / "raw"), str(tmp_path))
+    assert upload_folder(spark, str(tmp_path / "raw"), str(tmp_path), block_bytes=1001).first().n_files == 1
     loaded = StoredTable(spark, str(tmp_path / "BIG")).read().collect()
     assert sorted(int(row.N) for row in loaded) == list(range(5000))
 
 
-def test_delivered_files_are_read_whole_from_a_folder(spark, raw_folder):
+def test_all_delivered_files_are_read_from_a_folder(spark, raw_folder):
     files = read_deliveries(spark, raw_folder).collect()
-    assert len({row.file_id for row in files}) == 3
-    assert ("b", "read me.txt", "a,b\n1,2\n") in {(r.folder_name, r.file_name, r.file_text) for r in files}
+    assert sorted(row.file_id for row in files) == [1, 2, 3, 4]
+    named = {(row.folder_name, row.file_name, row.file_text) for row in files}
+    assert {("b", "read me.txt", "a,b\n1,2\n"), ("b", "empty.csv", "")} <= named
+
+
+@pytest.mark.parametrize("block_bytes", [7, 29, 500])
+def test_lines_keep_their_numbers_wherever_blocks_end(spark, tmp_path, block_bytes):
+    lines = ["\N{BOM}", *[""] * 8, HEADER]
+    lines += ["" if n % 7 == 0 else f"{n},é,1,2026-07-01,1,1,8,8," for n in range(11, 60)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / GOAL_FEED.file_name).write_bytes("\r\n".join(lines).encode())
+    load = FeedLoad(read_deliveries(spark, str(tmp_path / "in"), block_bytes), str(tmp_path), [GOAL_FEED]).run()
+    rows = load.table(GOAL_FEED).read().collect()
+    assert sorted((r.line_nbr, r.goal, r.store_number) for r in rows) == [(n, n, "é") for n in range(11, 60) if n % 7]
+    assert load.summary().first()[1:4] == (1, len(rows), 0)
