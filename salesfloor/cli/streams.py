@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from salesfloor.cli import options
 from salesfloor.cli.options import EXPORTS, MODEL, PERIODS, command, option, required
 from salesfloor.sources.snapshots import read_rows
-from salesfloor.sources.stored import N_BUCKETS, StoredTable, by_day, by_hash, by_month
+from salesfloor.sources.stored import N_BUCKETS, STORE_BUCKETS, StoredTable, by_day, by_hash
 from salesfloor.streaming import upserts
 from salesfloor.streaming.arrivals import Arrivals
 from salesfloor.streaming.goal_files import ingest_goal_files
@@ -19,7 +19,7 @@ STREAM = (
     option("--every", "keep running, at an interval such as '5 minutes'"),
     option("--files-per-batch", "most files to take in at once", type=int),
 )
-DAILY = option("--daily", "partition the table by day, not month", action="store_true")
+DAILY = option("--store-buckets", "partitions per day, up to 100", type=int, default=STORE_BUCKETS)
 
 
 @command(*STREAM, DAILY, *PERIODS)
@@ -68,7 +68,7 @@ def _arrivals(given: Namespace) -> Arrivals:
 
 
 def _dated_table(spark: SparkSession, given: Namespace) -> StoredTable:
-    return StoredTable(spark, given.table, by_day() if given.daily else by_month())
+    return StoredTable(spark, given.table, by_day(store_buckets=given.store_buckets))
 
 
 COMMANDS = (

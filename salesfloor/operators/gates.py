@@ -4,9 +4,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from salesfloor.functions.literals import date_literal
+from salesfloor.functions.literals import date_literal, text_literal
 from salesfloor.settings import PERIODS, Periods
 
 # Each condition under the column that it tests.
@@ -42,17 +41,22 @@ class Selection:
     stores: tuple[str, ...] = ()
     associates: tuple[str, ...] = ()
 
+    def conditions(self) -> list[str]:
+        """One SQL condition for each part that is set."""
+        bounds = ((">=", self.start), ("<=", self.end))
+        lists = (("store_number", self.stores), ("sales_associate", self.associates))
+        return [
+            *(f"business_date {test} {date_literal(day)}" for test, day in bounds if day),
+            *(f"{column} IN ({', '.join(map(text_literal, ids))})" for column, ids in lists if ids),
+        ]
+
+    def condition(self) -> str:
+        """SQL that is true for the selected rows; whatever is unset or empty filters nothing."""
+        return " AND ".join(self.conditions()) or "true"
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Keep the selected rows; whatever is unset or empty filters nothing."""
-        if self.start:
-            rows = rows.where(f"business_date >= {date_literal(self.start)}")
-        if self.end:
-            rows = rows.where(f"business_date <= {date_literal(self.end)}")
-        if self.stores:
-            rows = rows.where(F.col("store_number").isin(*self.stores))
-        if self.associates:
-            rows = rows.where(F.col("sales_associate").isin(*self.associates))
-        return rows
+        """Keep the selected rows."""
+        return rows.where(self.condition())
 
 
 EVERYTHING = Selection()

@@ -68,6 +68,13 @@ def earliest_selling_dates(candidates: DataFrame, periods: Periods = PERIODS) ->
     )
 
 
+def new_or_earlier(firsts: DataFrame, known: DataFrame) -> DataFrame:
+    """The first selling dates that change the ``known`` ones; nearly everyone in a load has sold before."""
+    known = known.selectExpr(*ASSOCIATE, "first_selling_date AS known_date")
+    is_news = "known_date IS NULL OR first_selling_date < known_date"
+    return firsts.join(known, list(ASSOCIATE), "left").where(is_news).drop("known_date")
+
+
 def approximate_selling_days(lines: DataFrame) -> DataFrame:
     """Estimate distinct associates and associate-days per month and, as month 'all', overall.
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,15 +71,18 @@ def is_stored_table(name: str) -> bool:
     return not name.startswith(CATALOG_PREFIX) and not _suffix(name)
 
 
-def read_rows(spark: SparkSession, source: str, condition: str | None = None) -> DataFrame:
-    """Read ``table:<name>`` from the catalog, a snapshot by its suffix, or else a stored table."""
+def read_rows(spark: SparkSession, source: str, *conditions: str) -> DataFrame:
+    """Read ``table:<name>`` from the catalog, a snapshot by its suffix, or else a stored table.
+
+    Rows must meet all SQL ``conditions``. One on a stored table's date alone prunes its partitions.
+    """
     if is_stored_table(source):
-        rows = StoredTable(spark, source).read()
-    elif source.startswith(CATALOG_PREFIX):
+        return StoredTable(spark, source).read_where(*conditions)
+    if source.startswith(CATALOG_PREFIX):
         rows = spark.table(source.removeprefix(CATALOG_PREFIX))
     else:
         rows = read_snapshot(spark, source)
-    return rows.where(condition) if condition else rows
+    return reduce(DataFrame.where, conditions, rows)
 
 
 def write_rows(rows: DataFrame, target: str, mode: str = "errorifexists") -> None:

@@ -1,161 +1,237 @@
 """Parquet tables that a job can replace, extend or merge into, and pick up again after a stop.
 
-A table is a folder with plain Parquet under ``data/`` and a ``table.json`` that holds its schema
-and the progress of the job that writes it. Each table has one writer at a time.
+Every write goes to a new folder under ``data/`` and becomes part of the table when ``table.json`` is
+replaced, in one step. That file holds the schema, the progress of the writing job and which partitions
+of each write are still current. So a failed write changes nothing, and a reader is never disturbed.
+
+A table has one writer at a time. Nothing is ever deleted: :meth:`StoredTable.unused_folders` lists
+what its owner can remove.
 """
 
-import secrets
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesfloor.session import small_frame
 from salesfloor.sources.filesystem import Location
 from salesfloor.workspace import materialize
 
+N_BUCKETS = 1024
+STORE_BUCKETS = 8
+
+_PARTITION = "partition_nbr"
+_WRITE = "write_id"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and the SQL rule that gives each row a non-null integer for it."""
+    """How a table is cut into partitions, the units in which it is rewritten.
 
-    column: str
-    rule: str
+    Attributes:
+        rule: SQL for a row's partition, a whole number that is neither null nor negative.
+        folder: The name of the subfolders, each of which holds ``per_folder`` consecutive partitions.
+            Small partitions share files that way, in which Parquet's statistics tell them apart.
+        day_column: The date that the partitions follow, if any.
+    """
 
+    rule: str
+    folder: str
+    per_folder: int = 1
+    day_column: str | None = None
 
-def by_month(day: str = "business_date") -> Partitioning:
-    """Partitions such as ``month=202601``; rows without a date go to 0."""
-    return Partitioning("month", f"coalesce(year({day}) * 100 + month({day}), 0)")
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows fall in; there are no more than days times buckets."""
+        return {number for (number,) in rows.selectExpr(self.rule).distinct().collect()}
 
 
-def by_day(day: str = "business_date") -> Partitioning:
-    """Partitions such as ``day=20260131``, for tables of which a month is too much to rewrite."""
-    return Partitioning("day", f"coalesce(int(date_format({day}, 'yyyyMMdd')), 0)")
+def by_day(day: str = "business_date", store_buckets: int = 1) -> Partitioning:
+    """Partitions such as 2026013107, a day and one of up to 100 buckets of stores, in monthly folders."""
+    if not 1 <= store_buckets <= 100:
+        raise ValueError(f"A day has 1 to 100 buckets, not {store_buckets}")
+    digits = f"coalesce(year({day}) * 10000L + month({day}) * 100 + day({day}), 0)"
+    bucket = f"pmod(hash(store_number), {store_buckets})" if store_buckets > 1 else "0"
+    return Partitioning(f"{digits} * 100 + {bucket}", "month", 10_000, day)
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """Evenly filled partitions, for tables without a date."""
-    return Partitioning("bucket", f"pmod(hash({key}), {buckets})")
+    return Partitioning(f"pmod(hash({key}), {buckets})", "buckets", 256)
 
 
-N_BUCKETS = 8
-MONTHLY = by_month()
+STORE_DAYS = by_day(store_buckets=STORE_BUCKETS)
 ASSOCIATE_BUCKETS = by_hash("sales_associate", N_BUCKETS)
 
 
 class StoredTable:
-    """A table at ``path``. Keyword arguments of a write are recorded as progress once it is done."""
+    """A table at ``path``. Keyword arguments of a write are recorded as progress along with it."""
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
-        self._column = partitioning.column if partitioning else None
         self._data = f"{path}/data"
         self._record = Location(spark, f"{path}/table.json")
 
     def exists(self) -> bool:
         """Tell whether a complete table is there."""
-        return "schema" in self._state()
+        return self._record.exists()
 
     def progress(self) -> dict[str, Any]:
         """What the last finished write recorded."""
-        return self._state().get("progress", {})
+        return self._state()["progress"] if self.exists() else {}
+
+    def stored_partitioning(self) -> Partitioning | None:
+        """How the table was partitioned by its writer."""
+        fields = self._state()["partitioning"]
+        return fields and Partitioning(**fields)
 
-    def read(self, partitions: str | None = None) -> DataFrame:
-        """The rows as of now, optionally only those of the partitions that meet a SQL condition."""
+    def writes(self) -> dict[str, list[int]]:
+        """The current partitions by the id of the write that holds them."""
+        return {write["id"]: write["current"] for write in self._state()["writes"]}
+
+    def unused_folders(self) -> list[str]:
+        """The folders of failed or wholly superseded writes, and of one that is under way."""
+        names = Location(self.spark, self._data).child_names()
+        return sorted({f"{self._data}/{name}" for name in names} - set(map(self._folder, self.writes())))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as of now, optionally only those of some partitions. Later writes leave them alone."""
         state = self._state()
-        if "schema" not in state:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        column = state["partition_column"]
-        if column is None:
-            return self.spark.read.schema(schema).parquet(self._data)
-        rows = self.spark.read.schema(schema.add(column, "integer")).parquet(self._data)
-        return (rows.where(partitions) if partitions else rows).drop(column)
+        schema, layout = StructType.fromJson(state["schema"]), state["partitioning"]
+        folders, conditions, subfolders = [], [], set()
+        for write in state["writes"]:
+            held = {*write["current"], *write["superseded"]}
+            wanted = set(write["current"]).intersection(held if partitions is None else partitions)
+            if wanted:
+                folders.append(self._folder(write["id"]))
+                subfolders |= {number // layout["per_folder"] for number in wanted if layout}
+            if wanted and wanted != held:
+                conditions.append(f"({_WRITE} != '{write['id']}' OR {_is_among(wanted, held)})")
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        if layout and partitions is not None:
+            conditions.append(f"{layout['folder']} IN ({_listed(subfolders)})")
+            conditions.append(f"{_PARTITION} IN ({_listed(partitions)})")
+        rows = self._scan(folders, schema, layout and layout["folder"])
+        return rows.where(" AND ".join(conditions) or "true").select(schema.names)
+
+    def read_where(self, *conditions: str) -> DataFrame:
+        """The rows that meet SQL conditions. Those on the table's date alone also choose its partitions."""
+        layout, partitions = self.stored_partitioning(), None
+        if conditions and layout and layout.day_column:
+            numbers = [[number] for current in self.writes().values() for number in current]
+            day = f"try_to_date(lpad({_PARTITION} DIV 100, 8, '0'), 'yyyyMMdd') AS {layout.day_column}"
+            calendar = small_frame(self.spark, numbers, f"{_PARTITION} bigint").selectExpr("*", day)
+            for condition in conditions:
+                calendar = _narrowed(calendar, condition, layout.day_column)
+            partitions = {row[_PARTITION] for row in calendar.collect()}
+        return reduce(DataFrame.where, conditions, self.read(partitions))
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
-        """Replace all rows. After a stop on the way the table is missing, never half written."""
-        if self._record.exists():
-            self._record.write_json({})
-        self._write(rows, "overwrite")
-        self._record.write_json(self._state_after(rows.schema, progress))
+        """Replace all rows."""
+        self._commit(rows.schema, [self._write(rows)], progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows, creating the table if it is missing. New columns are null in older rows."""
-        state = self._state()
-        if "schema" not in state:
-            self.replace(rows, **progress)
-            return
-        self._require_same_partitioning()
-        known = StructType.fromJson(state["schema"])
-        added = [field for field in rows.schema if field.name not in known.names]
-        self._write(rows, "append")
-        self._record.write_json(self._state_after(StructType([*known, *added]), progress))
-
-    def replace_partitions(self, rows: DataFrame, **progress: Any) -> None:
-        """Replace just the partitions that ``rows`` fall in. Repeating it after a stop is safe."""
-        self._require_same_partitioning()
-        self._write(rows, "overwrite", "dynamic")
-        self._record.write_json(self._state_after(rows.schema, progress))
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
-    ) -> None:
-        """Update and insert rows, reading and rewriting only the partitions that have changes.
-
-        ``combine`` gets those partitions' rows together with the changes and returns their new
-        rows. These are staged and noted in the record before the table is touched, so that a merge
-        is applied either not at all or, by whoever uses the table next, completely.
+        schema, writes = self._so_far(rows)
+        self._commit(schema, [*writes, self._write(rows)], progress)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], **progress: Any) -> None:
+        """Let ``rows``, which must fall in the given partitions, be all that these hold."""
+        schema, writes = self._so_far(rows)
+        for write in writes:
+            write["superseded"] += sorted(set(write["current"]).intersection(partitions))
+            write["current"] = sorted(set(write["current"]).difference(partitions))
+        self._commit(schema, [*writes, self._write(rows, partitions)] if partitions else writes, progress)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
+        """Update and insert rows, reading and writing only the partitions that have changes, once.
+
+        ``combine`` gets those partitions' rows together with the changes and returns their new rows.
         """
         if self.partitioning is None:
             raise ValueError(f"Merging into {self.path} needs a partitioning")
         if not self.exists():
             self.replace(combine(changes), **progress)
             return
-        self._require_same_partitioning()
         changes = materialize(changes)
-        touched = changes.selectExpr(self.partitioning.rule).distinct().collect()
-        listed = ", ".join(str(value) for (value,) in touched) or "NULL"
-        current = self.read(f"{self.partitioning.column} IN ({listed})")
-        merged = combine(current.unionByName(changes, allowMissingColumns=True))
-
-        with Location(self.spark, f"{self.path}/staging").staging_folder() as name:
-            merged.write.parquet(f"{self.path}/staging/{name}")
-            pending = {**self._state_after(merged.schema, progress), "staged": name}
-            self._record.write_json(pending)
-            self._publish(pending)
+        touched = self.partitioning.partitions_of(changes)
+        versions = self.read(touched).unionByName(changes, allowMissingColumns=True)
+        self.replace_partitions(combine(versions), touched, **progress)
 
     def _state(self) -> dict[str, Any]:
-        state = self._record.read_json() or {}
-        if "staged" in state:
-            self._publish(state)
-            return self._record.read_json()
+        state = self._record.read_json()
+        if state is None:
+            raise FileNotFoundError(f"No complete table at {self.path}")
         return state
 
-    def _state_after(self, schema: StructType, progress: dict[str, Any]) -> dict[str, Any]:
-        return {"schema": schema.jsonValue(), "partition_column": self._column, "progress": progress}
-
-    def _require_same_partitioning(self) -> None:
-        stored = (self._record.read_json() or {}).get("partition_column", self._column)
-        if stored != self._column:
-            raise ValueError(f"{self.path} is partitioned by {stored}, not by {self._column}")
-
-    def _publish(self, pending: dict[str, Any]) -> None:
-        if self.partitioning is None:
-            raise RuntimeError(f"A merge into {self.path} is unfinished; run its job again")
-        reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
-        staged = reader.parquet(f"{self.path}/staging/{pending['staged']}")
-        self.replace_partitions(staged, **pending["progress"])
-
-    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
-        writer = rows.write
-        if self.partitioning:
-            column = self.partitioning.column
-            # Rebalancing packs a small partition into one file and splits a large one over tasks.
-            placed = rows.selectExpr("*", f"{self.partitioning.rule} AS {column}")
-            writer = placed.hint("rebalance", column).write.partitionBy(column)
-        # Under a shared attempt id, this write would also commit the finished tasks of a killed one.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode(mode).option("partitionOverwriteMode", overwrite_scope).parquet(self._data)
+    def _so_far(self, rows: DataFrame) -> tuple[StructType, list[dict[str, Any]]]:
+        """The table's schema with any new columns of the rows, and its writes."""
+        if not self.exists():
+            return rows.schema, []
+        if (stored := self.stored_partitioning()) != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned by {stored}, not by {self.partitioning}")
+        state = self._state()
+        known = StructType.fromJson(state["schema"])
+        return StructType([*known, *(f for f in rows.schema if f.name not in known.names)]), state["writes"]
+
+    def _write(self, rows: DataFrame, partitions: Collection[int] | None = None) -> dict[str, Any]:
+        write_id, layout = uuid.uuid4().hex, self.partitioning
+        folder = self._folder(write_id)
+        if layout is None:
+            rows.write.parquet(folder)
+            return {"id": write_id, "current": [0], "superseded": []}
+        # Rebalancing packs small partitions together and splits a large one over tasks.
+        placed = (
+            rows.selectExpr("*", f"bigint({layout.rule}) AS {_PARTITION}")
+            .hint("rebalance", _PARTITION)
+            .selectExpr("*", f"{_PARTITION} DIV {layout.per_folder} AS {layout.folder}")
+            .sortWithinPartitions(layout.folder, _PARTITION)
+        )
+        placed.write.partitionBy(layout.folder).parquet(folder)
+        if partitions is None:
+            written = self._scan([folder], StructType(), layout.folder).select(_PARTITION).distinct()
+            partitions = [number for (number,) in written.collect()]
+        return {"id": write_id, "current": sorted(partitions), "superseded": []}
+
+    def _commit(self, schema: StructType, writes: list[dict[str, Any]], progress: dict[str, Any]) -> None:
+        self._record.write_json(
+            {
+                "progress": progress,
+                "partitioning": self.partitioning and asdict(self.partitioning),
+                "schema": schema.jsonValue(),
+                "writes": [write for write in writes if write["current"]],
+            }
+        )
+
+    def _folder(self, write_id: str) -> str:
+        return f"{self._data}/{_WRITE}={write_id}"
+
+    def _scan(self, folders: list[str], schema: StructType, subfolder: str | None) -> DataFrame:
+        stored = StructType([*schema]).add(_PARTITION, "long").add(_WRITE, "string")
+        reader = self.spark.read.schema(stored.add(subfolder, "long") if subfolder else stored)
+        return reader.option("basePath", self._data).parquet(*folders)
+
+
+def _is_among(wanted: set[int], held: set[int]) -> str:
+    if 2 * len(wanted) <= len(held):
+        return f"{_PARTITION} IN ({_listed(wanted)})"
+    return f"{_PARTITION} NOT IN ({_listed(held - wanted)})"
+
+
+def _listed(numbers: Collection[int]) -> str:
+    return ", ".join(f"{number}L" for number in sorted(numbers))
+
+
+def _narrowed(calendar: DataFrame, condition: str, day_column: str) -> DataFrame:
+    """The days that meet a condition, or all of them if it needs other columns."""
+    try:
+        return calendar.where(condition) if day_column in condition.lower() else calendar
+    except AnalysisException:
+        return calendar

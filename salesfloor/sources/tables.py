@@ -17,54 +17,57 @@ class RetailTables:
     @property
     def pos_lines(self) -> DataFrame:
         """Item lines of receipts."""
-        return self._table(schemas.POS_LINES)
+        return self.table(schemas.POS_LINES)
 
     @property
     def associate_goals(self) -> DataFrame:
         """Each associate's goal and hours at a store on a day."""
-        return self._table(schemas.ASSOCIATE_GOALS)
+        return self.table(schemas.ASSOCIATE_GOALS)
 
     @property
     def reported_sales(self) -> DataFrame:
         """Associates' daily net sales as a second system books them."""
-        return self._table(schemas.REPORTED_SALES)
+        return self.table(schemas.REPORTED_SALES)
 
     @property
     def shift_schedule(self) -> DataFrame:
         """Every saved version of every shift."""
-        return self._table(schemas.SHIFT_SCHEDULE)
+        return self.table(schemas.SHIFT_SCHEDULE)
 
     @property
     def store_hours(self) -> DataFrame:
         """Opening hours by store and day."""
-        return self._table(schemas.STORE_HOURS)
+        return self.table(schemas.STORE_HOURS)
 
     @property
     def store_goals(self) -> DataFrame:
         """Whole-store goals by day."""
-        return self._table(schemas.STORE_GOALS)
+        return self.table(schemas.STORE_GOALS)
 
     @property
     def staff_roster(self) -> DataFrame:
         """Employees at their home stores; the only source of store attributes."""
-        return self._table(schemas.STAFF_ROSTER)
+        return self.table(schemas.STAFF_ROSTER)
 
     @property
     def drop_files(self) -> DataFrame:
         """Files that stores delivered, one row each with its whole text."""
-        return self._table(schemas.DROP_FILES)
+        return self.table(schemas.DROP_FILES)
 
-    def _table(self, export: Export) -> DataFrame:
-        return export.standardise(self._read(export))
+    def table(self, export: Export) -> DataFrame:
+        """Any of the exports."""
+        return self._read(export)
 
 
 def open_folder(spark: SparkSession, folder: str) -> RetailTables:
     """The exports kept as ``<folder>/<name>.parquet``."""
-    return RetailTables(
-        lambda export: spark.read.schema(export.schema).parquet(f"{folder}/{export.name}.parquet")
-    )
+
+    def read(export: Export) -> DataFrame:
+        return export.standardise(spark.read.schema(export.schema).parquet(f"{folder}/{export.name}.parquet"))
+
+    return RetailTables(read)
 
 
 def open_catalog(spark: SparkSession, database: str) -> RetailTables:
     """The exports kept as tables of a catalog database."""
-    return RetailTables(lambda export: spark.table(f"{database}.{export.name}"))
+    return RetailTables(lambda export: export.standardise(spark.table(f"{database}.{export.name}")))

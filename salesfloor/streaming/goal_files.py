@@ -15,13 +15,14 @@ from salesfloor.streaming.arrivals import Arrivals
 from salesfloor.workspace import materialize
 
 _FILE = ("file_id", "folder_name", "arrived_at")
+_BY_BATCH = Partitioning("batch_id", "batch")
 
 
 def ingest_goal_files(spark: SparkSession, deliveries: Arrivals, folder: str) -> StreamingQuery:
     """Extend the stored tables ``goals``, ``quarantine`` and ``ledger`` under ``folder``.
 
-    Each batch writes a partition of its own in all three, so a batch that is offered again after
-    a stop replaces what it had written instead of adding to it.
+    All three are partitioned by a column ``batch_id``, so a batch that is offered again after a
+    stop replaces what it had written instead of adding to it.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -31,9 +32,12 @@ def ingest_goal_files(spark: SparkSession, deliveries: Arrivals, folder: str) ->
             "quarantine": bad_lines(lines),
             "ledger": file_ledger(batch, lines),
         }
-        own = Partitioning("batch", str(batch_id))
-        tables = {name: StoredTable(spark, f"{folder}/{name}", own) for name in outputs}
-        run_together(spark, *(partial(tables[n].replace_partitions, outputs[n]) for n in outputs))
+
+        def store(name: str) -> None:
+            rows = outputs[name].selectExpr("*", f"{batch_id}L AS batch_id")
+            StoredTable(spark, f"{folder}/{name}", _BY_BATCH).replace_partitions(rows, [batch_id])
+
+        run_together(spark, *(partial(store, name) for name in outputs))
 
     stream = deliveries.read_export(spark, DROP_FILES)
     return deliveries.start(stream.writeStream.foreachBatch(take_in), folder)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesfloor.functions.arithmetic import all_present, money, money_sum, ratio
+from salesfloor.functions.literals import date_literal
 from salesfloor.operators import sales
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.shifts import latest_shifts
@@ -20,6 +21,7 @@ from salesfloor.settings import PERIODS, STORE_DAY, Periods
 from salesfloor.sources.schemas import POS_LINES, SHIFT_SCHEDULE, Export
 from salesfloor.sources.stored import StoredTable
 from salesfloor.streaming.arrivals import Arrivals
+from salesfloor.workspace import materialize
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -35,17 +37,15 @@ def keep_first_selling_dates(
 ) -> StreamingQuery:
     """Keep each associate's first selling date in a table partitioned by associate."""
 
-    def new_or_earlier(batch: DataFrame) -> DataFrame:
-        """Nearly everyone in a batch has sold before, and should cause no partition to be rewritten."""
-        in_batch = sales.first_selling_dates(batch, periods)
+    def news(batch: DataFrame) -> DataFrame:
+        firsts = sales.first_selling_dates(batch, periods)
         if not table.exists():
-            return in_batch
-        known = table.read().selectExpr("sales_associate", "first_selling_date AS known_date")
-        is_news = "known_date IS NULL OR first_selling_date < known_date"
-        return in_batch.join(known, "sales_associate", "left").where(is_news).drop("known_date")
+            return firsts
+        firsts = materialize(firsts)
+        return sales.new_or_earlier(firsts, table.read(table.partitioning.partitions_of(firsts)))
 
     earliest = partial(sales.earliest_selling_dates, periods=periods)
-    return _upsert(lines, POS_LINES, table, new_or_earlier, earliest)
+    return _upsert(lines, POS_LINES, table, news, earliest)
 
 
 def keep_latest_shifts(edits: Arrivals, table: StoredTable) -> StreamingQuery:
@@ -59,7 +59,10 @@ def keep_goal_progress(lines: Arrivals, table: StoredTable, store_goals: DataFra
     def known_hours(batch: DataFrame) -> DataFrame:
         return sales.store_hourly_sales(batch).where(all_present(sales.STORE_HOUR))
 
-    restate = partial(goal_progress, store_goals=store_goals)
+    def restate(totals: DataFrame) -> DataFrame:
+        days = [date_literal(day) for (day,) in totals.select("business_date").distinct().collect()]
+        return goal_progress(totals, store_goals.where(f"business_date IN ({', '.join(days) or 'NULL'})"))
+
     return _upsert(lines, POS_LINES, table, known_hours, restate)
 
 

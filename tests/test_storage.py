@@ -1,5 +1,6 @@
 """Stored tables across stops, and snapshots that come back exactly as they were written."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,7 +9,8 @@ import pytest
 from salesfloor.operators.grouping import aggregate
 from salesfloor.session import small_frame
 from salesfloor.sources.snapshots import read_rows, read_snapshot, write_rows, write_snapshot
-from salesfloor.sources.stored import MONTHLY, StoredTable, by_day
+from salesfloor.sources.stored import StoredTable, by_day
+from salesfloor.sources.tables import open_catalog, open_folder
 from tests.comparing import assert_same_rows
 from tests.stopping import stop_in
 
@@ -26,58 +28,60 @@ def add_up(rows):
     return aggregate(rows, ["business_date"], amount="sum(amount)")
 
 
-@pytest.mark.parametrize("partitioning", [MONTHLY, by_day()], ids=["monthly", "daily"])
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, partitioning):
-    table = StoredTable(spark, str(tmp_path), partitioning)
-    table.merge(totals(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 3)), add_up, step=1)
-    january = set(tmp_path.glob("data/*=202601*/*.parquet"))
-    table.merge(totals(spark, (FEBRUARY, 10), (LATE_FEBRUARY, 20), (None, 30)), add_up, step=2)
-    table.merge(totals(spark), add_up, step=3)
+def test_one_late_row_rewrites_only_its_day_and_writes_it_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), by_day())
+    table.merge(totals(spark, (JANUARY, 1), (FEBRUARY, 2), (LATE_FEBRUARY, 20), (None, 3)), add_up, step=1)
+    first_files, first_reader = set(tmp_path.rglob("*.parquet")), table.read()
+    table.merge(totals(spark, (FEBRUARY, 10)), add_up, step=2)
+    (new_file,) = set(tmp_path.rglob("*.parquet")) ^ first_files
+    assert spark.read.parquet(str(new_file)).select("business_date", "amount").collect() == [(FEBRUARY, 12)]
 
-    assert dict(table.read().collect()) == {JANUARY: 1, FEBRUARY: 12, LATE_FEBRUARY: 20, None: 33}
-    assert table.progress() == {"step": 3}
-    assert january and set(tmp_path.glob("data/*=202601*/*.parquet")) == january
-    assert not list(tmp_path.glob("staging/*"))
+    table.merge(totals(spark, (FEBRUARY, 100), (None, 30)), add_up, step=3)
+    table.merge(totals(spark), add_up, step=4)
+    assert_same_rows(table.read(), totals(spark, (JANUARY, 1), (FEBRUARY, 112), (LATE_FEBRUARY, 20), (None, 33)))
+    assert table.progress() == {"step": 4}
+    assert table.unused_folders() == [str(new_file.parents[1])]
+    assert dict(first_reader.collect())[FEBRUARY] == 2
 
 
-def test_a_merge_that_stopped_after_staging_is_completed_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), MONTHLY)
-    table.replace(totals(spark, (FEBRUARY, 2), (LATE_FEBRUARY, 5)), step=1)
-    with stop_in(table, "replace_partitions"):
-        table.merge(totals(spark, (FEBRUARY, 10)), add_up, step=2)
-    for half_replaced in tmp_path.glob("data/month=202602/*.parquet"):
-        half_replaced.write_bytes(b"")
+@pytest.mark.parametrize("write", ["replace", "append", "merge"])
+def test_a_write_that_stops_before_its_record_changes_nothing(spark, tmp_path, write):
+    table = StoredTable(spark, str(tmp_path), by_day())
+    table.replace(totals(spark, (FEBRUARY, 2)), step=1)
+    arguments = [totals(spark, (FEBRUARY, 10)), *[add_up] * (write == "merge")]
+    with stop_in(table, "_commit"):
+        getattr(table, write)(*arguments, step=2)
+    assert (table.progress(), table.read().collect()) == ({"step": 1}, [(FEBRUARY, 2)])
+    getattr(table, write)(*arguments, step=2)
+    assert add_up(table.read()).first().amount == (10 if write == "replace" else 12)
 
-    reopened = StoredTable(spark, str(tmp_path), MONTHLY)
-    assert reopened.progress() == {"step": 2}
-    assert dict(reopened.read().collect()) == {FEBRUARY: 12, LATE_FEBRUARY: 5}
 
-
-def test_an_append_does_not_commit_what_a_killed_append_left_behind(spark, tmp_path):
+def test_a_failed_replacement_leaves_the_old_table_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    table.append(totals(spark, (JANUARY, 1)))
-    finished_task = tmp_path / "data" / "_temporary" / "0" / "task_202601010000_0001_m_000099"
-    totals(spark, (FEBRUARY, 2)).write.parquet(str(finished_task))
-    table.append(totals(spark, (FEBRUARY, 2)))
-    assert sorted(table.read().collect()) == [(JANUARY, 1), (FEBRUARY, 2)]
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.replace(totals(spark, (JANUARY, 1)))
+    with pytest.raises(Exception, match="broken"):
+        table.replace(spark.range(1).selectExpr("int(raise_error('broken')) AS amount"))
+    assert table.read().collect() == [(JANUARY, 1)]
 
 
 def test_a_table_is_not_extended_under_another_partitioning(spark, tmp_path):
-    StoredTable(spark, str(tmp_path), MONTHLY).replace(totals(spark, (JANUARY, 1)))
-    with pytest.raises(ValueError, match="by month, not by day"):
-        StoredTable(spark, str(tmp_path), by_day()).merge(totals(spark, (JANUARY, 1)), add_up)
-    with pytest.raises(ValueError, match="by month"):
+    StoredTable(spark, str(tmp_path), by_day()).replace(totals(spark, (JANUARY, 1)))
+    with pytest.raises(ValueError, match="is partitioned by .*business_date.*, not by None"):
         StoredTable(spark, str(tmp_path)).append(totals(spark, (JANUARY, 1)))
 
 
-def test_a_table_whose_replacement_failed_counts_as_missing(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    table.replace(totals(spark, (JANUARY, 1)))
-    with pytest.raises(Exception, match="broken"):
-        table.replace(spark.range(1).selectExpr("int(raise_error('broken')) AS amount"))
-    assert not table.exists()
-    with pytest.raises(FileNotFoundError):
-        table.read()
+def test_a_date_condition_prunes_partitions_and_other_conditions_still_hold(spark, tmp_path, capsys):
+    rows = totals(spark, (JANUARY, 1), (FEBRUARY, 2), (LATE_FEBRUARY, 20), (None, 3))
+    StoredTable(spark, str(tmp_path), by_day()).replace(rows)
+    recent = read_rows(spark, str(tmp_path), "business_date > '2026-02-01'", "amount > 0")
+    recent.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search("PartitionFilters: .*202602", plan) and re.search("PushedFilters: .*2026022000", plan)
+    assert recent.collect() == [(LATE_FEBRUARY, 20)]
+    for condition in ("business_date IS NULL", "business_date > '2026-02-01' OR amount = 1", "business_date < '2000'"):
+        assert_same_rows(read_rows(spark, str(tmp_path), condition), rows.where(condition))
 
 
 @pytest.mark.parametrize("suffix", ["csv", "parquet", "PQ"])
@@ -108,3 +112,8 @@ def test_catalog_tables_are_replaced_only_on_request(spark):
         write_rows(totals(spark), "table:totals")
     write_rows(totals(spark, (JANUARY, 2), (FEBRUARY, 3)), "table:totals", "overwrite")
     assert dict(read_rows(spark, "table:totals", "amount < 3").collect()) == {JANUARY: 2}
+
+
+def test_exports_are_read_from_the_catalog_like_from_a_folder(spark, awkward_folder):
+    spark.read.parquet(f"{awkward_folder}/store_hours.parquet").write.saveAsTable("store_hours")
+    assert_same_rows(open_catalog(spark, "default").store_hours, open_folder(spark, awkward_folder).store_hours)

@@ -7,7 +7,7 @@ import pytest
 
 from salesfloor.operators.sales import STORE_HOUR, store_hourly_sales
 from salesfloor.plans.statements import statement
-from salesfloor.sources.stored import ASSOCIATE_BUCKETS, MONTHLY, StoredTable
+from salesfloor.sources.stored import ASSOCIATE_BUCKETS, STORE_DAYS, StoredTable
 from salesfloor.sources.tables import open_folder
 from salesfloor.streaming import upserts
 from salesfloor.streaming.arrivals import Arrivals
@@ -32,9 +32,9 @@ def deliver_in_two_halves(source: str, folder: Path, start, last_step: str) -> N
 @pytest.mark.parametrize(
     ("job", "export", "partitioning", "batch_version"),
     [
-        (upserts.keep_daily_sales, "pos_lines", MONTHLY, "associate_daily_sales"),
+        (upserts.keep_daily_sales, "pos_lines", STORE_DAYS, "associate_daily_sales"),
         (upserts.keep_first_selling_dates, "pos_lines", ASSOCIATE_BUCKETS, "first_selling_dates"),
-        (upserts.keep_latest_shifts, "shift_schedule", MONTHLY, "latest_shifts"),
+        (upserts.keep_latest_shifts, "shift_schedule", STORE_DAYS, "latest_shifts"),
     ],
     ids=["sales", "tenure", "shifts"],
 )
@@ -46,7 +46,7 @@ def test_upserts_equal_the_batch(spark, tmp_path, awkward_folder, job, export, p
 
 
 def test_goal_progress_is_restated_by_late_lines(spark, tmp_path, awkward_folder):
-    tables, table = open_folder(spark, awkward_folder), StoredTable(spark, str(tmp_path / "table"), MONTHLY)
+    tables, table = open_folder(spark, awkward_folder), StoredTable(spark, str(tmp_path / "table"), STORE_DAYS)
     deliver_in_two_halves(
         f"{awkward_folder}/pos_lines.parquet",
         tmp_path / "in",
@@ -75,6 +75,6 @@ def test_goal_files_are_taken_in_once_and_all_are_in_the_ledger(spark, tmp_path,
     goals, quarantine, ledger = (
         StoredTable(spark, str(tmp_path / name)).read() for name in ("goals", "quarantine", "ledger")
     )
-    assert_same_rows(goals, run_sql(statement("load_goal_files"), awkward_folder))
+    assert_same_rows(goals.drop("batch_id"), run_sql(statement("load_goal_files"), awkward_folder))
     in_ledger = ledger.selectExpr("count(1)", "sum(good_lines)", "sum(goal_total)", "sum(bad_lines)").first()
     assert tuple(in_ledger) == (7, *goals.selectExpr("count(1)", "sum(goal)").first(), quarantine.count())
