@@ -6,15 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.cli import options
-from salesfloor.cli.options import EXPORTS, OUTPUT, OVERWRITE, PERIODS, command, option, required
+from salesfloor.cli.options import ALPHA, EXPORTS, OUTPUT, OVERWRITE, PERIODS, command, option, required
 from salesfloor.jobs import features
+from salesfloor.jobs.corrections import DeliveriesToGoals
 from salesfloor.jobs.loading import FeedLoad, GoalBook
+from salesfloor.jobs.refresh import FeatureRefresh
 from salesfloor.jobs.upload import MODES, upload_folder
 from salesfloor.operators.features import feature_table
 from salesfloor.operators.hourly_shares import PROFILE_LEVELS, hourly_shares, share_profile
 from salesfloor.plans.catalogue import named_queries
 from salesfloor.sources.feeds import read_deliveries
 from salesfloor.sources.snapshots import is_stored_table, write_rows
+from salesfloor.sources.stored import StoredTable
 
 DELIVERIES = required("--deliveries", "folder with one subfolder of files per delivery")
 
@@ -63,11 +66,31 @@ def build_features(spark: SparkSession, given: Namespace) -> None:
     *PERIODS,
 )
 def refresh_features(spark: SparkSession, given: Namespace) -> None:
-    """Bring the feature table up to date with the item lines loaded since the last run."""
-    refresh = features.FeatureRefresh(spark, given.folder, options.periods(given))
+    """Bring the feature table up to date with whatever has changed in the exports."""
+    refresh = FeatureRefresh(spark, given.folder, options.periods(given))
     refresh.run(options.exports(spark, given), given.loaded_before)
 
 
+@command(
+    EXPORTS,
+    DELIVERIES,
+    required("--folder", "keeps the corrected sources and the stored tables features and goals"),
+    ALPHA,
+    *PERIODS,
+)
+def apply_deliveries(spark: SparkSession, given: Namespace) -> None:
+    """Carry delivered corrections and new days through to the features and the allocated goals."""
+    job = DeliveriesToGoals(spark, given.folder, options.periods(given))
+    job.run(options.exports(spark, given), read_deliveries(spark, given.deliveries), given.alpha)
+
+
+@command(required("--table", "folder of a stored table"))
+def unused_folders(spark: SparkSession, given: Namespace) -> None:
+    """List the folders that a stored table no longer needs. They can go while no job is using it."""
+    for folder in StoredTable(spark, given.table).unused_folders():
+        print(folder)
+
+
 @command(EXPORTS, required("--output", "a .csv, .parquet or .pq path"), OVERWRITE, *PERIODS)
 def explore(spark: SparkSession, given: Namespace) -> None:
     """Save the selling days of associates whose whole tenure is known."""
@@ -109,6 +132,8 @@ COMMANDS = (
     merge_goals,
     build_features,
     refresh_features,
+    apply_deliveries,
+    unused_folders,
     explore,
     hourly_profile,
     hourly_goals,

@@ -1,33 +1,26 @@
-"""Building the stored feature table, keeping it current, and the other stored data sets."""
+"""Building the stored feature table and the other stored data sets."""
 
 import logging
-from dataclasses import replace
-from datetime import date, datetime, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from salesfloor.functions.literals import date_literal
-from salesfloor.operators import sales
-from salesfloor.operators.associate_days import base_from_totals, exploration_dataset
+from salesfloor.operators.associate_days import exploration_dataset
 from salesfloor.operators.duplicates import key_summary
-from salesfloor.operators.features import feature_table, with_features
+from salesfloor.operators.features import feature_table
 from salesfloor.operators.hour_curves import hourly_goals, store_curves
 from salesfloor.operators.hourly_shares import hourly_shares
-from salesfloor.operators.trailing import TRAILING_WEEKS
-from salesfloor.session import run_together
 from salesfloor.settings import ASSOCIATE_DAY, PERIODS, Periods
 from salesfloor.sources.snapshots import read_snapshot, write_snapshot
-from salesfloor.sources.stored import ASSOCIATE_BUCKETS, MONTHLY, StoredTable
+from salesfloor.sources.stored import STORE_DAYS, StoredTable
 from salesfloor.sources.tables import RetailTables
 
 log = logging.getLogger(__name__)
 
 
 def build_features(tables: RetailTables, path: str, periods: Periods = PERIODS) -> StoredTable:
-    """Compute the whole feature table and store it by month, replacing any earlier one."""
+    """Compute the whole feature table and store it by day, replacing any earlier one."""
     rows = feature_table(tables, periods)
-    table = StoredTable(rows.sparkSession, path, MONTHLY)
+    table = StoredTable(rows.sparkSession, path, STORE_DAYS)
     table.replace(rows)
     return table
 
@@ -46,71 +39,8 @@ def save_exploration_dataset(
 
 
 def save_hourly_goals(tables: RetailTables, path: str, periods: Periods = PERIODS) -> StoredTable:
-    """Spread every store's daily goals over its opening hours and store them by month."""
+    """Spread every store's daily goals over its opening hours and store them by day."""
     curves = store_curves(hourly_shares(tables, periods))
-    table = StoredTable(curves.sparkSession, path, MONTHLY)
+    table = StoredTable(curves.sparkSession, path, STORE_DAYS)
     table.replace(hourly_goals(curves, tables.store_goals, tables.store_hours))
     return table
-
-
-class FeatureRefresh:
-    """A feature table in ``<folder>/features`` that follows the item lines as they are loaded.
-
-    Daily sales and first selling dates are kept beside it, so a line is totalled once and never
-    read again. Each of the three tables records up to which ``loaded_at`` it is current; after a
-    stop, each carries on from its own mark. Lines with equal ``loaded_at`` must arrive together.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, periods: Periods = PERIODS):
-        self._spark, self._periods = spark, periods
-        self.features = StoredTable(spark, f"{folder}/features", MONTHLY)
-        self.daily_sales = StoredTable(spark, f"{folder}/daily_sales", MONTHLY)
-        self.first_sales = StoredTable(spark, f"{folder}/first_sales", ASSOCIATE_BUCKETS)
-
-    def run(self, tables: RetailTables, loaded_before: datetime | None = None) -> None:
-        """Take in the lines loaded since the last run, optionally only up to a point in time."""
-        lines = tables.pos_lines
-        if loaded_before:
-            lines = lines.where(f"loaded_at < TIMESTAMP_NTZ '{loaded_before}'")
-        news = _not_yet_in(self.features, lines)
-        newest, earliest_day = news.selectExpr("max(loaded_at)", "min(business_date)").first()
-        is_first_build = not self.features.exists()
-        if newest is None and not is_first_build:
-            return
-
-        mark = str(newest or datetime.min)
-        self._update_totals(lines.where(f"loaded_at <= TIMESTAMP_NTZ '{mark}'"), mark)
-        if is_first_build:
-            self.features.replace(self._rows_from(tables, self._periods.goal_start), loaded_through=mark)
-        else:
-            # Through its day, the trailing weeks or a first sale, a line only acts forwards in time.
-            first_day = max(earliest_day or date.max, self._periods.goal_start).replace(day=1)
-            self.features.replace_partitions(self._rows_from(tables, first_day), loaded_through=mark)
-
-    def _update_totals(self, lines: DataFrame, mark: str) -> None:
-        periods = self._periods
-        with_goals = lines.where(f"business_date >= {date_literal(periods.goal_start)}")
-        new_sales = sales.associate_daily_sales(_not_yet_in(self.daily_sales, with_goals), periods)
-        new_firsts = sales.first_selling_dates(_not_yet_in(self.first_sales, lines), periods)
-        updates = (
-            (self.daily_sales, new_sales, sales.add_up_daily_sales),
-            (self.first_sales, new_firsts, partial(sales.earliest_selling_dates, periods=periods)),
-        )
-        merges = (
-            partial(table.merge, changes, combine, loaded_through=mark)
-            for table, changes, combine in updates
-            if table.progress().get("loaded_through", "") < mark
-        )
-        run_together(self._spark, *merges)
-
-    def _rows_from(self, tables: RetailTables, first_day: date) -> DataFrame:
-        """Feature rows from a day on, computed over just the history that they look back on."""
-        history_start = first_day - timedelta(weeks=max(TRAILING_WEEKS))
-        periods = replace(self._periods, goal_start=max(self._periods.goal_start, history_start))
-        base = base_from_totals(tables, self.daily_sales.read(), self.first_sales.read(), periods)
-        return with_features(base).where(f"business_date >= {date_literal(first_day)}")
-
-
-def _not_yet_in(table: StoredTable, lines: DataFrame) -> DataFrame:
-    mark = table.progress().get("loaded_through")
-    return lines.where(f"loaded_at > TIMESTAMP_NTZ '{mark}'") if mark else lines

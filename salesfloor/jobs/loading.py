@@ -1,6 +1,7 @@
 """Loading delivered feed files into typed tables, and merging goal corrections."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,21 @@ from salesfloor.sources.feeds import (
     good_rows,
     kept_rows,
 )
-from salesfloor.sources.stored import MONTHLY, Partitioning, StoredTable, by_month
+from salesfloor.sources.stored import STORE_DAYS, Partitioning, StoredTable, by_day
 from salesfloor.workspace import materialize, materialize_as_table
 
 QUARANTINE = "quarantine"
 
-_DELIVERY_ORDER = ("arrived_at", *LINE_ID)
+DELIVERY_ORDER = ("arrived_at", *LINE_ID)
+# The same columns for a row that comes from an export.
+NOT_DELIVERED = ("CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at", "bigint(NULL) AS file_id", "int(NULL) AS line_nbr")
 
 
 class FeedLoad:
     """One load of delivered files into a folder: a table per feed and one of quarantined lines."""
 
     def __init__(self, files: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS):
-        self._files, self._feeds = files_of(files, feeds), feeds
+        self._files, self._feeds = files_of(files, feeds).select("file_id", "file_name").distinct(), feeds
         self._spark, self._folder = files.sparkSession, folder
         lines = check_lines(files, feeds)
         self._lines = materialize_as_table(lines, "file_name") if len(feeds) > 1 else materialize(lines)
@@ -82,6 +85,20 @@ def quarantine_bad_lines(files: DataFrame, folder: str) -> StoredTable:
     return quarantine
 
 
+def open_quarantine(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that :func:`rejected_lines` are merged into, delivery after delivery."""
+    return StoredTable(spark, f"{folder}/{QUARANTINE}", replace(by_day("arrived_at"), day_column=None))
+
+
+def rejected_lines(lines: DataFrame, keyed_feeds: Sequence[Feed]) -> DataFrame:
+    """The bad lines and, as 'null_key', the lines of ``keyed_feeds`` that name no associate-day."""
+    rejects = [lines.where("reason IS NOT NULL")]
+    for feed in keyed_feeds:
+        rows = good_rows(lines, feed, "arrived_at", "folder_name", "file_name", "line_text", "'null_key' AS reason")
+        rejects.append(rows.where(f"NOT {all_present(ASSOCIATE_DAY)}"))
+    return reduce(DataFrame.union, (rows.select(*QUARANTINE_COLUMNS, "arrived_at") for rows in rejects))
+
+
 class GoalBook:
     """The current goal of every associate-day, kept in a folder and corrected by deliveries.
 
@@ -89,11 +106,11 @@ class GoalBook:
     therefore be merged in any batches and any order, and merging them again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning = MONTHLY):
+    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning = STORE_DAYS):
         self._spark = spark
         self._goals = StoredTable(spark, f"{folder}/goals", partitioning)
         self.keyless_rows = StoredTable(spark, f"{folder}/keyless_rows")
-        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", by_month("arrived_at"))
+        self.quarantine = open_quarantine(spark, folder)
 
     def start_from(self, export: DataFrame) -> None:
         """Unless the book is already started, fill it with the export's last row per key."""
@@ -101,32 +118,18 @@ class GoalBook:
             return
         has_key = all_present(ASSOCIATE_DAY)
         self.keyless_rows.replace(export.where(f"NOT {has_key}"))
-        self._goals.replace(
-            keep_best(export.where(has_key), ASSOCIATE_DAY, "goal_row").selectExpr(
-                *ASSOCIATE_DAY,
-                *GOAL_VALUES,
-                "CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at",
-                "bigint(NULL) AS file_id",
-                "int(NULL) AS line_nbr",
-                "true AS was_exported",
-            )
-        )
+        last_rows = keep_best(export.where(has_key), ASSOCIATE_DAY, "goal_row")
+        self._goals.replace(last_rows.selectExpr(*ASSOCIATE_DAY, *GOAL_VALUES, *NOT_DELIVERED, "true AS was_exported"))
 
     def merge(self, files: DataFrame) -> None:
         """Upsert the goal files' rows; bad lines and those with a null key go to the quarantine."""
         lines = materialize(check_lines(files, [GOAL_FEED]))
-        rows = good_rows(lines, GOAL_FEED, "arrived_at", "folder_name", "file_name", "line_text")
-        has_key = all_present(ASSOCIATE_DAY)
-        keyless = rows.where(f"NOT {has_key}").selectExpr("*", "'null_key' AS reason")
-        kept_columns = [*QUARANTINE_COLUMNS, "arrived_at"]
-        rejects = lines.where("reason IS NOT NULL").select(kept_columns)
-        delivered = rows.where(has_key).selectExpr(
-            *ASSOCIATE_DAY, *GOAL_VALUES, *_DELIVERY_ORDER, "false AS was_exported"
-        )
+        rows = good_rows(lines, GOAL_FEED, "arrived_at").where(all_present(ASSOCIATE_DAY))
+        delivered = rows.selectExpr(*ASSOCIATE_DAY, *GOAL_VALUES, *DELIVERY_ORDER, "false AS was_exported")
         run_together(
             self._spark,
             lambda: self._goals.merge(delivered, _latest_goals),
-            lambda: self.quarantine.merge(rejects.union(keyless.select(kept_columns)), _once_each),
+            lambda: self.quarantine.merge(rejected_lines(lines, [GOAL_FEED]), DataFrame.distinct),
         )
 
     def read(self) -> DataFrame:
@@ -136,14 +139,10 @@ class GoalBook:
 
 
 def _latest_goals(versions: DataFrame) -> DataFrame:
-    order = ", ".join(_DELIVERY_ORDER)
+    order = ", ".join(DELIVERY_ORDER)
     return aggregate(
         versions,
         ASSOCIATE_DAY,
         latest=f"max_by(struct({', '.join(GOAL_VALUES)}, {order}), struct({order}))",
         was_exported="bool_or(was_exported)",
     ).selectExpr(*ASSOCIATE_DAY, "latest.*", "was_exported")
-
-
-def _once_each(rows: DataFrame) -> DataFrame:
-    return rows.distinct()

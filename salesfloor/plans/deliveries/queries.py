@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesfloor.jobs.corrections import DeliveriesToGoals
 from salesfloor.jobs.loading import FeedLoad, GoalBook, quarantine_bad_lines
+from salesfloor.operators.grouping import aggregate
+from salesfloor.operators.joins import lookup
+from salesfloor.operators.trailing import TRAILING_WEEKS
+from salesfloor.settings import ASSOCIATE_DAY, ROW_ID, TARGET
 from salesfloor.sources.feeds import FEEDS, GOAL_FEED, SCHEDULE_FEED, Feed
 from salesfloor.sources.tables import open_folder
 from salesfloor.workspace import scratch_folder
@@ -38,5 +43,38 @@ def merge_goal_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return book.read()
 
 
+def deliveries_to_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """The features and allocated goals after all deliveries, beside each day's goal before them."""
+    tables = open_folder(spark, folder)
+    job = DeliveriesToGoals(spark, scratch_folder(spark, "deliveries-to-goals"))
+    job.start_from(tables)
+    previous = aggregate(job.features.read(), ASSOCIATE_DAY, previous_goal="max(goal)")
+    job.run(tables, tables.drop_files)
+
+    identity = [*ASSOCIATE_DAY, *ROW_ID]
+    delivered = job.sources.table(GOAL_FEED).read().where("file_id IS NOT NULL")
+    rows = lookup(job.features.read(), job.goals.read().select(*identity, "allocated_goal"), identity, nulls_match=True)
+    rows = lookup(rows, delivered.selectExpr(*ASSOCIATE_DAY, "file_id AS goal_file_id"), ASSOCIATE_DAY)
+    return lookup(rows, previous, ASSOCIATE_DAY, nulls_match=True).selectExpr(
+        *identity,
+        "goal_file_id",
+        "previous_goal",
+        "goal",
+        "store_manager_goal",
+        "gross_sales",
+        "reported_net_sales",
+        "shift_start_hour",
+        "open_hour",
+        "close_hour",
+        "hours_since_open",
+        "chnl_desc",
+        "tenure_months",
+        "goal_hours",
+        TARGET,
+        *(f"{figure}_{width}w_smooth" for figure in ("spgh", "goal_attain") for width in TRAILING_WEEKS),
+        "allocated_goal",
+    )
+
+
 def _load(spark: SparkSession, folder: str, *feeds: Feed) -> FeedLoad:
     return FeedLoad(open_folder(spark, folder).drop_files, scratch_folder(spark, "feeds"), feeds).run()

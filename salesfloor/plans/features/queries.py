@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfloor.jobs.features import FeatureRefresh
+from salesfloor.jobs.refresh import FeatureRefresh
 from salesfloor.operators import associate_days, trailing
 from salesfloor.operators.features import feature_table, with_cyclical_dates, with_tenure_and_calendar
 from salesfloor.operators.joins import lookup
@@ -73,7 +73,6 @@ def incremental_feature_refresh(
     refresh = FeatureRefresh(spark, scratch_folder(spark, "feature-refresh"))
     refresh.run(tables, loaded_before=first_build_at)
     earlier = refresh.features.read().selectExpr(*ROW_ID, "gross_sales AS previous_gross_sales")
-    earlier = materialize(earlier)
     refresh.run(tables)
     return lookup(refresh.features.read(), earlier, ROW_ID, nulls_match=True).selectExpr(
         *ROW_ID,

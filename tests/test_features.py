@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from salesfloor.jobs.features import FeatureRefresh
+from salesfloor.jobs.refresh import FeatureRefresh
 from salesfloor.operators.features import feature_table
 from salesfloor.operators.hourly_shares import share_profile
 from salesfloor.sources.tables import open_folder
@@ -103,15 +103,47 @@ def test_a_refresh_that_was_stopped_ends_like_a_full_rebuild(spark, tmp_path):
     tables, refresh = open_folder(spark, folder), FeatureRefresh(spark, str(tmp_path / "store"))
     refresh.run(tables, loaded_before=datetime(2026, 9, 4))
     assert refresh.features.read().count() == 5
-    older_months = set(tmp_path.glob("store/features/data/month=20260[18]/*.parquet"))
 
     with stop_in(refresh.features, "replace_partitions"):
         refresh.run(tables)
     refresh.run(tables)
     assert_same_rows(refresh.features.read(), feature_table(tables))
-    assert refresh.features.progress() == {"loaded_through": "2026-09-06 03:00:00"}
+    assert refresh.features.progress()["loaded_through"] == "2026-09-06 03:00:00"
 
-    files = set(tmp_path.glob("store/**/*.parquet"))
-    assert len(older_months) == 2 and older_months <= files
+    writes = refresh.features.writes()
+    assert [[number // 100 for number in days] for days in writes.values()][1:] == [[20260901, 20260902]]
     refresh.run(tables)
-    assert set(tmp_path.glob("store/**/*.parquet")) == files
+    assert refresh.features.writes() == writes
+
+
+def test_a_refresh_follows_every_source_and_leaves_other_stores_alone(spark, tmp_path_factory):
+    days = ["2026-01-05", "2026-01-06", "2026-01-07"]
+    # The first two stores share associate 1, and the second and third associate 2.
+    staff = {"A": "1", "B": "12", "C": "2", "D": "3", "E": "4", "F": "5", "G": "6", "H": "7", "I": "8", None: "9"}
+    keys = [(store, associate, day) for store, own in staff.items() for associate in own for day in days]
+    keys = [key for key in keys if key[:2] != ("I", "8") or key[2] != days[0]]
+    lines = [(n, 1, f"{d} 12:00:00", d, s, a, "1", str(90 + n), "2026-01-08") for n, (s, a, d) in enumerate(keys)]
+    goals = [(n, *key, "900", "900", "8", "8", "300") for n, key in enumerate([*keys, ("I", "8", days[0])])]
+    exports = {"pos_lines": lines, "associate_goals": goals}
+    refresh = FeatureRefresh(spark, str(tmp_path_factory.mktemp("store")))
+
+    def refresh_with(**changed):
+        tables = open_folder(spark, write_exports(tmp_path_factory.mktemp("exports"), **exports | changed))
+        refresh.run(tables)
+        assert_same_rows(refresh.features.read(), feature_table(tables))
+        return list(refresh.features.writes().values())[-1]
+
+    refresh_with()
+    rewritten = refresh_with(associate_goals=[goals[0], (*goals[1][:-1], "999"), *goals[2:]])
+    reached = refresh.features.read().where(f"store_number IN ('A', 'B') AND business_date >= '{days[1]}'")
+    assert set(rewritten) == refresh.features.partitioning.partitions_of(reached)
+
+    afternoon = (days[2], f"{days[2]} 12:00:00", f"{days[2]} 16:00:00", "R", None)
+    refresh_with(
+        associate_goals=[*goals[3:-2], goals[-1], (99, "D", "3", "2026-01-09", "1", "1", "5", "5", "50")],
+        reported_sales=[(1, "E", "4", days[1], "7")],
+        shift_schedule=[(1, "F", "5", *afternoon), (2, "G", "6", *afternoon)],
+        store_hours=[(1, "G", "2020-01-01", "2020-01-01 09:00:00", "2020-01-01 18:00:00")],
+        staff_roster=[(1, "H", "7", None, "Outlet", "North", "Lakes")],
+        pos_lines=[*exports["pos_lines"], sale("2019-05-05", "8", "1", loaded="2026-02-01")],
+    )
