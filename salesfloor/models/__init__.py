@@ -3,3 +3,7 @@
 
 class NothingToLearn(ValueError):
     """The training rows are too few, or hold no target that the model could be fitted to."""
+
+
+class NotConverged(ArithmeticError):
+    """An iterative fit ran out of steps. No half-fitted model is ever returned."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.functions.arithmetic import linear_combination
 from salesfloor.functions.literals import double_literal
-from salesfloor.models.crossed_effects import ID_COLUMNS
+from salesfloor.models.crossed_effects import ID_COLUMNS, SLOPE
 from salesfloor.models.splines import Spline
 from salesfloor.models.tweedie_regression import WEEKDAY_TERMS
 from salesfloor.operators.joins import lookup
@@ -22,24 +22,57 @@ EFFECT_COLUMNS = tuple(f"{name}_effect" for name in EFFECTS)
 _ID_EFFECT_SCHEMA = "entity_kind string, entity_id string, effect double, variance double"
 
 
+@dataclass(frozen=True)
+class Form:
+    """How tenure enters the model: as a curve or a line, and with what further slopes."""
+
+    curved_tenure: bool = True
+    weekday_slopes: bool = False
+    associate_slopes: bool = False
+
+
+BASE_FORM = Form()
+CANDIDATE_FORMS = {
+    "base": BASE_FORM,
+    "linear_tenure": Form(curved_tenure=False),
+    "weekday_slopes": Form(weekday_slopes=True),
+    "associate_slopes": Form(associate_slopes=True),
+}
+
+
 @dataclass(frozen=True)
 class Design:
-    """The terms with a fixed number of coefficients: all but the stores and associates."""
+    """The model's terms, with the centres and scales of their inputs."""
 
     curves: Mapping[str, Spline]
     goal_mean: float
     goal_spread: float
+    tenure_mean: float
+    form: Form
 
     @property
     def terms(self) -> dict[str, list[str]]:
-        """The SQL columns of each term."""
+        """The SQL columns of each term with a fixed number of coefficients: all but those of ids."""
         goal = f"store_manager_goal - {double_literal(self.goal_mean)}"
-        return {
+        terms = {
             "intercept": ["1"],
             **{name: curve.basis() for name, curve in self.curves.items()},
             "calendar": [*WEEKDAY_TERMS.values(), "is_holiday_season"],
             "goal": [f"({goal}) / {double_literal(self.goal_spread)}"],
         }
+        if self.form.weekday_slopes:
+            terms["weekday_slope"] = [f"{day} * {self._centred_tenure}" for day in WEEKDAY_TERMS.values()]
+        return terms
+
+    @property
+    def associate_slope(self) -> str | None:
+        """The input along which each associate has a slope, if any."""
+        return self._centred_tenure if self.form.associate_slopes else None
+
+    @property
+    def id_kinds(self) -> dict[str, str]:
+        """The terms with a coefficient per id, and the column of that id."""
+        return ID_COLUMNS | ({SLOPE: ID_COLUMNS["associate"]} if self.associate_slope else {})
 
     @property
     def columns(self) -> list[str]:
@@ -52,6 +85,18 @@ class Design:
         edges = pairwise(accumulate(map(len, self.terms.values()), initial=0))
         return {name: slice(*edge) for name, edge in zip(self.terms, edges, strict=True)}
 
+    @property
+    def _centred_tenure(self) -> str:
+        return f"(ln_tenure - {double_literal(self.tenure_mean)})"
+
+    def with_id_effects(self, rows: DataFrame, id_effects: DataFrame) -> DataFrame:
+        """Add ``<kind>_effect`` for each of the :attr:`id_kinds`."""
+        for kind, column in self.id_kinds.items():
+            own = id_effects.where(f"entity_kind = '{kind}'").selectExpr(f"entity_id AS {column}", "effect AS _effect")
+            effect = f"coalesce(_effect, 0) * {self.associate_slope if kind == SLOPE else 1} AS {kind}_effect"
+            rows = lookup(rows, own, [column]).selectExpr("* EXCEPT (_effect)", effect)
+        return rows
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -60,6 +105,7 @@ class AdditiveModel:
     Attributes:
         covariance: The posterior covariance of the design's ``coefficients``.
         degrees_of_freedom: The effective number of parameters in each term.
+        squared_leverages: For each kind of id, the summed squares of its effects' degrees of freedom.
         id_effects: ``effect`` and its ``variance`` per ``entity_kind`` and ``entity_id``.
     """
 
@@ -69,6 +115,7 @@ class AdditiveModel:
     power: float
     dispersion: float
     degrees_of_freedom: Mapping[str, float]
+    squared_leverages: Mapping[str, float]
     id_effects: DataFrame
 
     def effect(self, term: str) -> str:
@@ -76,14 +123,15 @@ class AdditiveModel:
         return linear_combination(self.coefficients[self.design.places[term]], self.design.terms[term])
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``intercept``, the six effects and ``fitted``. Unknown ids have an effect of 0."""
+        """Add ``intercept``, each term's effect and ``fitted``. Unknown ids have an effect of 0."""
         intercept, *others = self.design.terms
-        parts = with_id_effects(rows, self.id_effects).selectExpr(
+        effects = " + ".join(f"{term}_effect" for term in (*others, *self.design.id_kinds))
+        parts = self.design.with_id_effects(rows, self.id_effects).selectExpr(
             "*",
             f"{self.effect(intercept)} AS intercept",
             *(f"{self.effect(term)} AS {term}_effect" for term in others),
         )
-        return parts.selectExpr("*", f"exp(intercept + {' + '.join(EFFECT_COLUMNS)}) AS fitted")
+        return parts.selectExpr("*", f"exp(intercept + {effects}) AS fitted")
 
     def save(self, path: str, **notes: object) -> None:
         """Write the model and any notes on it to a new folder."""
@@ -96,6 +144,7 @@ class AdditiveModel:
                 "power": self.power,
                 "dispersion": self.dispersion,
                 "degrees_of_freedom": self.degrees_of_freedom,
+                "squared_leverages": self.squared_leverages,
                 **notes,
             }
         )
@@ -108,19 +157,12 @@ class AdditiveModel:
             raise FileNotFoundError(f"No complete model at {path}")
         curves = {name: Spline(**fields) for name, fields in saved["design"].pop("curves").items()}
         return cls(
-            Design(curves, **saved["design"]),
+            Design(curves, form=Form(**saved["design"].pop("form")), **saved["design"]),
             np.array(saved["coefficients"]),
             np.array(saved["covariance"]),
             saved["power"],
             saved["dispersion"],
             saved["degrees_of_freedom"],
+            saved["squared_leverages"],
             spark.read.schema(_ID_EFFECT_SCHEMA).parquet(f"{path}/id_effects"),
         )
-
-
-def with_id_effects(rows: DataFrame, id_effects: DataFrame) -> DataFrame:
-    """Add ``store_effect`` and ``associate_effect``."""
-    for kind, column in ID_COLUMNS.items():
-        own = id_effects.where(f"entity_kind = '{kind}'")
-        rows = lookup(rows, own.selectExpr(f"entity_id AS {column}", f"effect AS {kind}_effect"), [column])
-    return rows.fillna(0.0, [f"{kind}_effect" for kind in ID_COLUMNS])

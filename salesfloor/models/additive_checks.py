@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import flag
 from salesfloor.functions.literals import double_literal
+from salesfloor.functions.normal import normal_quantile
 from salesfloor.models.additive import EFFECTS, AdditiveModel
 from salesfloor.models.crossed_effects import ID_COLUMNS
 from salesfloor.models.moments import cross_products
 from salesfloor.models.tweedie import Tweedie
-from salesfloor.operators.errors import root_mean_square
+from salesfloor.operators.errors import error_metrics, root_mean_square
 from salesfloor.operators.grouping import aggregate
-from salesfloor.operators.ordering import exact_quantiles
+from salesfloor.operators.ordering import exact_quantiles, number_rows
 from salesfloor.session import run_together, small_frame
-from salesfloor.settings import ASSOCIATE_DAY, TARGET
+from salesfloor.settings import ASSOCIATE_DAY, ROW_ID, TARGET
+from salesfloor.workspace import materialize
 
 _NEGLIGIBLE = 1e-10
 
@@ -49,6 +51,38 @@ def fit_statistics(model: AdditiveModel, fitted: DataFrame) -> DataFrame:
     )
 
 
+def residual_checks(model: AdditiveModel, fitted: DataFrame) -> DataFrame:
+    """Each row's deviance residual with its rank and normal quantile, beside the overall RMSE and MAPE."""
+    deviance = Tweedie(model.power).deviance(TARGET, "fitted")
+    residuals = fitted.selectExpr(
+        *ROW_ID,
+        TARGET,
+        "fitted",
+        f"{double_literal(model.power)} AS tweedie_power",
+        "ln(fitted) AS linear_predictor",
+        f"{TARGET} - fitted AS residual",
+        f"sign({TARGET} - fitted) * sqrt({deviance}) AS deviance_residual",
+    )
+    ranked = number_rows(materialize(residuals), ["deviance_residual", *ROW_ID])
+    overall = error_metrics(ranked.rows, prediction="fitted").first()
+    probability = f"((row_position - 0.5D) / {ranked.count})"
+    return ranked.rows.selectExpr(
+        *residuals.columns,
+        "row_position AS rank_nbr",
+        f"{normal_quantile(probability)} AS normal_quantile",
+        *(f"{double_literal(overall[name])} AS {name}" for name in ("rmse", "mape")),
+    )
+
+
+def residual_histogram(checks: DataFrame, bins: int = 50) -> DataFrame:
+    """How many :func:`residual_checks` rows have their deviance residual in each of equally wide bins."""
+    lowest, highest = checks.selectExpr("min(deviance_residual)", "max(deviance_residual)").first()
+    low, width = double_literal(lowest), double_literal((highest - lowest) / bins or 1.0)
+    bin_nbr = f"int(least({bins}, 1 + floor((deviance_residual - {low}) / {width}))) AS bin_nbr"
+    edges = {"bin_start": f"{low} + (bin_nbr - 1) * {width}", "bin_end": f"{low} + bin_nbr * {width}"}
+    return aggregate(checks.selectExpr(bin_nbr), ["bin_nbr"], **edges, n_rows="count(1)")
+
+
 def goal_backtest(fitted: DataFrame) -> DataFrame:
     """One row: how far the assigned goals and the model's goals lie from actual daily sales."""
     days = aggregate(
@@ -91,8 +125,9 @@ def calibration(model: AdditiveModel, fitted: DataFrame, bands: int = 10) -> Dat
 def term_tests(model: AdditiveModel) -> DataFrame:
     """An approximate Wald test of each term against its being zero.
 
-    A group of id effects is tested on its effective degrees of freedom, which is what its
-    statistic would average if the ids did not differ.
+    If the ids of a kind did not differ, their statistic would be a sum of chi-squares, each scaled by the
+    share of its effect that shrinkage leaves. It is referred to the scaled chi-square with the same mean
+    and variance (Satterthwaite 1946).
     """
     tests = {}
     for term, place in model.design.places.items():
@@ -110,7 +145,9 @@ def term_tests(model: AdditiveModel) -> DataFrame:
     rows = []
     for term in EFFECTS:
         (size, statistic), freedom = tests[term], model.degrees_of_freedom[term]
-        rows.append((term, size, freedom, statistic, chi_square_tail(statistic, max(freedom, 1))))
+        scale = model.squared_leverages[term] / freedom if model.squared_leverages.get(term) else 1.0
+        p_value = chi_square_tail(statistic / scale, max(freedom / scale, 1))
+        rows.append((term, size, freedom, statistic, p_value))
     schema = "term string, n_coefficients bigint, effective_df double, chi_square double, p_value double"
     return small_frame(model.id_effects.sparkSession, rows, schema)
 

@@ -1,11 +1,12 @@
 """The additive model's curves for an otherwise typical day, and how uncertain they are."""
 
+import math
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from salesfloor.functions.arithmetic import linear_combination
+from salesfloor.functions.arithmetic import blend, linear_combination
 from salesfloor.functions.literals import array_of, double_literal
 from salesfloor.models.additive import CURVE_INPUTS, AdditiveModel
 from salesfloor.operators.grouping import aggregate
@@ -13,8 +14,10 @@ from salesfloor.operators.ordering import exact_quantiles
 from salesfloor.session import run_together
 from salesfloor.settings import SEED
 
-# The last value and the number of points of the grid, from 0, along which each curve is traced.
-GRIDS = {"tenure": (4, 2000), "start": (12, 49)}
+# Curves are traced from 0: tenure over a fixed range, the start in quarter hours up to the latest one.
+TENURE_GRID = (4, 2000)
+START_POINTS_PER_HOUR = 4
+PARTIAL_EFFECT_POINTS = 100
 N_DRAWS = 10
 
 _Z_95 = NormalDist().inv_cdf(0.975)
@@ -36,7 +39,7 @@ def typical_day(rows: DataFrame) -> dict[str, float]:
 def effect_curve(model: AdditiveModel, typical: dict[str, float], term: str = "tenure") -> DataFrame:
     """A curve's effect and the productivity it gives at an average store, with a 95% band."""
     grid, columns = _grid(model, typical, term)
-    spread = " + ".join(f"pow({linear_combination(axis, columns)}, 2)" for axis in _axes(model))
+    spread = " + ".join(f"pow({linear_combination(axis, columns)}, 2)" for axis in _root(model.covariance))
     return grid.selectExpr(
         "grid_nbr",
         CURVE_INPUTS[term],
@@ -46,6 +49,30 @@ def effect_curve(model: AdditiveModel, typical: dict[str, float], term: str = "t
     ).selectExpr("* EXCEPT (margin)", "fitted / margin AS lower_95", "fitted * margin AS upper_95")
 
 
+def partial_effect(model: AdditiveModel, rows: DataFrame, term: str = "tenure") -> DataFrame:
+    """A curve's own effect on the log scale across the rows' range, centred on them, with a 95% band.
+
+    The standard error allows for all other terms being estimated too, but not for the overall level.
+    """
+    column, basis, place = CURVE_INPUTS[term], model.design.terms[term], model.design.places[term]
+    lowest, highest, *means = rows.selectExpr(f"min({column})", f"max({column})", *(f"avg({b})" for b in basis)).first()
+    centred = [f"{function} - {double_literal(mean)}" for function, mean in zip(basis, means, strict=True)]
+    axes = _root(model.covariance[place, place])
+    spread = " + ".join(f"pow({linear_combination(axis, centred)}, 2)" for axis in axes)
+    position = blend(f"id / {PARTIAL_EFFECT_POINTS - 1}", double_literal(highest), double_literal(lowest))
+    margin = f"{double_literal(_Z_95)} * std_error"
+    return (
+        rows.sparkSession.range(0, PARTIAL_EFFECT_POINTS, 1, 1)
+        .selectExpr("int(id + 1) AS grid_nbr", f"{position} AS {column}")
+        .selectExpr(
+            "*",
+            f"{linear_combination(model.coefficients[place], centred)} AS partial_effect",
+            f"sqrt({spread}) AS std_error",
+        )
+        .selectExpr("*", f"partial_effect - {margin} AS lower_95", f"partial_effect + {margin} AS upper_95")
+    )
+
+
 def curve_draws(
     model: AdditiveModel,
     typical: dict[str, float],
@@ -61,7 +88,7 @@ def curve_draws(
         f"""struct({number} AS draw_nbr,
             {linear_combination(drawn[place], columns[place])} AS {term}_effect,
             exp({linear_combination(drawn, columns)}) AS fitted)"""
-        for number, drawn in enumerate(model.coefficients + noise @ _axes(model), 1)
+        for number, drawn in enumerate(model.coefficients + noise @ _root(model.covariance), 1)
     )
     return grid.selectExpr("*", f"inline({draws})").select(
         "draw_nbr", "grid_nbr", CURVE_INPUTS[term], f"{term}_effect", "fitted"
@@ -70,7 +97,10 @@ def curve_draws(
 
 def _grid(model: AdditiveModel, typical: dict[str, float], term: str) -> tuple[DataFrame, list[str]]:
     """Typical days that differ only in the curve's input, and the names of their design columns."""
-    last, n_points = GRIDS[term]
+    last, n_points = TENURE_GRID
+    if term == "start":
+        last = math.ceil(model.design.curves[term].low + model.design.curves[term].span)
+        n_points = START_POINTS_PER_HOUR * last + 1
     inputs = {name: double_literal(value) for name, value in typical.items()}
     inputs[CURVE_INPUTS[term]] = f"{last} * id / {n_points - 1}"
     days = model.id_effects.sparkSession.range(0, n_points, 1, 1).selectExpr(
@@ -80,7 +110,7 @@ def _grid(model: AdditiveModel, typical: dict[str, float], term: str) -> tuple[D
     return days.selectExpr("*", *(f"{c} AS {name}" for name, c in design.items())), list(design)
 
 
-def _axes(model: AdditiveModel) -> np.ndarray:
-    """The symmetric square root of the coefficients' covariance."""
-    variances, directions = np.linalg.eigh(model.covariance)
+def _root(covariance: np.ndarray) -> np.ndarray:
+    """The symmetric square root of a covariance."""
+    variances, directions = np.linalg.eigh(covariance)
     return directions * np.sqrt(np.maximum(variances, 0)) @ directions.T

@@ -1,50 +1,49 @@
 """Fitting the additive model by penalised, iteratively reweighted least squares.
 
 Each iteration reduces the rows to one small matrix and to totals per store and associate pair. The
-id effects are solved for every design column at once and taken out of the matrix, which leaves an
-exact Newton step in about fifteen unknowns. How strongly the id effects and the bends of the curves
-are shrunk is re-estimated along the way (Schall 1991; Wood and Fasiolo 2017).
+id effects are solved for every design column at once, starting from the last solution, and taken out of
+the matrix, which leaves a Newton step in about fifteen unknowns. How strongly the id effects and the
+bends of the curves are shrunk is estimated along the way, by Fisher scoring of the restricted
+likelihood (Harville 1977).
 """
 
-import logging
 import math
+from collections import defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import all_present, linear_combination
-from salesfloor.functions.literals import array_of, double_literal
-from salesfloor.models import NothingToLearn
-from salesfloor.models.additive import CURVE_INPUTS, AdditiveModel, Design, with_id_effects
-from salesfloor.models.crossed_effects import (
-    ENTITY,
-    ID_COLUMNS,
-    MAX_COLLECTED_PAIRS,
-    PAIR,
-    CrossedSystem,
-)
+from salesfloor.functions.literals import double_literal
+from salesfloor.models import NotConverged, NothingToLearn
+from salesfloor.models.additive import BASE_FORM, CURVE_INPUTS, AdditiveModel, Design, Form
+from salesfloor.models.crossed_effects import ENTITY, PAIR, SLOPE, CrossedSystem
 from salesfloor.models.moments import cross_products
-from salesfloor.models.splines import BASIS_SIZE, Spline, wiggliness
+from salesfloor.models.splines import Spline, wiggliness
 from salesfloor.models.tweedie import POWER, Tweedie
+from salesfloor.models.tweedie_density import likeliest_power
 from salesfloor.operators.grouping import aggregate
 from salesfloor.session import run_together
 from salesfloor.settings import TARGET
-from salesfloor.workspace import materialize
-
-log = logging.getLogger(__name__)
+from salesfloor.workspace import LoopState, materialize
 
 INPUTS = (*PAIR, *CURVE_INPUTS.values(), "day_of_week", "is_holiday_season", "store_manager_goal")
 
-TOLERANCE = 1e-3
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 200
 
 # Variances on the log scale: a first guess for the shrunken terms, and a weak prior on all other
 # coefficients that keeps them finite where, say, a weekday has no rows or no sales.
-_FIRST_VARIANCES = {"store": 0.1, "associate": 0.1, "tenure": 10.0, "start": 10.0}
+_FIRST_VARIANCES = {"store": 0.05, "associate": 0.05, SLOPE: 0.005, "tenure": 10.0, "start": 10.0}
 _WEAK_VARIANCE = 9.0
-# Penalties stay between these multiples of an average row's weight.
+# Penalties stay between these multiples of an average row's weight, and move by at most this factor.
 _PENALTY_RANGE = (1e-4, 1e8)
+_GREATEST_MOVE = 30.0
+# A penalty has settled if its next move changes its term's degrees of freedom by less than this.
+_SETTLED_FREEDOM, _SETTLED_SHARE = 0.1, 0.01
+# The coefficients have settled if a step gains less than this in twice the log-likelihood, and per row.
+_SETTLED_GAIN, _SETTLED_GAIN_PER_ROW = 0.01, 1e-7
+_SETTLED_POWER = 0.005
 _PERFECT_FIT = 1e-10
 
 
@@ -55,46 +54,61 @@ def usable_rows(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def fit_additive_model(
-    rows: DataFrame,
-    power: float = POWER,
-    tolerance: float = TOLERANCE,
-    max_collected_pairs: int = MAX_COLLECTED_PAIRS,
+    rows: DataFrame, power: float | None = POWER, form: Form = BASE_FORM, max_iterations: int = MAX_ITERATIONS
 ) -> AdditiveModel:
-    """Fit on :func:`usable_rows` until a step changes the misfit by under ``tolerance`` of it."""
-    problem = _Problem(rows, Tweedie(power), max_collected_pairs)
-    estimate = problem.first_guess()
-    for _ in range(MAX_ITERATIONS):
+    """Fit on :func:`usable_rows` until coefficients and penalties have settled, or raise ``NotConverged``.
+
+    Without a ``power``, that and the dispersion are estimated too, by maximum likelihood.
+    """
+    problem = _Problem(rows, form)
+    estimate, damping = problem.first_guess(POWER if power is None else power), _Damping()
+    for _ in range(max_iterations):
         step = _NewtonStep(problem, estimate)
-        if abs(1 - step.misfit_kept) <= tolerance:
-            break
-        estimate = step.next_estimate()
-    else:
-        log.warning("The additive model had not settled after %d iterations", MAX_ITERATIONS)
-    return step.model()
+        following, has_settled = step.next_estimate(damping)
+        if has_settled and power is not None:
+            return step.model()
+        if has_settled:
+            model = step.model()
+            fitted = materialize(model.predict(rows).select(TARGET, "fitted"))
+            likeliest, dispersion = likeliest_power(fitted, model.power, model.dispersion)
+            # Variances, and with them weights and penalties, stay as they are at the mean target.
+            rescaling = problem.summary.mean_target ** (model.power - likeliest)
+            if abs(likeliest - model.power) <= _SETTLED_POWER:
+                return replace(model, dispersion=dispersion / rescaling)
+            penalties = {name: penalty * rescaling for name, penalty in following.penalties.items()}
+            following = replace(following, loss=Tweedie(likeliest), penalties=penalties)
+        estimate = following
+    raise NotConverged(f"The additive model had not settled after {max_iterations} iterations")
 
 
 @dataclass(frozen=True)
 class _Estimate:
-    """Where a step starts from, and the penalties under which it is taken."""
+    """Where a step starts from, and the loss and penalties under which it is taken.
+
+    ``ids`` has each id's ``effect``, and as ``effects`` the solution to start the solver from.
+    ``id_squares`` are the summed squares of each kind's effects.
+    """
 
+    loss: Tweedie
     coefficients: np.ndarray
-    id_effects: DataFrame | None
+    ids: DataFrame | None
+    id_squares: dict[str, float]
     penalties: dict[str, float]
 
 
 @dataclass(frozen=True)
 class _IdSums:
-    """Sums over all stores, or over all associates, of their solved effects on each column."""
+    """Sums over the effects of one kind. A leverage is the share of an effect that shrinkage leaves."""
 
-    count: float
-    variance: float
+    leverage: float
+    squared_leverage: float
     explained: np.ndarray
     squares: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Reduction:
-    """All that a step needs of the rows. The matrices cover the design and the working response."""
+    """All that a step needs of the rows. The matrices cover the design and what it leaves unexplained."""
 
     products: np.ndarray
     misfit: float
@@ -103,125 +117,161 @@ class _Reduction:
     id_sums: dict[str, _IdSums]
 
 
+@dataclass(frozen=True)
+class _Evidence:
+    """What a fit shows of a shrunken term. If its prior variance is right, ``size`` averages ``freedom``."""
+
+    size: float
+    freedom: float
+    squared_leverage: float
+
+    def move(self) -> float:
+        """The logarithm of the factor by which Fisher scoring changes the prior variance."""
+        factor = 1 + (self.size - self.freedom) / self.squared_leverage if self.squared_leverage > 0 else 1
+        return math.log(min(max(factor, 1 / _GREATEST_MOVE), _GREATEST_MOVE))
+
+    def is_settled(self, move: float) -> bool:
+        """Tell whether a move would leave the degrees of freedom about as they are."""
+        if self.freedom <= 0:
+            return True
+        leverage, factor = self.squared_leverage / self.freedom, math.exp(move)
+        moved = self.freedom * factor / (1 - leverage + factor * leverage)
+        keeps_growing = moved > 2 * self.freedom
+        return not keeps_growing and abs(moved - self.freedom) <= _SETTLED_FREEDOM + _SETTLED_SHARE * self.freedom
+
+
+class _Damping:
+    """Shortens a penalty's moves when they change direction, so that none swings for ever."""
+
+    def __init__(self) -> None:
+        self._last, self._scale = defaultdict(float), defaultdict(lambda: 1.0)
+
+    def __call__(self, term: str, move: float) -> float:
+        turns = move * self._last[term] < 0 and 2 * abs(move) > abs(self._last[term])
+        self._scale[term] = self._scale[term] / 2 if turns else min(1.0, 1.25 * self._scale[term])
+        self._last[term] = move
+        return move * self._scale[term]
+
+
 class _Problem:
     """The rows and the design, and the Spark jobs that reduce them."""
 
-    def __init__(self, rows: DataFrame, loss: Tweedie, max_collected_pairs: int):
-        self.rows, self.loss, self.max_collected_pairs = rows, loss, max_collected_pairs
+    def __init__(self, rows: DataFrame, form: Form):
+        self.rows, self._solutions = rows, [LoopState(), LoopState()]
         self.summary = summary = aggregate(
             rows,
             [],
             n_rows="count(1)",
-            n_pairs=f"count(DISTINCT {', '.join(PAIR)})",
             mean_target=f"avg({TARGET})",
             target_variance=f"var_pop({TARGET})",
             goal_mean="avg(double(store_manager_goal))",
             goal_spread="greatest(stddev_pop(store_manager_goal), 1)",
+            tenure_mean="avg(ln_tenure)",
             **{name: f"array(double(min({c})), max({c}))" for name, c in CURVE_INPUTS.items()},
         ).first()
         if not summary.mean_target:
             raise NothingToLearn("The additive model needs a positive target")
         curves = {name: Spline.over(column, *summary[name]) for name, column in CURVE_INPUTS.items()}
-        self.design = Design(curves, summary.goal_mean, summary.goal_spread)
+        curves["tenure"] = replace(curves["tenure"], bends=form.curved_tenure)
+        self.design = Design(curves, summary.goal_mean, summary.goal_spread, summary.tenure_mean, form)
 
-    def first_guess(self) -> _Estimate:
+    def first_guess(self, power: float) -> _Estimate:
         """Every row at the mean."""
         coefficients = np.eye(len(self.design.columns))[0] * math.log(self.summary.mean_target)
-        dispersion = self.summary.target_variance / self.summary.mean_target**self.loss.power
-        return _Estimate(coefficients, None, self.penalties(dispersion, _FIRST_VARIANCES))
-
-    def penalties(self, dispersion: float, variances: dict[str, float]) -> dict[str, float]:
-        """The penalty that amounts to a normal prior of each given variance."""
-        row_weight = self.summary.mean_target ** (2 - self.loss.power)
-        lowest, highest = (multiple * row_weight for multiple in _PENALTY_RANGE)
-        return {
-            name: min(max(dispersion / variance, lowest), highest) if variance > 0 else highest
-            for name, variance in {**variances, "weak": _WEAK_VARIANCE}.items()
-        }
+        dispersion = self.summary.target_variance / self.summary.mean_target**power
+        variances = {**_FIRST_VARIANCES, "weak": _WEAK_VARIANCE}
+        penalties = {name: self.bounded(dispersion / variance, power) for name, variance in variances.items()}
+        return _Estimate(Tweedie(power), coefficients, None, {}, penalties)
+
+    def bounded(self, penalty: float, power: float) -> float:
+        """A penalty within the range that keeps the equations well conditioned."""
+        lowest, highest = (multiple * self.summary.mean_target ** (2 - power) for multiple in _PENALTY_RANGE)
+        return min(max(penalty, lowest), highest)
 
     def reduce(self, estimate: _Estimate) -> _Reduction:
         """Linearise the loss at an estimate and sum up the rows."""
-        names = [f"x{j}" for j in range(len(estimate.coefficients))]
-        rows, score = self.rows, linear_combination(estimate.coefficients, names)
-        if estimate.id_effects is not None:
-            rows = with_id_effects(rows, estimate.id_effects)
-            score += " + store_effect + associate_effect"
+        names, loss = [f"x{j}" for j in range(len(estimate.coefficients))], estimate.loss
+        rows, of_ids = self.rows, "0"
+        if estimate.ids is not None:
+            rows = self.design.with_id_effects(rows, estimate.ids)
+            of_ids = " + ".join(f"{kind}_effect" for kind in self.design.id_kinds)
         columns = zip(self.design.columns, names, strict=True)
         working = (
             rows.selectExpr("*", *(f"{column} AS {name}" for column, name in columns))
-            .selectExpr("*", f"exp({score}) AS fitted")
+            .selectExpr("*", f"exp({linear_combination(estimate.coefficients, names)} + {of_ids}) AS fitted")
             .selectExpr(
                 "*",
-                f"{self.loss.newton_weight(TARGET, 'fitted')} AS weight",
-                f"{self.loss.newton_step(TARGET, 'fitted')} AS step",
+                f"{loss.newton_weight(TARGET, 'fitted')} AS weight",
+                f"{loss.newton_step(TARGET, 'fitted')} AS step",
             )
         )
-        terms = [*names, "(ln(fitted) + step)"]
-        measures = ["step * step", f"{self.loss.pearson(TARGET, 'fitted')} / weight"]
+        terms = [*names, f"({of_ids} + step)"]
+        measures = ["step * step", f"{loss.pearson(TARGET, 'fitted')} / weight"]
+        system = CrossedSystem(working, "weight", terms, estimate.penalties, self.design.associate_slope)
         products, (solved, id_sums) = run_together(
             rows.sparkSession,
             lambda: cross_products(working, [*terms, *measures], "weight"),
-            lambda: self._solve_ids(working, terms, estimate.penalties),
+            lambda: self._solve_ids(system, estimate.ids),
         )
         return _Reduction(products[:-2, :-2], *products[0, -2:], solved, id_sums)
 
-    def _solve_ids(
-        self, working: DataFrame, terms: list[str], penalties: dict[str, float]
-    ) -> tuple[DataFrame, dict[str, _IdSums]]:
-        width = len(terms)
-        weighted_sums = array_of(f"sum(weight * {term})" for term in terms)
-        pairs = aggregate(working, PAIR, weight="sum(weight)", totals=weighted_sums)
-        system = CrossedSystem(pairs, self.summary.n_pairs, width, penalties)
-        solved = system.solve(self.max_collected_pairs)
-
-        # Both kinds are summed in one pass, each in its own block of the matrix.
-        values = ["1", "variance", *(f"{a}[{j}]" for a in ("totals", "effects") for j in range(width))]
-        by_kind = [f"if(entity_kind = '{kind}', {v}, 0)" for kind in ID_COLUMNS for v in values]
-        blocks = cross_products(solved, by_kind)
-        totals, effects = slice(2, 2 + width), slice(2 + width, len(values))
+    def _solve_ids(self, system: CrossedSystem, start: DataFrame | None) -> tuple[DataFrame, dict[str, _IdSums]]:
+        """A rough solution will do: the next one carries on from it, and its error enters squared."""
+        # Two tables take turns, because the other pass over the rows still reads the last solution.
+        self._solutions.reverse()
+        solved = system.solve(0.02, start, self._solutions[0])
+
+        # All kinds are summed in one pass, each in its own block of the matrix.
+        columns = range(len(system.responses))
+        shared = [*(f"totals[{j}] + residual[{j}]" for j in columns), *(f"effects[{j}]" for j in columns)]
+        by_kind = [
+            f"if(entity_kind = '{kind}', {value}, 0)"
+            for kind in system.kinds
+            for value in ("1", f"1 - {double_literal(system.penalties[kind])} * variance", *shared)
+        ]
+        blocks, size = cross_products(solved, by_kind), 2 + len(shared)
+        totals, effects = slice(2, 2 + len(columns)), slice(2 + len(columns), size)
         id_sums = {}
-        for index, kind in enumerate(ID_COLUMNS):
-            own = blocks[index * len(values) :, index * len(values) :]
-            id_sums[kind] = _IdSums(*own[0, :2], own[totals, effects], own[effects, effects])
+        for index, kind in enumerate(system.kinds):
+            own = blocks[index * size :, index * size :]
+            id_sums[kind] = _IdSums(own[0, 1], own[1, 1], own[totals, effects], own[effects, effects])
         return solved, id_sums
 
 
 class _NewtonStep:
-    """The solution of the penalised least-squares problem at an estimate."""
+    """The solution of the penalised least-squares problem at an estimate.
+
+    The penalties of the curves only touch the small matrix, so they are settled here, without Spark.
+    """
 
     def __init__(self, problem: _Problem, start: _Estimate):
-        self._problem, self._penalties = problem, start.penalties
+        self._problem, self._start, self._penalties = problem, start, dict(start.penalties)
         self._rows = rows = problem.reduce(start)
-        self._places = problem.design.places
-
+        self._places = places = problem.design.places
+        curved = (name for name, curve in problem.design.curves.items() if curve.bends)
+        self._bends = {name: slice(places[name].start + 1, places[name].stop) for name in curved}
         without_ids = rows.products - sum(sums.explained for sums in rows.id_sums.values())
-        without_ids = (without_ids + without_ids.T) / 2
-        penalty = self._penalty_matrix()
-        self._inverse = np.linalg.inv(without_ids[:-1, :-1] + penalty)
-        self._coefficients = self._inverse @ without_ids[:-1, -1]
-        # An id's effect is its effect on the response, less its effects on the fitted columns.
-        self._mix = np.append(-self._coefficients, 1.0)
-        self._id_squares = {k: self._mix @ s.squares @ self._mix for k, s in rows.id_sums.items()}
-
-        id_penalty = sum(self._penalties[kind] * self._id_squares[kind] for kind in ID_COLUMNS)
-        misfit = max(self._mix @ without_ids @ self._mix - id_penalty, 0.0)
-        is_perfect = rows.misfit <= _PERFECT_FIT * rows.products[0, 0]
-        self.misfit_kept = 1.0 if is_perfect else misfit / rows.misfit
-        self._freedom = self._degrees_of_freedom(penalty)
-        spare_rows = max(problem.summary.n_rows - sum(self._freedom.values()), 1)
-        self._dispersion = float(rows.pearson * self.misfit_kept / spare_rows)
-
-    def next_estimate(self) -> _Estimate:
-        """The solution, with each prior variance set to what the solution shows of it."""
-        spreads = {kind: (self._id_squares[kind], self._freedom[kind]) for kind in ID_COLUMNS}
-        for name in CURVE_INPUTS:
-            place = self._places[name]
-            bend = self._coefficients[place] @ wiggliness() @ self._coefficients[place]
-            shrunk = self._penalties[name] * np.trace(self._inverse[place, place] @ wiggliness())
-            spreads[name] = (bend, BASIS_SIZE - 1 - shrunk)
-        variances = {name: size / free if free > 0 else 0.0 for name, (size, free) in spreads.items()}
-        penalties = self._problem.penalties(self._dispersion, variances)
-        return _Estimate(self._coefficients, self._id_effects(), penalties)
+        self._without_ids = (without_ids + without_ids.T) / 2
+
+        damping = _Damping()
+        for _ in range(MAX_ITERATIONS):
+            self._solve()
+            moved = self._moved_penalties(self._curve_evidence(), damping)
+            if self._is_perfect or not moved:
+                return
+            self._penalties |= moved
+        raise NotConverged("The smoothness of the curves did not settle")
+
+    def next_estimate(self, damping: _Damping) -> tuple[_Estimate, bool]:
+        """The solution with new penalties for the ids, and whether neither is worth another step."""
+        moved = self._moved_penalties(self._id_evidence(), damping)
+        weak = self._problem.bounded(self._dispersion / _WEAK_VARIANCE, self._start.loss.power)
+        on_design = f"slice(effects, 1, {len(self._coefficients)})"
+        ids = self._with_effect().selectExpr(*ENTITY, "effect", f"array_append({on_design}, effect) AS effects")
+        penalties = self._penalties | moved | {"weak": weak}
+        estimate = _Estimate(self._start.loss, self._coefficients, ids, self._id_squares, penalties)
+        negligible = self._dispersion * (_SETTLED_GAIN + _SETTLED_GAIN_PER_ROW * self._problem.summary.n_rows)
+        return estimate, self._is_perfect or (not moved and self._gain <= negligible)
 
     def model(self) -> AdditiveModel:
         """The solution, with the mean level of each curve moved into the intercept."""
@@ -232,33 +282,78 @@ class _NewtonStep:
             place = self._places[name]
             centring[0, place] = means[place]
             curves[name] = replace(curve, offsets=means[place].tolist())
+        variance = f"variance * {double_literal(self._dispersion)} AS variance"
         return AdditiveModel(
             replace(design, curves=curves),
             centring @ self._coefficients,
             centring @ self._inverse @ centring.T * self._dispersion,
-            self._problem.loss.power,
+            self._start.loss.power,
             self._dispersion,
             self._freedom,
-            self._id_effects(),
+            {kind: evidence.squared_leverage for kind, evidence in self._id_evidence().items()},
+            self._with_effect().selectExpr(*ENTITY, "effect", variance),
         )
 
-    def _id_effects(self) -> DataFrame:
-        effect = linear_combination(self._mix, (f"effects[{j}]" for j in range(len(self._mix))))
-        variance = f"variance * {double_literal(self._dispersion)}"
-        return self._rows.solved.selectExpr(*ENTITY, f"{effect} AS effect", f"{variance} AS variance")
-
-    def _penalty_matrix(self) -> np.ndarray:
-        penalty = np.eye(len(self._problem.design.columns)) * self._penalties["weak"]
+    def _solve(self) -> None:
+        rows, matrix = self._rows, self._without_ids
+        penalty = np.eye(len(matrix) - 1) * self._penalties["weak"]
         penalty[0, 0] = 0.0
-        for name in CURVE_INPUTS:
-            bends = slice(self._places[name].start + 1, self._places[name].stop)
-            penalty[bends, bends] = self._penalties[name] * wiggliness()[1:, 1:]
-        return penalty
-
-    def _degrees_of_freedom(self, penalty: np.ndarray) -> dict[str, float]:
+        for name, place in self._bends.items():
+            penalty[place, place] = self._penalties[name] * wiggliness()[1:, 1:]
+        self._penalty, self._inverse = penalty, np.linalg.inv(matrix[:-1, :-1] + penalty)
+        change = self._inverse @ (matrix[:-1, -1] - penalty @ self._start.coefficients)
+        self._coefficients = self._start.coefficients + change
+        # An id's effect is its effect on the response, less its effects on the columns that change.
+        self._mix = np.append(-change, 1.0)
+        self._id_squares = {kind: self._mix @ sums.squares @ self._mix for kind, sums in rows.id_sums.items()}
+
+        def id_penalty(squares: dict[str, float]) -> float:
+            return sum(self._penalties[kind] * size for kind, size in squares.items())
+
+        misfit = max(self._mix @ matrix @ self._mix - id_penalty(self._id_squares), 0.0)
+        start = self._start
+        before = rows.misfit + id_penalty(start.id_squares) + start.coefficients @ penalty @ start.coefficients
+        self._gain = before - self._mix @ matrix @ self._mix - self._coefficients @ penalty @ self._coefficients
+        self._is_perfect = rows.misfit <= _PERFECT_FIT * rows.products[0, 0]
+        self._misfit_kept = 1.0 if self._is_perfect else misfit / rows.misfit
         leverage = 1 - (self._inverse @ penalty).diagonal()
-        freedom = {name: float(leverage[place].sum()) for name, place in self._places.items()}
+        self._freedom = {name: float(leverage[place].sum()) for name, place in self._places.items()}
+        for kind, sums in rows.id_sums.items():
+            left_to_design = self._penalties[kind] * np.trace(self._inverse @ sums.squares[:-1, :-1])
+            self._freedom[kind] = max(float(sums.leverage - left_to_design), 0.0)
+        spare_rows = max(self._problem.summary.n_rows - sum(self._freedom.values()), 1)
+        self._dispersion = float(rows.pearson * self._misfit_kept / spare_rows)
+
+    def _curve_evidence(self) -> dict[str, _Evidence]:
+        evidence = {}
+        for name, place in self._bends.items():
+            penalty, bends = self._penalty[place, place], self._coefficients[place]
+            leverage = np.eye(len(bends)) - self._inverse[place, place] @ penalty
+            size = self._scaled(bends @ penalty @ bends)
+            evidence[name] = _Evidence(size, leverage.trace(), (leverage @ leverage).trace())
+        return evidence
+
+    def _id_evidence(self) -> dict[str, _Evidence]:
+        evidence = {}
         for kind, sums in self._rows.id_sums.items():
-            uncertainty = sums.variance + np.trace(self._inverse @ sums.squares[:-1, :-1])
-            freedom[kind] = max(float(sums.count - self._penalties[kind] * uncertainty), 0.0)
-        return freedom
+            freedom = self._freedom[kind]
+            squared = float(sums.squared_leverage * freedom / sums.leverage) if freedom else 0.0
+            evidence[kind] = _Evidence(self._scaled(self._penalties[kind] * self._id_squares[kind]), freedom, squared)
+        return evidence
+
+    def _moved_penalties(self, evidence: dict[str, _Evidence], damping: _Damping) -> dict[str, float]:
+        """New values for the penalties that have not settled."""
+        moved = {}
+        for name, shown in evidence.items():
+            old = self._penalties[name]
+            new = self._problem.bounded(old / math.exp(damping(name, shown.move())), self._start.loss.power)
+            if not shown.is_settled(math.log(old / new)):
+                moved[name] = new
+        return moved
+
+    def _scaled(self, squares: float) -> float:
+        return squares / self._dispersion if self._dispersion else 0.0
+
+    def _with_effect(self) -> DataFrame:
+        effect = linear_combination(self._mix, (f"effects[{j}]" for j in range(len(self._mix))))
+        return self._rows.solved.selectExpr("*", f"{effect} AS effect")

@@ -1,70 +1,209 @@
 """Shrunken store and associate effects, estimated together because associates cross stores.
 
-Spark first reduces the rows to totals per pair of store and associate. Given the store effects,
-each associate's effect has a closed form; putting it in leaves one sparse equation per store, which
-preconditioned conjugate gradients solve. Up to ``MAX_COLLECTED_PAIRS`` totals are few enough to be
-fetched for that. Beyond it nothing is collected but a few sums, and every step is a Spark job.
+Spark first reduces the rows to *links*: totals per pair of store and associate. Given the store
+effects, each associate's effects have a closed form. Putting that in leaves one equation per store, in
+which associates who work in a single store are folded into the diagonal once. Conjugate gradients then
+run on the links of the few who travel, one Spark job a step, and collect only a few sums.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import all_present, money_sum, ratio
 from salesfloor.functions.literals import array_of, double_literal
+from salesfloor.models import NotConverged
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
 from salesfloor.operators.trailing import PRIOR_HOURS
-from salesfloor.settings import ASSOCIATE, STORE, TARGET
-from salesfloor.workspace import materialize, materialize_as_table
+from salesfloor.settings import STORE, TARGET
+from salesfloor.workspace import LoopState, materialize
 
 ID_COLUMNS = {"store": "store_number", "associate": "sales_associate"}
 PAIR = tuple(ID_COLUMNS.values())
 ENTITY = ("entity_kind", "entity_id")
-
-MAX_COLLECTED_PAIRS = 100_000
+SLOPE = "associate_slope"
 
 _MAX_STEPS = 1000
-_RESIDUAL_REDUCTION = 1e-7
+# An associate has at most one link per store, however many rows there are.
+_PER_ASSOCIATE = "OVER (PARTITION BY sales_associate)"
 
 
 @dataclass(frozen=True)
 class CrossedSystem:
-    """Weighted ridge regressions of one or more responses on store and associate.
+    """Weighted ridge regressions of one or more SQL ``responses`` on store and associate.
 
     Attributes:
-        pairs: Per store and associate, the summed ``weight`` of their rows and the array
-            ``totals`` with the weighted sum of each response.
-        width: The number of responses.
-        penalties: For 'store' and 'associate', the weight of imaginary rows that pull an effect to 0.
+        penalties: For each kind of effect, the weight of imaginary rows that pull it to 0.
+        slope: SQL for an input along which every associate also gets a slope of their own.
     """
 
-    pairs: DataFrame
-    n_pairs: int
-    width: int
+    rows: DataFrame
+    weight: str
+    responses: Sequence[str]
     penalties: Mapping[str, float]
+    slope: str | None = None
+
+    @property
+    def kinds(self) -> list[str]:
+        """The kinds of effect, the store's first."""
+        return [*ID_COLUMNS, SLOPE] if self.slope else list(ID_COLUMNS)
 
-    def solve(self, max_collected_pairs: int = MAX_COLLECTED_PAIRS) -> DataFrame:
-        """One row per ``entity_kind`` and ``entity_id``.
+    def solve(self, reduction: float, start: DataFrame | None = None, into: LoopState | None = None) -> DataFrame:
+        """Shrink the residual by the factor ``reduction``, from zero or from the ``effects`` in ``start``.
 
-        It has the entity's ``totals`` and ``effects`` for each response, and ``variance``, its
+        There is a row per ``entity_kind`` and ``entity_id``. It has, for each response, the entity's
+        weighted ``totals``, its ``effects`` and the ``residual`` of its equation; and ``variance``, its
         entry on the diagonal of the inverse system if links between stores are ignored.
         """
-        if 0 < self.n_pairs <= max_collected_pairs:
-            return _solve_collected(self)
-        return _solve_distributed(self)
-
-    def each(self, entry: Callable[[int], str]) -> str:
-        """An array with one entry per response."""
-        return array_of(map(entry, range(self.width)))
+        link_table, store_table = LoopState(), LoopState()
+        links = link_table.store(self._links(start))
+        stores = self._conjugate_gradients(links, reduction, store_table)
+        solved = (into or LoopState()).store(self._entities(links, stores))
+        link_table.release()
+        store_table.release()
+        return solved
+
+    @property
+    def _own(self) -> range:
+        """The numbers of an associate's own effects: the level, and perhaps the slope."""
+        return range(len(self.kinds) - 1)
+
+    def _each(self, entry: Callable[[int], str]) -> str:
+        return array_of(map(entry, range(len(self.responses))))
+
+    def _over_own(self, term: str) -> str:
+        return f"({' + '.join(term.format(k=k) for k in self._own)})"
+
+    def _links(self, start: DataFrame | None) -> DataFrame:
+        """Each link's ``weight_k`` and ``totals_k`` along the associate's effect k, and what follows.
+
+        ``alone_k`` is that effect at the stores' ``start``, and ``share_k`` how far it gives way when
+        the effect of the link's store grows.
+        """
+        weights = [" * ".join([f"double({self.weight})", *[f"({self.slope})"] * n]) for n in range(3)]
+        moments = range(2 * len(self._own) - 1)
+        pairs = aggregate(
+            self.rows,
+            PAIR,
+            **{f"weight_{n}": f"sum({weights[n]})" for n in moments},
+            **{f"totals_{k}": array_of(f"sum({weights[k]} * ({r}))" for r in self.responses) for k in self._own},
+        )
+        known = self._each(lambda _: "0D")
+        if start is not None:
+            of_stores = start.where("entity_kind = 'store'").selectExpr("entity_id AS store_number", "effects")
+            pairs, known = lookup(pairs, of_stores, STORE), f"coalesce(effects, {known})"
+
+        def left_over(k: int) -> str:
+            return self._each(lambda j: f"sum(totals_{k}[{j}] - weight_{k} * start[{j}]) {_PER_ASSOCIATE}")
+
+        summed = pairs.selectExpr("*", f"{known} AS start").selectExpr(
+            "*",
+            f"count(1) {_PER_ASSOCIATE} > 1 AS travels",
+            *(f"sum(weight_{n}) {_PER_ASSOCIATE} AS own_{n}" for n in moments),
+            *(f"{left_over(k)} AS left_{k}" for k in self._own),
+        )
+        columns = [*PAIR, "start", "travels"]
+        for k, inverse_row in enumerate(self._own_inverse()):
+            share = " + ".join(f"{entry} * weight_{m}" for m, entry in enumerate(inverse_row))
+            alone = " + ".join(f"{entry} * left_{m}[j]" for m, entry in enumerate(inverse_row))
+            columns += [f"weight_{k}", f"totals_{k}", f"{inverse_row[k]} AS variance_{k}", f"{share} AS share_{k}"]
+            columns.append(f"transform(start, (_, j) -> {alone}) AS alone_{k}")
+        return summed.selectExpr(*columns)
+
+    def _own_inverse(self) -> list[list[str]]:
+        """The inverse of the penalised equations for one associate's own effects."""
+        level = f"(own_0 + {double_literal(self.penalties['associate'])})"
+        if not self.slope:
+            return [[f"1 / {level}"]]
+        slope = f"(own_2 + {double_literal(self.penalties[SLOPE])})"
+        determinant = f"({level} * {slope} - own_1 * own_1)"
+        return [[f"{entry} / {determinant}" for entry in row] for row in ((slope, "-own_1"), ("-own_1", level))]
+
+    def _conjugate_gradients(self, links: DataFrame, reduction: float, table: LoopState) -> DataFrame:
+        """The store equations with the ``shift`` from their start that solves them."""
+        penalty = double_literal(self.penalties["store"])
+
+        def unexplained(j: int) -> str:
+            by_associates = self._over_own(f"weight_{{k}} * alone_{{k}}[{j}]")
+            return f"sum(totals_0[{j}] - weight_0 * start[{j}] - {by_associates}) - {penalty} * min(start[{j}])"
+
+        folded = self._over_own("weight_{k} * share_{k}")
+        stores = aggregate(
+            links,
+            STORE,
+            diagonal=f"sum(weight_0 - {folded}) + {penalty}",
+            undivided=f"sum(weight_0 - if(travels, 0, {folded})) + {penalty}",
+            residual=self._each(unexplained),
+            shift=self._each(lambda _: "0D"),
+        ).selectExpr("*", "transform(residual, r -> r / diagonal) AS direction")
+
+        def moved(name: str, origin: str, by: np.ndarray, along: str) -> str:
+            factors = array_of(map(double_literal, by))
+            return f"transform({along}, (along, j) -> {origin} + {factors}[j] * along) AS {name}"
+
+        fixed, target = (*STORE, "diagonal", "undivided"), None
+        for _ in range(_MAX_STEPS):
+            stores = table.store(self._with_image(stores, links.where("travels")))
+            sums = stores.selectExpr(
+                self._each(lambda j: f"sum(residual[{j}] * residual[{j}] / diagonal)"),
+                self._each(lambda j: f"sum(direction[{j}] * image[{j}])"),
+                self._each(lambda j: f"sum(residual[{j}] * image[{j}] / diagonal)"),
+                self._each(lambda j: f"sum(image[{j}] * image[{j}] / diagonal)"),
+            ).first()
+            size, curvature, overlap, image_size = np.nan_to_num(np.array(sums, dtype=float))
+            length = _divide(size, curvature)
+            new_size = np.maximum(size - 2 * length * overlap + length**2 * image_size, 0)
+            stores = stores.selectExpr(
+                *fixed,
+                "direction",
+                moved("shift", "shift[j]", length, "direction"),
+                moved("residual", "residual[j]", -length, "image"),
+            )
+            target = size * reduction**2 if target is None else target
+            if (new_size <= target).all():
+                return stores
+            direction = moved("direction", "residual[j] / diagonal", _divide(new_size, size), "direction")
+            stores = stores.selectExpr(*fixed, "shift", "residual", direction)
+        raise NotConverged(f"The store effects had not settled after {_MAX_STEPS} steps")
+
+    def _with_image(self, stores: DataFrame, travelled: DataFrame) -> DataFrame:
+        """Apply the store equations to ``direction``: out to the associates and back to the stores."""
+
+        def given_way(j: int) -> str:
+            return self._over_own(f"weight_{{k}} * sum(share_{{k}} * direction[{j}]) {_PER_ASSOCIATE}")
+
+        outward = lookup(travelled, stores.select(*STORE, "direction"), STORE)
+        back = outward.selectExpr(*STORE, f"{self._each(given_way)} AS pull")
+        returned = aggregate(back, STORE, pull=self._each(lambda j: f"sum(pull[{j}])"))
+        image = "transform(direction, (along, j) -> undivided * along - coalesce(pull[j], 0)) AS image"
+        return stores.join(returned, list(STORE), "left").selectExpr("* EXCEPT (pull)", image)
+
+    def _entities(self, links: DataFrame, stores: DataFrame) -> DataFrame:
+        """Every link contributes to its store and its associate; one grouping adds up both."""
+        zeros = self._each(lambda _: "0D")
+        of_store = f"""struct('store' AS entity_kind, store_number AS entity_id, totals_0 AS totals,
+            zip_with(start, shift, (a, b) -> a + b) AS alone, {zeros} AS given_way, residual,
+            1 / diagonal AS variance, 0D AS from_store)"""
+        of_associate = (
+            f"""struct('{kind}' AS entity_kind, sales_associate AS entity_id, totals_{k} AS totals,
+            alone_{k} AS alone, transform(shift, by -> share_{k} * by) AS given_way, {zeros} AS residual,
+            variance_{k} AS variance, share_{k} * share_{k} / diagonal AS from_store)"""
+            for k, kind in enumerate(self.kinds[1:])
+        )
+        return aggregate(
+            lookup(links, stores, STORE).selectExpr(f"inline({array_of([of_store, *of_associate])})"),
+            ENTITY,
+            totals=self._each(lambda j: f"sum(totals[{j}])"),
+            effects=self._each(lambda j: f"min(alone[{j}]) - sum(given_way[{j}])"),
+            residual=self._each(lambda j: f"min(residual[{j}])"),
+            variance="min(variance) + sum(from_store)",
+        )
 
 
-def store_and_associate_effects(
-    rows: DataFrame, prior_hours: float = PRIOR_HOURS, max_collected_pairs: int = MAX_COLLECTED_PAIRS
-) -> DataFrame:
+def store_and_associate_effects(rows: DataFrame, prior_hours: float = PRIOR_HOURS) -> DataFrame:
     """Each store's and associate's shift of hourly sales from the hours-weighted overall mean."""
     pairs = materialize(
         aggregate(
@@ -75,12 +214,9 @@ def store_and_associate_effects(
             sales=f"sum(goal_hours * {TARGET})",
         )
     )
-    n_pairs, overall_mean = pairs.selectExpr("count(1)", ratio("sum(sales)", "sum(hours)")).first()
-    mean = double_literal(overall_mean)
-    centred = pairs.selectExpr(
-        *PAIR, "double(hours) AS weight", f"array(sales - {mean} * hours) AS totals"
-    )
-    system = CrossedSystem(centred, n_pairs, 1, dict.fromkeys(ID_COLUMNS, prior_hours))
+    mean = double_literal(pairs.selectExpr(ratio("sum(sales)", "sum(hours)")).first()[0])
+    centred = f"coalesce({ratio('sales', 'hours')} - {mean}, 0)"
+    system = CrossedSystem(pairs, "hours", [centred], dict.fromkeys(ID_COLUMNS, prior_hours))
     kinds = ", ".join(f"'{kind}', {column}" for kind, column in ID_COLUMNS.items())
     entities = aggregate(
         pairs.selectExpr(f"stack(2, {kinds}) AS (entity_kind, entity_id)", "n_rows", "hours"),
@@ -88,155 +224,11 @@ def store_and_associate_effects(
         n_rows="sum(n_rows)",
         total_hours=money_sum("hours"),
     )
-    return entities.join(system.solve(max_collected_pairs), list(ENTITY)).selectExpr(
+    return entities.join(system.solve(reduction=1e-7), list(ENTITY)).selectExpr(
         *ENTITY, "n_rows", "total_hours", f"{mean} AS overall_mean", "effects[0] AS effect"
     )
 
 
-def _solve_distributed(system: CrossedSystem) -> DataFrame:
-    each = system.each
-    store_penalty, associate_penalty = (double_literal(system.penalties[kind]) for kind in ID_COLUMNS)
-    summed_totals = each(lambda j: f"sum(totals[{j}])")
-
-    pairs = materialize(system.pairs)
-    associates = aggregate(
-        pairs, ASSOCIATE, own_weight=f"sum(weight) + {associate_penalty}", own_totals=summed_totals
-    )
-    links = materialize_as_table(
-        lookup(pairs, associates, ASSOCIATE).selectExpr("*", "weight / own_weight AS share")
-    )
-    equations = aggregate(
-        links,
-        STORE,
-        totals=summed_totals,
-        own_weight=f"sum(weight) + {store_penalty}",
-        diagonal=f"sum(weight * (1 - share)) + {store_penalty}",
-        residual=each(lambda j: f"sum(totals[{j}] - share * own_totals[{j}])"),
-    )
-    stores = _conjugate_gradients(system, equations, links.select(*PAIR, "weight", "share"))
-
-    at_stores = lookup(links, stores.select(*STORE, "effects", "diagonal"), STORE)
-    associates = aggregate(
-        at_stores,
-        [*ASSOCIATE, "own_weight"],
-        totals=summed_totals,
-        effects=each(lambda j: f"sum(totals[{j}] - weight * effects[{j}]) / own_weight"),
-        variance="1 / own_weight + sum(share * share / diagonal)",
-    )
-    stores = stores.selectExpr("'store'", *STORE, "totals", "effects", "1 / diagonal")
-    both = stores.union(associates.selectExpr("'associate'", "* EXCEPT (own_weight)"))
-    return materialize_as_table(both.toDF(*ENTITY, "totals", "effects", "variance"))
-
-
-def _conjugate_gradients(system: CrossedSystem, equations: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``effects`` to the store equations. A step writes one table and collects a few sums."""
-    each = system.each
-
-    def moved(start: str, by: np.ndarray, along: str) -> str:
-        return each(lambda j: f"{start.format(j=j)} + {double_literal(by[j])} * {along}[{j}]")
-
-    fixed = (*STORE, "totals", "own_weight", "diagonal")
-    stores = equations.selectExpr(
-        "*",
-        f"{each(lambda _: '0D')} AS effects",
-        f"{each(lambda j: f'residual[{j}] / diagonal')} AS direction",
-    )
-    target = None
-    for _ in range(_MAX_STEPS):
-        stores = materialize_as_table(_with_image(system, stores, links))
-        sums = stores.selectExpr(
-            each(lambda j: f"sum(residual[{j}] * residual[{j}] / diagonal)"),
-            each(lambda j: f"sum(direction[{j}] * image[{j}])"),
-            each(lambda j: f"sum(residual[{j}] * image[{j}] / diagonal)"),
-            each(lambda j: f"sum(image[{j}] * image[{j}] / diagonal)"),
-        ).first()
-        size, curvature, overlap, image_size = np.nan_to_num(np.array(sums, dtype=float))
-        length = _divide(size, curvature)
-        new_size = np.maximum(size - 2 * length * overlap + length**2 * image_size, 0)
-        stores = stores.selectExpr(
-            *fixed,
-            "direction",
-            f"{moved('effects[{j}]', length, 'direction')} AS effects",
-            f"{moved('residual[{j}]', -length, 'image')} AS residual",
-        )
-        target = size * _RESIDUAL_REDUCTION**2 if target is None else target
-        if (new_size <= target).all():
-            return stores
-        direction = moved("residual[{j}] / diagonal", _divide(new_size, size), "direction")
-        stores = stores.selectExpr(*fixed, "effects", "residual", f"{direction} AS direction")
-    raise ArithmeticError("The store effects did not converge")
-
-
-def _with_image(system: CrossedSystem, stores: DataFrame, links: DataFrame) -> DataFrame:
-    """Apply the store equations to ``direction``: out to the associates and back to the stores."""
-    each = system.each
-    outward = lookup(links, stores.select(*STORE, "direction"), STORE)
-    reached = aggregate(outward, ASSOCIATE, pull=each(lambda j: f"sum(weight * direction[{j}])"))
-    back = lookup(links, reached, ASSOCIATE)
-    returned = aggregate(back, STORE, pull=each(lambda j: f"sum(share * pull[{j}])"))
-    image = each(lambda j: f"own_weight * direction[{j}] - pull[{j}]")
-    return stores.join(returned, "store_number").selectExpr("* EXCEPT (pull)", f"{image} AS image")
-
-
-def _solve_collected(system: CrossedSystem) -> DataFrame:
-    """The same equations as :func:`_solve_distributed`, on arrays with one entry per pair."""
-    pairs = system.pairs.toArrow()
-    stores, associates = (_Entities(pairs[column]) for column in PAIR)
-    weight = pairs["weight"].to_numpy()[:, None]
-    totals = pairs["totals"].combine_chunks().flatten().to_numpy().reshape(-1, system.width)
-
-    store_weight = stores.sum(weight) + system.penalties["store"]
-    associate_weight = associates.sum(weight) + system.penalties["associate"]
-    share = weight / associate_weight[associates.of_pair]
-    diagonal = store_weight - stores.sum(weight * share)
-
-    def via_associates(values: np.ndarray) -> np.ndarray:
-        return stores.sum(share * associates.sum(values)[associates.of_pair])
-
-    residual = stores.sum(totals) - via_associates(totals)
-    store_effects, direction = np.zeros_like(residual), residual / diagonal
-    size = (residual * direction).sum(axis=0)
-    target = size * _RESIDUAL_REDUCTION**2
-    while (size > target).any():
-        image = store_weight * direction - via_associates(weight * direction[stores.of_pair])
-        length = _divide(size, (direction * image).sum(axis=0))
-        store_effects += length * direction
-        residual -= length * image
-        size, previous_size = (residual**2 / diagonal).sum(axis=0), size
-        direction = residual / diagonal + _divide(size, previous_size) * direction
-
-    own_effects = associates.sum(totals - weight * store_effects[stores.of_pair]) / associate_weight
-    own_variance = 1 / associate_weight + associates.sum(share**2 / diagonal[stores.of_pair])
-    solved = [
-        stores.table("store", stores.sum(totals), store_effects, 1 / diagonal),
-        associates.table("associate", associates.sum(totals), own_effects, own_variance),
-    ]
-    return system.pairs.sparkSession.createDataFrame(pa.concat_tables(solved))
-
-
-class _Entities:
-    """The distinct ids on one side of the pairs, and which of them each pair has."""
-
-    def __init__(self, column: pa.ChunkedArray):
-        encoded = column.combine_chunks().dictionary_encode()
-        self.ids, self.of_pair = encoded.dictionary, encoded.indices.to_numpy()
-
-    def sum(self, values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self.of_pair, column) for column in values.T], axis=1)
-
-    def table(self, kind: str, totals: np.ndarray, effects: np.ndarray, variance: np.ndarray) -> pa.Table:
-        offsets = np.arange(0, totals.size + 1, totals.shape[1])
-        return pa.table(
-            {
-                "entity_kind": pa.repeat(kind, len(self.ids)),
-                "entity_id": self.ids,
-                "totals": pa.ListArray.from_arrays(offsets, totals.ravel()),
-                "effects": pa.ListArray.from_arrays(offsets, effects.ravel()),
-                "variance": variance.ravel(),
-            }
-        )
-
-
 def _divide(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """A response that is already solved exactly takes steps of length 0."""
     return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 0)

@@ -15,13 +15,15 @@ BASIS_SIZE = len(KNOTS) - 1
 class Spline:
     """A curve of ``column`` that bends between ``low`` and ``low + span`` and is straight outside.
 
-    ``offsets`` are subtracted from the basis functions, to centre the curve on the data.
+    ``offsets`` are subtracted from the basis functions, to centre the curve on the data. Without
+    ``bends`` it is a straight line.
     """
 
     column: str
     low: float
     span: float
     offsets: Sequence[float] = (0.0,) * BASIS_SIZE
+    bends: bool = True
 
     @classmethod
     def over(cls, column: str, low: float, high: float) -> "Spline":
@@ -36,8 +38,8 @@ class Spline:
             cubes = (f"pow(greatest({place} - {double_literal(k)}, 0), 3)" for k in (knot, 1.0))
             return f"({' - '.join(cubes)}) / {double_literal(1 - knot)}"
 
-        functions = [place, *(f"{bend(knot)} - {bend(KNOTS[-2])}" for knot in KNOTS[:-2])]
-        return [f"({f} - {double_literal(by)})" for f, by in zip(functions, self.offsets, strict=True)]
+        functions = [place, *(f"{bend(knot)} - {bend(KNOTS[-2])}" for knot in KNOTS[:-2] if self.bends)]
+        return [f"({function} - {double_literal(self.offsets[i])})" for i, function in enumerate(functions)]
 
 
 def wiggliness() -> np.ndarray:

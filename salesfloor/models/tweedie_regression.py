@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from salesfloor.functions.arithmetic import flag, linear_combination
 from salesfloor.functions.literals import array_of, double_literal
+from salesfloor.models import NotConverged
 from salesfloor.models.moments import cross_products
 from salesfloor.models.tweedie import POWER, Tweedie
 from salesfloor.operators.grouping import aggregate
@@ -29,7 +30,7 @@ LINEAR_TERMS = {
     **WEEKDAY_TERMS,
 }
 
-_MAX_PASSES = 60
+_MAX_PASSES = 200
 # Convergence is quadratic, so a step this small leaves an error near its square.
 _CONVERGED_STEP = 1e-6
 _NEGLIGIBLE = 1e-11
@@ -122,7 +123,7 @@ def _minimise(
         step = np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _CONVERGED_STEP:
             return best + step
-    return None
+    raise NotConverged(f"The coefficients had not settled after {_MAX_PASSES} passes")
 
 
 def _covariance(

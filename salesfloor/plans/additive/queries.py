@@ -2,30 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfloor.jobs.features import save_exploration_dataset
-from salesfloor.jobs.training import train_additive_model
+from salesfloor.functions.literals import double_literal
+from salesfloor.jobs import additive as jobs
 from salesfloor.models import NothingToLearn, additive_checks, additive_curves
 from salesfloor.models.additive import EFFECT_COLUMNS, AdditiveModel
 from salesfloor.models.additive_fit import fit_additive_model, usable_rows
 from salesfloor.models.crossed_effects import store_and_associate_effects
+from salesfloor.models.tweedie_density import with_log_likelihood
 from salesfloor.models.tweedie_regression import fit_linear_terms
-from salesfloor.plans.exploration.queries import regression_rows
+from salesfloor.plans.exploration.queries import exploration_dataset, regression_rows
 from salesfloor.plans.shared import ROW_ID_SCHEMA, empty_if_nothing_to_learn
 from salesfloor.session import run_together
 from salesfloor.settings import ROW_ID, TARGET
-from salesfloor.sources.tables import open_folder
 from salesfloor.workspace import scratch_folder
 
 _FIT_COLUMNS = (TARGET, "fitted", "intercept", *EFFECT_COLUMNS)
+_FITTED_SCHEMA = f"{ROW_ID_SCHEMA}, {TARGET} double, fitted double, tweedie_power double"
 _BAND_SCHEMA = "fitted double, lower_95 double, upper_95 double"
 
 
 @empty_if_nothing_to_learn(f"{ROW_ID_SCHEMA}, {', '.join(f'{c} double' for c in _FIT_COLUMNS)}")
 def additive_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each regression row's fitted productivity, taken apart into its effects; the model is saved."""
-    output = scratch_folder(spark, "additive")
-    snapshot = save_exploration_dataset(open_folder(spark, folder), f"{output}/selling_days.parquet")
-    return train_additive_model(snapshot, f"{output}/model").selectExpr(*ROW_ID, *_FIT_COLUMNS)
+    rows = _snapshot_rows(spark, folder)
+    return jobs.train_additive_model(rows, _model_path(spark)).predict(rows).selectExpr(*ROW_ID, *_FIT_COLUMNS)
+
+
+@empty_if_nothing_to_learn(jobs.SELECTION_SCHEMA)
+def additive_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether tenure needs a curve, a slope per weekday or one per associate; the best model is saved."""
+    return jobs.select_additive_model(_snapshot_rows(spark, folder), _model_path(spark))
+
+
+@empty_if_nothing_to_learn(f"{_FITTED_SCHEMA}, dispersion double, log_likelihood double")
+def additive_power_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's likelihood under the Tweedie power and dispersion that suit the data best."""
+    rows = _snapshot_rows(spark, folder)
+    model = jobs.train_additive_model(rows, _model_path(spark), power=None)
+    estimates = f"{double_literal(model.power)} AS tweedie_power", f"{double_literal(model.dispersion)} AS dispersion"
+    fitted = model.predict(rows).selectExpr(*ROW_ID, TARGET, "fitted", *estimates)
+    return with_log_likelihood(fitted, model.power, model.dispersion)
+
+
+@empty_if_nothing_to_learn(
+    f"{_FITTED_SCHEMA}, linear_predictor double, residual double, deviance_residual double, "
+    "rank_nbr bigint, normal_quantile double, rmse double, mape double"
+)
+def additive_residual_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of the saved model's residual and normal quantile plots; their histogram is stored."""
+    rows, path = _snapshot_rows(spark, folder), _model_path(spark)
+    jobs.train_additive_model(rows, path)
+    return jobs.check_additive_model(rows, path, scratch_folder(spark, "residual-histogram"))
+
+
+@empty_if_nothing_to_learn(
+    "grid_nbr int, ln_tenure double, partial_effect double, std_error double, lower_95 double, upper_95 double"
+)
+def tenure_partial_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What tenure by itself adds to log productivity in the saved model, with a confidence band."""
+    rows = _snapshot_rows(spark, folder)
+    return additive_curves.partial_effect(jobs.train_additive_model(rows, _model_path(spark)), rows)
 
 
 def additive_goal_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +75,7 @@ def additive_goal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return additive_checks.goal_backtest(fitted)
 
 
-@empty_if_nothing_to_learn(
-    "n_rows bigint, tweedie_power double, effective_df double, deviance double, "
-    "null_deviance double, adjusted_r_squared double, aic double"
-)
+@empty_if_nothing_to_learn(jobs.STATISTICS_SCHEMA)
 def additive_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the variation in productivity the additive model accounts for."""
     return additive_checks.fit_statistics(*_model_and_fit(spark, folder))
@@ -103,6 +136,14 @@ def store_associate_effects(spark: SparkSession, folder: str) -> DataFrame:
     return store_and_associate_effects(regression_rows(spark, folder))
 
 
+def _snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.additive_rows(exploration_dataset(spark, folder))
+
+
+def _model_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'additive')}/model"
+
+
 def _model_and_fit(spark: SparkSession, folder: str) -> tuple[AdditiveModel, DataFrame]:
     rows = usable_rows(regression_rows(spark, folder))
     model = fit_additive_model(rows)

@@ -74,10 +74,14 @@ class LoopState:
         folder = _unused_folder(spark, "state")
         release, path = folder.make_temporary_folder(), f"{folder.path}/data"
         rows.write.parquet(path)
-        self._release()
+        self.release()
         self._release = release
         return spark.read.schema(rows.schema).parquet(path)
 
+    def release(self) -> None:
+        """Drop the state, once nothing reads it any more."""
+        self._release()
+
 
 def _unused_folder(spark: SparkSession, label: str) -> Location:
     return Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")

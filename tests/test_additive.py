@@ -1,19 +1,24 @@
 """The regression models against dense solutions of the same problems, on simulated rows."""
 
 import math
+from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from salesfloor.models import NothingToLearn, additive_checks, additive_curves
+from salesfloor.jobs.additive import check_additive_model, select_additive_model
+from salesfloor.models import NotConverged, NothingToLearn, additive_checks, additive_curves
 from salesfloor.models.additive import EFFECT_COLUMNS, AdditiveModel
 from salesfloor.models.additive_fit import fit_additive_model, usable_rows
-from salesfloor.models.crossed_effects import ID_COLUMNS, PAIR, CrossedSystem, store_and_associate_effects
+from salesfloor.models.crossed_effects import ID_COLUMNS, SLOPE, CrossedSystem, store_and_associate_effects
 from salesfloor.models.splines import wiggliness
+from salesfloor.models.tweedie_density import log_density, with_log_likelihood
 from salesfloor.models.tweedie_regression import fit_linear_terms
-from salesfloor.operators.grouping import aggregate
+from salesfloor.session import run_together
 from salesfloor.settings import ASSOCIATE_DAY, TARGET
+from salesfloor.sources.stored import StoredTable
 from salesfloor.workspace import materialize
 from tests.comparing import assert_same_rows
 
@@ -24,6 +29,10 @@ def learning_curve(ln_tenure):
     return 0.8 * (1 - np.exp(-ln_tenure))
 
 
+def compound_sales(rng, mean):
+    return rng.gamma(rng.poisson(np.sqrt(mean) / 3), 3 * np.sqrt(mean))
+
+
 @pytest.fixture(scope="module")
 def days() -> pd.DataFrame:
     """Compound Poisson sales of Tweedie power 1.5, on which the start of the shift has no effect."""
@@ -48,7 +57,7 @@ def days() -> pd.DataFrame:
     ids = rng.normal(0, 0.3, N_STORES)[store] + rng.normal(0, 0.2, N_ASSOCIATES)[associate]
     others = 0.3 * frame.is_holiday_season + 0.2 * (frame.day_of_week == 6) + frame.store_manager_goal / 3e4
     frame["truth"] = np.exp(4 + learning_curve(frame.ln_tenure) + ids + others)
-    frame[TARGET] = rng.gamma(rng.poisson(np.sqrt(frame.truth) / 3), 3 * np.sqrt(frame.truth))
+    frame[TARGET] = compound_sales(rng, frame.truth)
     frame["gross_sales"] = frame[TARGET] * frame.goal_hours
     return frame
 
@@ -60,7 +69,7 @@ def rows(spark, days):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    return fit_additive_model(usable_rows(rows), tolerance=1e-5)
+    return fit_additive_model(usable_rows(rows))
 
 
 @pytest.fixture(scope="module")
@@ -86,19 +95,24 @@ def test_store_and_associate_effects_equal_the_dense_ridge_solution(rows, days):
     assert [found[entity].total_hours for entity in design.columns] == list(weighted.sum(axis=1))
 
 
-def test_the_distributed_solver_gives_what_the_collected_one_gives(rows):
-    totals = f"array(sum({TARGET}), sum(ln_tenure), 0D)"
-    pairs = materialize(aggregate(rows, PAIR, weight="double(count(1))", totals=totals))
-    system = CrossedSystem(pairs, pairs.count(), 3, {"store": 2.0, "associate": 7.0})
+def test_the_solver_with_slopes_and_a_warm_start_equals_the_dense_solution(rows, days):
+    penalties = {"store": 2.0, "associate": 7.0, SLOPE: 3.0}
+    blocks = {kind: indicators(days[column]) for kind, column in ID_COLUMNS.items()}
+    design = pd.concat({**blocks, SLOPE: blocks["associate"].mul(days.ln_tenure - 3, axis=0)}, axis=1)
+    weighted = design.T.to_numpy() * days.goal_hours.to_numpy()
+    equations = weighted @ design.to_numpy() + np.diag([penalties[kind] for kind, _ in design.columns])
+    totals = weighted @ np.column_stack([days[TARGET], days.hours_since_open, np.zeros(N_ROWS)])
 
-    def flat(solved):
-        entries = (f"{name}[{j}] AS {name}_{j}" for name in ("totals", "effects") for j in range(3))
-        return solved.selectExpr("entity_kind", "entity_id", "variance", *entries)
+    def column(solved, name):
+        found = {row[:2]: row[name] for row in solved.collect()}
+        return np.array([found[entity] for entity in design.columns])
 
-    distributed = system.solve(max_collected_pairs=0)
-    assert_same_rows(flat(distributed), flat(system.solve()))
-    # Only a result in files gives the next iteration of a fit a real size to plan with.
-    assert distributed.inputFiles()
+    system = CrossedSystem(rows, "goal_hours", [TARGET, "hours_since_open", "0"], penalties, "ln_tenure - 3")
+    rough = system.solve(0.5)
+    np.testing.assert_allclose(column(rough, "totals"), totals, atol=1e-6)
+    np.testing.assert_allclose(column(rough, "residual"), totals - equations @ column(rough, "effects"), atol=1e-6)
+    exact = np.linalg.solve(equations, totals)
+    np.testing.assert_allclose(column(system.solve(1e-7, rough), "effects"), exact, atol=1e-5)
 
 
 def test_linear_terms_equal_dense_reweighted_least_squares(rows, days):
@@ -192,6 +206,94 @@ def test_fit_statistics_follow_their_definitions(model, fitted):
     assert found.null_deviance == pytest.approx(deviance(y, y.mean()))
     unexplained = np.sum((y - frame.fitted) ** 2) / (N_ROWS - found.effective_df) / y.var()
     assert found.adjusted_r_squared == pytest.approx(1 - unexplained)
+    spread = np.log(2 * np.pi * model.dispersion * y[y > 0] ** 1.5).sum()
+    assert found.aic == pytest.approx(2 * found.effective_df + found.deviance / model.dispersion + spread)
+    exact = log_density(y.to_numpy(), frame.fitted.to_numpy(), 1.5, model.dispersion).sum()
+    assert found.aic == pytest.approx(2 * found.effective_df - 2 * exact, rel=0.01)
+
+
+def test_a_fit_that_has_not_settled_is_refused(rows):
+    with pytest.raises(NotConverged):
+        fit_additive_model(usable_rows(rows), max_iterations=1)
+
+
+@pytest.mark.parametrize(("power", "dispersion"), [(1.01, 2.0), (1.3, 40.0), (1.5, 6.0), (1.7, 0.01), (1.99, 0.5)])
+def test_the_density_equals_its_mixture_of_gamma_densities(power, dispersion):
+    mean, y = 90.0, np.array([0, 0.01, 3, 88.5, 700])
+    rate, shape = mean ** (2 - power) / (dispersion * (2 - power)), (2 - power) / (power - 1)
+    scale = mean / (rate * shape)
+
+    def term(value, n):
+        gamma = n * shape * math.log(value / scale) - value / scale - math.lgamma(n * shape) - math.log(value)
+        return n * math.log(rate) - rate - math.lgamma(n + 1) + gamma
+
+    expected = [np.logaddexp.reduce([term(value, n) for n in range(1, 5000)]) if value else -rate for value in y]
+    np.testing.assert_allclose(log_density(y, np.full(5, mean), power, dispersion), expected, atol=1e-5)
+
+
+def test_the_estimated_power_is_the_simulated_one_and_maximises_the_likelihood(spark, days):
+    rng, power, dispersion = np.random.default_rng(3), 1.3, 15.0
+    sales = rng.poisson(days.truth ** (2 - power) / (dispersion * (2 - power)))
+    y = rng.gamma(sales * (2 - power) / (power - 1), dispersion * (power - 1) * days.truth ** (power - 1))
+    rows = usable_rows(spark.createDataFrame(days.assign(**{TARGET: y})).repartition(2))
+    model = fit_additive_model(rows, power=None)
+    assert model.power == pytest.approx(power, abs=0.04)
+
+    frame = with_log_likelihood(model.predict(rows), model.power, model.dispersion).toPandas()
+    observed = frame[TARGET].to_numpy(), frame.fitted.to_numpy()
+    for shift, factor in ((0.02, 0.9), (-0.02, 1.1), (0, 1.05), (0, 0.95)):
+        nearby = log_density(*observed, model.power + shift, model.dispersion * factor)
+        assert nearby.sum() < frame.log_likelihood.sum()
+
+
+def test_selection_finds_associates_who_learn_at_their_own_rates_and_saves_that_model(spark, tmp_path, days):
+    rng = np.random.default_rng(5)
+    ln_tenure = rng.uniform(0, 4, N_ROWS)
+    own_rates = rng.normal(0, 0.2, N_ASSOCIATES)[days.sales_associate.astype(int)]
+    mean = np.exp(4 + learning_curve(ln_tenure) + own_rates * (ln_tenure - 2))
+    changed = days.assign(ln_tenure=ln_tenure, truth=mean, **{TARGET: compound_sales(rng, mean)})
+    rows = usable_rows(spark.createDataFrame(changed).repartition(2), "truth")
+
+    found = {row.candidate: row for row in select_additive_model(rows, str(tmp_path)).collect()}
+    assert [name for name, row in found.items() if row.is_best] == ["associate_slopes"]
+    assert found["base"].aic < found["linear_tenure"].aic
+    assert found["weekday_slopes"].effective_df - found["base"].effective_df == pytest.approx(6, abs=1.5)
+    frame = AdditiveModel.load(spark, str(tmp_path)).predict(rows).toPandas()
+    assert deviance(frame[TARGET], frame.fitted) == pytest.approx(found["associate_slopes"].deviance)
+    assert np.std(np.log(frame.fitted / frame.truth)) < 0.12
+
+
+def test_residual_checks_follow_their_definitions(spark, tmp_path, model, rows):
+    model.save(str(tmp_path / "model"))
+    named = rows.selectExpr("*", "row AS goal_row", "bigint(NULL) AS report_row")
+    frame = check_additive_model(named, str(tmp_path / "model"), str(tmp_path / "bins")).orderBy("rank_nbr").toPandas()
+    y, ordered = frame[TARGET], frame.deviance_residual
+    assert ordered.is_monotonic_increasing and (np.sign(ordered) == np.sign(y - frame.fitted)).all()
+    assert np.sum(ordered**2) == pytest.approx(deviance(y, frame.fitted))
+    np.testing.assert_allclose(frame.normal_quantile, [NormalDist().inv_cdf((n + 0.5) / N_ROWS) for n in range(N_ROWS)])
+    np.testing.assert_allclose(frame.rmse, np.sqrt(np.mean((y - frame.fitted) ** 2)))
+    np.testing.assert_allclose(frame.mape, 100 * np.mean(np.abs(1 - frame.fitted[y > 0] / y[y > 0])))
+    counts = {row.bin_nbr: row.n_rows for row in StoredTable(spark, str(tmp_path / "bins")).read().collect()}
+    assert [counts.get(number, 0) for number in range(1, 51)] == list(np.histogram(ordered, 50)[0])
+
+
+def test_the_partial_effect_is_the_centred_curve_and_its_band_holds_the_truth(model, rows, fitted):
+    frame, curve = fitted.orderBy("ln_tenure").toPandas(), additive_curves.partial_effect(model, rows).toPandas()
+    ends, centred = [0, -1], frame.tenure_effect - frame.tenure_effect.mean()
+    np.testing.assert_allclose(curve.ln_tenure, np.linspace(*frame.ln_tenure.iloc[ends], 100))
+    np.testing.assert_allclose(curve.partial_effect.iloc[ends], centred.iloc[ends])
+    basis = fitted.orderBy("ln_tenure").selectExpr(*model.design.terms["tenure"]).toPandas()
+    last = (basis - basis.mean()).iloc[-1].to_numpy()
+    assert curve.std_error.iloc[-1] ** 2 == pytest.approx(last @ model.covariance[1:4, 1:4] @ last)
+    truth = learning_curve(curve.ln_tenure) - learning_curve(frame.ln_tenure).mean()
+    assert truth.between(curve.lower_95, curve.upper_95).mean() > 0.8
+
+
+def test_the_start_curve_is_the_fitted_effect_up_to_the_latest_start(model, rows, fitted):
+    curve = additive_curves.effect_curve(model, additive_curves.typical_day(rows), "start")
+    of_rows = fitted.selectExpr("double(hours_since_open) AS hours_since_open", "start_effect").distinct()
+    assert curve.count() == 4 * 7 + 1
+    assert_same_rows(curve.where("hours_since_open % 1 = 0").select(of_rows.columns), of_rows)
 
 
 def test_the_backtest_sums_repeats_and_skips_days_with_a_missing_goal(fitted):
@@ -218,6 +320,21 @@ def test_term_tests_tell_real_effects_from_absent_ones(model):
     assert max(p_values.values()) < 0.05
 
 
+def test_p_values_of_weak_and_absent_id_effects_agree_with_permutations(spark, days):
+    def both_p_values(spread: float, seed: int) -> tuple[float, float]:
+        rng, associate = np.random.default_rng(seed), np.arange(N_ROWS) % 750
+        y = compound_sales(rng, np.exp(5 + rng.normal(0, spread, 750)[associate]))
+        rows = spark.createDataFrame(days.assign(sales_associate=associate.astype(str), **{TARGET: y}))
+        tests = additive_checks.term_tests(fit_additive_model(usable_rows(rows.repartition(2))))
+        orders = [y, *(rng.permutation(y) for _ in range(4000))]
+        observed, *shuffled = (np.var(np.bincount(associate, order)) for order in orders)
+        return tests.where("term = 'associate'").first().p_value, np.mean(np.array(shuffled) >= observed)
+
+    weak, absent = run_together(spark, partial(both_p_values, 0.15, 3), partial(both_p_values, 0.0, 2))
+    assert weak[1] < 0.05 and weak[0] == pytest.approx(weak[1], abs=0.01)
+    assert absent[1] > 0.1 and absent[0] == pytest.approx(absent[1], abs=0.15)
+
+
 @pytest.mark.parametrize(("statistic", "freedom"), [(3.841, 1), (5.991, 2), (18.307, 10), (1074.679, 1000)])
 def test_chi_square_tails_match_the_tables(statistic, freedom):
     assert additive_checks.chi_square_tail(statistic, freedom) == pytest.approx(0.05, abs=0.003)
