@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from salesfloor.functions.arithmetic import band
 from salesfloor.functions.literals import array_of, double_literal
 from salesfloor.operators.grouping import aggregate, stack_columns
+from salesfloor.operators.joins import lookup
 from salesfloor.operators.ordering import QUARTILES, exact_quantiles
+from salesfloor.workspace import materialize
 
 # Sales from this quantile on are bulk orders and booking errors rather than selling.
 EXTREME_PROBABILITY = 0.99999
@@ -117,6 +119,13 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataF
     )
 
 
+def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in every ``category`` of each ``feature``, null included, and its number of other levels."""
+    values = stack_columns(rows.selectExpr(*(f"string({name}) AS {name}" for name in columns)), columns)
+    counts = materialize(aggregate(values.toDF("feature", "category"), ["feature", "category"], n_rows="count(1)"))
+    return lookup(counts, aggregate(counts, ["feature"], n_levels="count(category)"), ["feature"])
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of each pair of columns over the complete rows; null for a constant."""
     values = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)).dropna()

@@ -20,6 +20,20 @@ SUMMARISED = (
     "tenure_months",
     "hours_since_open",
 )
+CATEGORICAL = (
+    "store_number",
+    "sales_associate",
+    "chnl_desc",
+    "region_desc",
+    "district_desc",
+    "year_nbr",
+    "month_nbr",
+    "week_of_year",
+    "day_of_week",
+    "is_weekend",
+    "is_holiday_season",
+    "seasonal_hire",
+)
 CORRELATED = (
     "hours_since_open",
     "is_holiday_season",
@@ -62,6 +76,13 @@ def productivity_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.histograms(rows, rows.columns)
 
 
+def category_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many regression rows each level of each categorical column has, to expose thin levels."""
+    days = associate_days.exploration_dataset(open_folder(spark, folder))
+    rows = features.regression_rows(days, "month_nbr", "week_of_year", "region_desc", "district_desc")
+    return distributions.level_counts(rows.selectExpr("*", "year(business_date) AS year_nbr"), CATEGORICAL)
+
+
 def predictor_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations among the regression inputs and the target."""
     return distributions.correlations(regression_rows(spark, folder), CORRELATED)
