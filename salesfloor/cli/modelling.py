@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.cli import options
 from salesfloor.cli.options import (
+    ALPHA,
     EXPORTS,
     FEATURES,
     MODEL,
@@ -19,23 +20,23 @@ from salesfloor.cli.options import (
     option,
     required,
 )
-from salesfloor.jobs import scoring, training
+from salesfloor.jobs import additive, scoring, training
 from salesfloor.models.inputs import model_rows
 from salesfloor.models.productivity import STANDARD_SETTINGS
-from salesfloor.models.registry import ModelRegistry
-from salesfloor.models.tuning import FULL_SEARCH, N_TRIALS, QUICK_SEARCH
+from salesfloor.models.registry import PRODUCTION, ModelRegistry
+from salesfloor.models.tuning import N_TRIALS
 from salesfloor.models.tweedie import POWER
-from salesfloor.operators import allocation
 from salesfloor.settings import SEED
-from salesfloor.sources.snapshots import read_rows
-from salesfloor.sources.stored import MONTHLY, StoredTable
+from salesfloor.sources.snapshots import is_stored_table, read_rows
+from salesfloor.sources.stored import STORE_DAYS, StoredTable
 from salesfloor.workspace import materialize
 
 STAGE = option("--stage", "stage that the new version is promoted to")
-ALPHA = option("--alpha", "weight of the forecast against hours", type=float, default=allocation.ALPHA)
+SNAPSHOT = required("--snapshot", "the data set that the explore job saved")
+NEW_MODEL = required("--model", "new folder for the model")
+TWEEDIE_POWER = option("--power", "Tweedie power, between 1 and 2", type=float, default=POWER)
 SEARCH = (
     option("--trials", "number of settings to try", type=int, default=N_TRIALS),
-    option("--quick", "try small, shallow ensembles only", action="store_true"),
     option("--seed", "seed of the search and the trees", type=int, default=SEED),
     STAGE,
 )
@@ -99,7 +100,7 @@ def score(spark: SparkSession, given: Namespace) -> DataFrame | None:
 def compare(spark: SparkSession, given: Namespace) -> None:
     """Report assigned goals, the model's goals and actual sales."""
     scoring.comparison_report(
-        options.features(spark, given),
+        options.features(spark, given, options.selection(given)),
         options.model(spark, given),
         given.output,
         selection=options.selection(given),
@@ -113,24 +114,71 @@ def compare(spark: SparkSession, given: Namespace) -> None:
 @command(*FEATURES, *MODEL, *SELECTION, required("--table", "folder of the predictions table"))
 def score_new(spark: SparkSession, given: Namespace) -> None:
     """Add predictions for the feature rows that the table lacks; meant to run every night."""
-    features, model = options.features(spark, given), options.model(spark, given)
-    predictions = StoredTable(spark, given.table, MONTHLY)
-    scoring.score_new_rows(features, model, predictions, options.selection(given))
+    is_whole_table = is_stored_table(given.features) and not given.where
+    features = StoredTable(spark, given.features) if is_whole_table else options.features(spark, given)
+    predictions = StoredTable(spark, given.table, STORE_DAYS)
+    scoring.score_new_rows(features, options.model(spark, given), predictions, options.selection(given))
 
 
-@command(
-    required("--snapshot", "the data set that the explore job saved"),
-    required("--model", "new folder for the model"),
-    option("--power", "Tweedie power, between 1 and 2", type=float, default=POWER),
-)
+@command(*FEATURES, REGISTRY, option("--model", "stage or version", default=PRODUCTION), *PERIODS)
+def evaluate(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Record a saved model's RMSE, MAE and R squared on the training period and the holdout."""
+    rows = model_rows(options.features(spark, given), options.periods(given))
+    return training.evaluate_model(rows, ModelRegistry(spark, given.registry), options.stage_or_version(given.model))
+
+
+@command(*FEATURES, *MODEL, *SELECTION, *OUTPUT)
+def explain(spark: SparkSession, given: Namespace) -> DataFrame | None:
+    """Show which inputs raise or lower a saved model's prediction of the selected associate-days."""
+    selection = options.selection(given)
+    reasons = scoring.explain_rows(options.features(spark, given, selection), options.model(spark, given), selection)
+    return options.write_or_show(reasons, given)
+
+
+@command(SNAPSHOT, NEW_MODEL, TWEEDIE_POWER, option("--estimate-power", "ignore --power", action="store_true"))
 def fit_additive(spark: SparkSession, given: Namespace) -> None:
     """Fit and save the additive model of tenure, timing, store and associate effects."""
-    training.train_additive_model(read_rows(spark, given.snapshot), given.model, given.power)
+    power = None if given.estimate_power else given.power
+    additive.train_additive_model(_additive_rows(spark, given), given.model, power)
 
 
-def _search(given: Namespace) -> training.Search:
-    space = QUICK_SEARCH if given.quick else FULL_SEARCH
-    return training.Search(given.trials, space, given.seed, given.stage)
+@command(SNAPSHOT, NEW_MODEL, TWEEDIE_POWER)
+def select_additive(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Compare four ways for tenure to enter the additive model, and save the best."""
+    return additive.select_additive_model(_additive_rows(spark, given), given.model, given.power)
 
 
-COMMANDS = (train, tune, build_and_tune, promote, score, compare, score_new, fit_additive)
+@command(
+    SNAPSHOT,
+    required("--model", "folder of a saved additive model"),
+    required("--histogram", "stored table for the histogram of the residuals"),
+    *OUTPUT,
+)
+def check_additive(spark: SparkSession, given: Namespace) -> DataFrame | None:
+    """List a saved additive model's deviance residuals against their normal quantiles."""
+    checks = additive.check_additive_model(_additive_rows(spark, given), given.model, given.histogram)
+    return options.write_or_show(checks, given)
+
+
+def _additive_rows(spark: SparkSession, given: Namespace) -> DataFrame:
+    return additive.additive_rows(read_rows(spark, given.snapshot))
+
+
+def _search(given: Namespace) -> training.Search:
+    return training.Search(given.trials, seed=given.seed, stage=given.stage)
+
+
+COMMANDS = (
+    train,
+    tune,
+    build_and_tune,
+    promote,
+    evaluate,
+    explain,
+    score,
+    compare,
+    score_new,
+    fit_additive,
+    select_additive,
+    check_additive,
+)

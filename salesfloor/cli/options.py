@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesfloor.models.productivity import ProductivityModel
 from salesfloor.models.registry import PRODUCTION, ModelRegistry
-from salesfloor.operators.gates import Selection, id_list
+from salesfloor.operators import allocation
+from salesfloor.operators.gates import EVERYTHING, Selection, id_list
 from salesfloor.settings import Periods
 from salesfloor.sources.snapshots import read_rows, write_rows
 from salesfloor.sources.tables import RetailTables, open_catalog, open_folder
@@ -64,6 +65,7 @@ def required(flag: str, description: str) -> Option:
 
 EXPORTS = required("--exports", f"folder of <export>.parquet, or {DATABASE_PREFIX}<name>")
 REGISTRY = required("--registry", "folder of model versions")
+ALPHA = option("--alpha", "weight of the forecast against hours", type=float, default=allocation.ALPHA)
 OVERWRITE = option("--overwrite", "replace an existing output", action="store_true")
 OUTPUT = (option("--output", "a .csv, .parquet or .pq path, or table:<name>"), OVERWRITE)
 PERIODS = tuple(
@@ -72,7 +74,7 @@ PERIODS = tuple(
 )
 FEATURES = (
     required("--features", "stored table, snapshot or table:<name> with the feature rows"),
-    option("--where", "SQL condition on the feature rows"),
+    option("--where", "SQL condition; one on the date alone prunes partitions", action="append", default=[]),
 )
 MODEL = (
     option("--registry", "folder of model versions"),
@@ -98,17 +100,21 @@ def periods(arguments: Namespace) -> Periods:
     return Periods(**{day.name: getattr(arguments, day.name) for day in fields(Periods)})
 
 
-def features(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """The feature rows that ``--features`` and ``--where`` name."""
-    return read_rows(spark, arguments.features, arguments.where)
+def features(spark: SparkSession, arguments: Namespace, chosen: Selection = EVERYTHING) -> DataFrame:
+    """The chosen feature rows that ``--features`` and ``--where`` name."""
+    return read_rows(spark, arguments.features, *arguments.where, *chosen.conditions())
 
 
 def model(spark: SparkSession, arguments: Namespace) -> ProductivityModel:
     """The model that ``--registry`` and ``--model`` name."""
-    name = arguments.model
     if arguments.registry is None:
-        return ProductivityModel.load(spark, name)
-    return ModelRegistry(spark, arguments.registry).load(int(name) if name.isdigit() else name)
+        return ProductivityModel.load(spark, arguments.model)
+    return ModelRegistry(spark, arguments.registry).load(stage_or_version(arguments.model))
+
+
+def stage_or_version(name: str) -> str | int:
+    """Digits name a version, and anything else a stage."""
+    return int(name) if name.isdigit() else name
 
 
 def selection(arguments: Namespace) -> Selection:

@@ -4,8 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from salesfloor.functions.literals import array_of
 from salesfloor.models.inputs import INPUT_NAMES, inference_rows
 from salesfloor.models.productivity import ProductivityModel
+from salesfloor.models.shapley import prediction_contributions
 from salesfloor.operators.allocation import ALPHA, allocate_blended
 from salesfloor.operators.comparison import KEY_FACTORS, compare_goals
 from salesfloor.operators.distributions import summarise
@@ -88,29 +90,62 @@ def comparison_report(
 
 
 def score_new_rows(
-    features: DataFrame,
+    features: DataFrame | StoredTable,
     model: ProductivityModel,
     predictions: StoredTable,
     selection: Selection = EVERYTHING,
 ) -> int:
     """Append predictions for the selected rows that the table lacks, and return the run's number.
 
-    What is missing is decided from the table itself. A run that stopped halfway is therefore
-    completed by the next, under the same number, and no row is ever scored twice.
+    Of a stored feature table, only the partitions are read that were written since the last run or hold
+    rows that its selection left out. Of the predictions, only those of the same days are. A run is
+    recorded together with its rows, so a stop neither loses nor doubles any.
     """
-    require_columns(features, [*ROW_ID, *ASSOCIATE_DAY], "row id")
-    run_nbr = predictions.progress().get("runs", 0) + 1
+    progress = predictions.progress()
+    run_nbr, seen = progress.get("runs", 0) + 1, {}
+    if isinstance(features, StoredTable):
+        features, seen = _unseen_rows(features, progress, selection)
+    identity = [*ROW_ID, *ASSOCIATE_DAY]
+    require_columns(features, identity, "row id")
     new_rows = selection.apply(features)
     if predictions.exists():
-        known = predictions.read().select(*ROW_ID)
-        new_rows = lookup(new_rows, known, ROW_ID, "anti", nulls_match=True)
-    scored = model.predict(new_rows).selectExpr(
-        *ROW_ID, *ASSOCIATE_DAY, f"{run_nbr} AS run_nbr", PREDICTION
-    )
-    predictions.append(scored, runs=run_nbr)
+        same_days = predictions.partitioning and predictions.partitioning.partitions_of(new_rows)
+        known = predictions.read(same_days).select(identity)
+        new_rows = lookup(new_rows, known, identity, "anti", nulls_match=True)
+    scored = model.predict(new_rows).selectExpr(*identity, f"{run_nbr} AS run_nbr", PREDICTION)
+    predictions.append(scored, runs=run_nbr, **seen)
     return run_nbr
 
 
+def explain_rows(features: DataFrame, model: ProductivityModel, selection: Selection) -> DataFrame:
+    """Why the model predicts what it does: a row per selected associate-day and input that moves it.
+
+    ``rank_nbr`` orders a day's inputs by the size of their Shapley ``contribution``.
+    """
+    identity = [*ROW_ID, *ASSOCIATE_DAY]
+    require_columns(features, identity, "row id")
+    wide = prediction_contributions(model, selection.apply(features), identity)
+    parts = array_of(
+        f"struct(-abs(contribution_{name}) AS size, '{name}' AS feature, contribution_{name} AS contribution)"
+        for name in model.encoder.column_names
+    )
+    ranked = wide.selectExpr("*", f"posexplode(sort_array({parts})) AS (place, part)")
+    return ranked.where("place = 0 OR part.contribution != 0").selectExpr(
+        *identity, PREDICTION, "base_value", "place + 1 AS rank_nbr", "part.feature", "part.contribution"
+    )
+
+
+def _unseen_rows(features: StoredTable, progress: dict, selection: Selection) -> tuple[DataFrame, dict]:
+    """The rows that may lack a prediction, and what the next run needs to find its own."""
+    writes, layout = features.writes(), features.stored_partitioning()
+    if layout is None:
+        return features.read(), {}
+    new_writes = writes.keys() - set(progress.get("seen_writes", ()))
+    rows = features.read(set(progress.get("left_out", ())).union(*map(writes.get, new_writes)))
+    left_out = layout.partitions_of(rows.where(f"({selection.condition()}) IS NOT TRUE"))
+    return rows, {"seen_writes": sorted(writes), "left_out": sorted(left_out)}
+
+
 def _scored(features: DataFrame, model: ProductivityModel, *optional: str) -> DataFrame:
     """Predict once and store what the allocation reads, with those optional columns that exist."""
     predicted = model.predict(features)

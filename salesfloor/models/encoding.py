@@ -45,6 +45,7 @@ class Encoder:
         target_means: What an unseen category gets, in the same order as the encodings.
         seen_levels: The indicator columns whose level occurred in training.
         table_bytes: The measured size of each feature's categories.
+        with_nulls: The places, among the encoded inputs, of those that were null in a training row.
     """
 
     inputs: Sequence[ModelInput]
@@ -52,6 +53,7 @@ class Encoder:
     target_means: Sequence[float | None]
     seen_levels: Sequence[str]
     table_bytes: Mapping[str, int]
+    with_nulls: Sequence[int]
 
     @property
     def column_names(self) -> list[str]:
@@ -96,6 +98,7 @@ class Encoder:
                 "target_means": self.target_means,
                 "seen_levels": self.seen_levels,
                 "table_bytes": self.table_bytes,
+                "with_nulls": self.with_nulls,
             }
         )
 
@@ -167,6 +170,9 @@ def extreme_associate_levels(base: DataFrame, encoder: Encoder) -> DataFrame:
 def _fit(rows: DataFrame, inputs: Sequence[ModelInput], n_blocks: int) -> Encoder:
     moments = array_of(_moments_without(block) for block in range(n_blocks + 1))
     seen = array_of(f"if(bool_or({test}), '{n}', NULL)" for n, test in _indicators(inputs).items())
+    places = {c.name: encoded_names(inputs).index(c.name) for c in _encoded_as(inputs, "numeric")}
+    nulls = array_of(f"if(bool_or({name} IS NULL), {place}, NULL)" for name, place in places.items())
+    summary = aggregate(rows, [], moments=moments, seen=seen, with_nulls=f"array_compact({nulls})")
     names = [model_input.name for model_input in _encoded_as(inputs, "target")]
     values = stack_columns(rows, names, TARGET, "block_nbr")
 
@@ -174,9 +180,7 @@ def _fit(rows: DataFrame, inputs: Sequence[ModelInput], n_blocks: int) -> Encode
         table = materialize(aggregate(values, ["measure", "value"], moments=moments))
         return table, dict(aggregate(table, ["measure"], size=table_size("value")).collect())
 
-    overall, (table, table_bytes) = run_together(
-        rows.sparkSession, aggregate(rows, [], moments=moments, seen=seen).first, category_moments
-    )
+    overall, (table, table_bytes) = run_together(rows.sparkSession, summary.first, category_moments)
     shrunk = (_shrunk(f"moments[{b}]", m.mean, m.variance) for b, m in enumerate(overall.moments))
     categories = table.selectExpr(
         "measure AS feature",
@@ -186,7 +190,7 @@ def _fit(rows: DataFrame, inputs: Sequence[ModelInput], n_blocks: int) -> Encode
         f"{array_of(shrunk)} AS encodings",
     )
     means = [block.mean for block in overall.moments]
-    return Encoder(inputs, categories, means, list(filter(None, overall.seen)), table_bytes)
+    return Encoder(inputs, categories, means, list(filter(None, overall.seen)), table_bytes, overall.with_nulls)
 
 
 def _moments_without(block: int) -> str:

@@ -42,9 +42,15 @@ class ModelRegistry:
 
     def load(self, stage_or_version: str | int = PRODUCTION) -> ProductivityModel:
         """Read a model by the name of its stage or the number of its version."""
-        is_stage = isinstance(stage_or_version, str)
-        version = self.version_in(stage_or_version) if is_stage else stage_or_version
-        return ProductivityModel.load(self.spark, self.path_of(version))
+        return ProductivityModel.load(self.spark, self.path_of(self.version_of(stage_or_version)))
+
+    def version_of(self, stage_or_version: str | int) -> int:
+        """The number of a version that is given by its stage, or already by its number."""
+        return self.version_in(stage_or_version) if isinstance(stage_or_version, str) else stage_or_version
+
+    def evaluation(self, version: int) -> Location:
+        """The file with the metrics of a version's latest evaluation."""
+        return Location(self.spark, f"{self.folder}/evaluations/{version}.json")
 
     def notes(self, version: int) -> dict:
         """A version's input columns and whatever was noted when it was registered."""

@@ -6,7 +6,7 @@ per other input on the path: t where the row meets that input's splits, plus (1
 of training rows that do. Gauss-Legendre quadrature gives the integral exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesfloor.functions.literals import double_literal
 from salesfloor.models.boosting import complete_inputs, with_vector
 from salesfloor.models.encoding import ENCODED
-from salesfloor.models.leaves import Leaf, collect_leaves, input_matrix
+from salesfloor.models.leaves import Leaf, broadcast_nodes, input_matrix, leaves_of
 from salesfloor.models.productivity import ProductivityModel
 from salesfloor.session import ship_with_tasks, spread_out
 from salesfloor.settings import PREDICTION
@@ -33,17 +33,17 @@ def prediction_contributions(
     logarithm.
     """
     names = model.encoder.column_names
-    leaves = collect_leaves(model.trees.nodes(features.sparkSession))
-    base_value = model.trees.base_score + sum(leaf.value * leaf.share.prod() for leaf in leaves)
+    nodes = broadcast_nodes(model.nodes())
+    base_value = model.trees.base_score + sum(leaf.value * leaf.share.prod() for leaf in leaves_of(nodes.value))
 
     @F.arrow_udf("array<double>")
     def explain(batch: pa.Array) -> pa.Array:
-        shares = _contributions(input_matrix(batch), leaves).T
+        shares = _contributions(input_matrix(batch), leaves_of(nodes.value)).T
         return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(names)), shares.ravel())
 
     encoded = spread_out(model.encoder.encode(features).select(*carried, ENCODED))
     explained = encoded.withColumn("_shares", explain(complete_inputs(len(names))))
-    return model.trees.predict(with_vector(explained, len(names))).selectExpr(
+    return model.trees.predict(with_vector(explained, model.encoder)).selectExpr(
         *carried,
         PREDICTION,
         f"{double_literal(base_value)} AS base_value",
@@ -51,17 +51,17 @@ def prediction_contributions(
     )
 
 
-def _contributions(matrix: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
+def _contributions(matrix: np.ndarray, leaves: Iterable[Leaf]) -> np.ndarray:
     """The contributions for an input matrix, in its shape.
 
     What a leaf contributes depends only on which of its limits a row meets, so it is worked out
     once for each such pattern and then looked up.
     """
     totals = np.zeros(matrix.shape)
-    depth = max(len(leaf.inputs) for leaf in leaves)
-    points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
-    t = (points[:, None, None] + 1) / 2
+    rules = [np.polynomial.legendre.leggauss(depth // 2 + 1) for depth in range(len(matrix) + 1)]
     for leaf in leaves:
+        points, weights = rules[len(leaf.inputs)]
+        t = (points[:, None, None] + 1) / 2
         bits = np.arange(len(leaf.inputs), dtype=np.int32)[:, None]
         patterns = np.arange(2 ** len(leaf.inputs)) >> bits & 1
         factors = t * patterns + (1 - t) * leaf.share[:, None]

@@ -40,8 +40,13 @@ def with_errors(rows: DataFrame, prediction: str = PREDICTION) -> DataFrame:
     )
 
 
-def error_metrics(rows: DataFrame, by: Sequence[str] = (), prediction: str = PREDICTION) -> DataFrame:
-    """MAE, RMSE, MAPE (over positive actuals) and R squared, overall or for each group."""
+def error_metrics(
+    rows: DataFrame, by: Sequence[str] = (), prediction: str = PREDICTION, **more: str
+) -> DataFrame:
+    """MAE, RMSE, MAPE (over positive actuals) and R squared, overall or for each group.
+
+    ``more`` names further aggregates of ``actual``, ``forecast`` and ``miss``.
+    """
     errors = rows.selectExpr(
         *by,
         f"double({TARGET}) AS actual",
@@ -60,6 +65,7 @@ def error_metrics(rows: DataFrame, by: Sequence[str] = (), prediction: str = PRE
         mape_rows="count_if(actual > 0)",
         mape="100 * avg(if(actual > 0, abs(miss) / actual, NULL))",
         r_squared=f"if(min(actual) < max(actual), 1 - {unexplained}, NULL)",
+        **more,
     )
 
 

@@ -6,28 +6,37 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfloor.jobs.training import TRIAL_SCHEMA, BuildAndTrain, Search, train_model, tune_model
+from salesfloor.jobs.scoring import explain_rows
+from salesfloor.jobs.training import (
+    TRIAL_SCHEMA,
+    BuildAndTrain,
+    Search,
+    evaluate_model,
+    train_model,
+    tune_model,
+)
 from salesfloor.models import explain, shapley
 from salesfloor.models.encoding import encoded_names
 from salesfloor.models.folds import train_in_time_order
 from salesfloor.models.inputs import INPUT_NAMES, model_rows
 from salesfloor.models.productivity import STANDARD_SETTINGS, TrainingSet, fit_model
 from salesfloor.models.registry import PRODUCTION, STAGING, ModelRegistry
-from salesfloor.models.tuning import QUICK_SEARCH, EncodedFold, encode_folds
+from salesfloor.models.tuning import EncodedFold, encode_folds
 from salesfloor.models.tweedie import POWER
 from salesfloor.operators import errors
 from salesfloor.operators.features import feature_table
-from salesfloor.operators.gates import IS_TEST, pass_gate, with_data_split
+from salesfloor.operators.gates import IS_TEST, Selection, pass_gate, with_data_split
 from salesfloor.plans.shared import (
     ASSOCIATE_DAY_SCHEMA,
     ROW_ID_SCHEMA,
     baseline_rows,
     empty_if_nothing_to_learn,
+    production_model,
     scratch_registry,
     stored_features,
 )
 from salesfloor.session import run_together, small_frame
-from salesfloor.settings import ASSOCIATE_DAY, PREDICTION, ROW_ID, TARGET
+from salesfloor.settings import ASSOCIATE_DAY, PERIODS, PREDICTION, ROW_ID, TARGET
 from salesfloor.sources.tables import open_folder
 from salesfloor.workspace import materialize, scratch_folder
 
@@ -69,6 +78,17 @@ def tweedie_holdout_predictions(spark: SparkSession, folder: str, power: float =
     return fit_model(rows, settings).predict(rows.where(IS_TEST)).select(*ROW_ID, TARGET, PREDICTION)
 
 
+@empty_if_nothing_to_learn(
+    "data_split string, n_rows bigint, mean_actual double, mean_predicted double, "
+    "mae double, rmse double, r_squared double, mean_only_rmse double"
+)
+def trained_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors of the saved production model on the train and the test split."""
+    rows, registry = _model_rows(spark, folder), scratch_registry(spark)
+    registry.register(fit_model(rows), PRODUCTION)
+    return evaluate_model(rows, registry, PRODUCTION)
+
+
 _FOLD_SCHEMA = (
     "fold_nbr int, train_rows bigint, validation_rows bigint, "
     "mean_only_rmse double, rmse double, mean_cv_rmse double"
@@ -84,7 +104,7 @@ def cross_validated_rmse(spark: SparkSession, folder: str) -> DataFrame:
         both_errors = encoded.mean_only_rmse(), encoded.rmse(STANDARD_SETTINGS)
         return fold.number, fold.train.count, fold.validation_rows, *both_errors
 
-    folds = encode_folds(train_in_time_order(model_rows(_features(spark, folder))))
+    folds = encode_folds(train_in_time_order(_model_rows(spark, folder)))
     results = run_together(spark, *(partial(validate, fold) for fold in folds))
     mean_error = fmean(result[-1] for result in results)
     return small_frame(spark, [(*result, mean_error) for result in results], _FOLD_SCHEMA)
@@ -93,7 +113,7 @@ def cross_validated_rmse(spark: SparkSession, folder: str) -> DataFrame:
 @empty_if_nothing_to_learn(TRIAL_SCHEMA)
 def train_tuned_model(spark: SparkSession, folder: str, n_trials: int = 10) -> DataFrame:
     """The trials of a tuning run; the best is refitted, tested and saved with its diagnostics."""
-    search, run_folder = Search(n_trials, QUICK_SEARCH), scratch_folder(spark, "tuning")
+    search, run_folder = Search(n_trials), scratch_folder(spark, "tuning")
     return tune_model(_features(spark, folder), scratch_registry(spark), run_folder, search)
 
 
@@ -102,7 +122,7 @@ def build_features_then_train(spark: SparkSession, folder: str, n_trials: int =
     tables, job_folder = open_folder(spark, folder), scratch_folder(spark, "build-and-train")
     BuildAndTrain(spark, job_folder).build(tables)
     restarted = BuildAndTrain(spark, job_folder)
-    return restarted.run(tables, scratch_registry(spark), Search(n_trials, QUICK_SEARCH))
+    return restarted.run(tables, scratch_registry(spark), Search(n_trials))
 
 
 @empty_if_nothing_to_learn(
@@ -131,7 +151,7 @@ def model_stage_reload(spark: SparkSession, folder: str) -> DataFrame:
 @empty_if_nothing_to_learn("rank_nbr int, feature string, gain_share double")
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty inputs that the standard model gains most from."""
-    return explain.gain_importance(fit_model(model_rows(_features(spark, folder))))
+    return explain.gain_importance(fit_model(_model_rows(spark, folder)))
 
 
 @empty_if_nothing_to_learn(
@@ -154,6 +174,16 @@ def prediction_contributions(spark: SparkSession, folder: str) -> DataFrame:
     return shapley.prediction_contributions(model, features, [*ROW_ID, *ASSOCIATE_DAY])
 
 
+@empty_if_nothing_to_learn(
+    f"{ROW_ID_SCHEMA}, {ASSOCIATE_DAY_SCHEMA}, {PREDICTION} double, base_value double, "
+    "rank_nbr int, feature string, contribution double"
+)
+def holdout_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day of the holdout period, the inputs that move the saved model, strongest first."""
+    features = stored_features(spark, folder)
+    return explain_rows(features, production_model(features), Selection(start=PERIODS.holdout_start))
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(open_folder(spark, folder), carry=INPUT_NAMES)
 

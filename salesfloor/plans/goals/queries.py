@@ -14,10 +14,11 @@ from salesfloor.plans.shared import (
     baseline_rows,
     empty_if_nothing_to_learn,
     production_model,
+    scoring_features,
     stored_features,
 )
 from salesfloor.settings import ASSOCIATE_DAY, PREDICTION, ROW_ID
-from salesfloor.sources.stored import MONTHLY, StoredTable
+from salesfloor.sources.stored import STORE_DAYS, StoredTable
 from salesfloor.sources.tables import open_folder
 from salesfloor.workspace import materialize, scratch_folder
 
@@ -97,9 +98,10 @@ def nightly_scoring(
     spark: SparkSession, folder: str, first_run_through: date = FIRST_RUN_THROUGH
 ) -> DataFrame:
     """The predictions table after a run up to a date, a run without limit and a repeat of it."""
-    features = stored_features(spark, folder)
-    model = production_model(features)
-    predictions = StoredTable(spark, scratch_folder(spark, "predictions"), MONTHLY)
+    features = StoredTable(spark, scratch_folder(spark, "features"), STORE_DAYS)
+    features.replace(scoring_features(spark, folder))
+    model = production_model(features.read())
+    predictions = StoredTable(spark, scratch_folder(spark, "predictions"), STORE_DAYS)
     for selection in (Selection(end=first_run_through), EVERYTHING, EVERYTHING):
         scoring.score_new_rows(features, model, predictions, selection)
     return predictions.read()

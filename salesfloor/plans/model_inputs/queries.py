@@ -24,7 +24,7 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each training row's place in time and the fold that is validated on it."""
-    train = train_in_time_order(_gated_days(spark, folder, *ASSOCIATE_DAY))
+    train = train_in_time_order(materialize(_gated_days(spark, folder, *ASSOCIATE_DAY)))
     return with_validation_fold(train).select(*ROW_ID, "business_date", "row_position", "validation_fold")
 
 
@@ -37,7 +37,7 @@ def target_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def cross_fitted_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """The levels that each training row is given, learned from other blocks of rows only."""
     days = _gated_days(spark, folder, "business_date", _TARGET_AS_DOUBLE, *_CATEGORY_NAMES)
-    train = train_in_time_order(days)
+    train = train_in_time_order(materialize(days))
     encoder = encoding.fit_encoder(train, _CATEGORIES)
     levels = encoder.named_columns()
     return encoder.encode_training_rows(train).selectExpr(*ROW_ID, "block_nbr", *levels)

@@ -51,10 +51,15 @@ def baseline_rows(spark: SparkSession, folder: str) -> DataFrame:
     return with_baseline_prediction(features)
 
 
-def stored_features(spark: SparkSession, folder: str) -> DataFrame:
-    """All feature rows, materialized with the columns that training and scoring read."""
+def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+    """All feature rows, with the columns that training and scoring read."""
     columns = dict.fromkeys([*ROW_ID, *HISTORY_COLUMNS, *INPUT_NAMES])
-    return materialize(feature_table(open_folder(spark, folder), carry=columns).selectExpr(*columns))
+    return feature_table(open_folder(spark, folder), carry=columns).selectExpr(*columns)
+
+
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`scoring_features`, materialized."""
+    return materialize(scoring_features(spark, folder))
 
 
 def scratch_registry(spark: SparkSession) -> ModelRegistry:

@@ -40,7 +40,11 @@ def test_from_exports_to_goals(spark, tmp_path, run):
     run("promote --registry {out}/models 1 Production")
     run("compare --features {out}/features --registry {out}/models --start 2026-05-01 --output {out}/a/b.csv")
     run("score-new --features {out}/features --model {out}/models/versions/1 --table {out}/predictions")
+    run("evaluate --features {out}/features --registry {out}/models --holdout-start 2026-03-01")
+    run("explain --features {out}/features --registry {out}/models --stores 100000 --output {out}/why.pq")
 
+    assert (tmp_path / "models" / "evaluations" / "1.json").exists()
+    assert {row.store_number for row in read_rows(spark, f"{tmp_path}/why.pq").collect()} == {"100000"}
     report = read_rows(spark, f"{tmp_path}/a/b.csv").collect()
     assert report and all(row.business_date.month >= 5 for row in report)
     predictions, features = (read_rows(spark, f"{tmp_path}/{name}") for name in ("predictions", "features"))
