@@ -65,12 +65,12 @@ class QualityPolicy:
     min_documents: int = 100
 
 
-def judge(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
+def assess(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """The :func:`measure` of each row, with ``base_failed``, ``failed_rules`` and ``kept``.
 
     A document fails the base if it has under 50 words, or over half of them in repeated windows; null
     and empty texts therefore do. A value exactly on a threshold passes. A null language or source is
-    a group like any other. Repeated rows are each counted and judged, other columns are ignored, and
+    a group like any other. Repeated rows are each counted and assessed, other columns are ignored, and
     no rows give no rows.
     """
     measured = materialize_as_table(measure(docs))
@@ -84,13 +84,13 @@ def judge(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame
 
     base = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     failed = F.array_compact(F.array(*map(failure, policy.rules)))
-    judged = joined.withColumns({"base_failed": F.expr(base), "failed_rules": failed}).drop("limits")
-    return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+    assessed = joined.withColumns({"base_failed": F.expr(base), "failed_rules": failed}).drop("limits")
+    return assessed.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
 
 
 def filter_by_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """The rows that :func:`judge` keeps, with all their columns and as often as they occur."""
-    rejected = materialize_as_table(judge(docs, policy).where("NOT kept").select("row_key").distinct())
+    """The rows that :func:`assess` keeps, with all their columns and as often as they occur."""
+    rejected = materialize_as_table(assess(docs, policy).where("NOT kept").select("row_key").distinct())
     return lookup(with_row_key(docs, *GROUP), rejected, ["row_key"], "left_anti").select("document.*")
 
 

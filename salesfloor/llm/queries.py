@@ -54,9 +54,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality measures, the rules of its language and source that it fails, the verdict."""
+    """Every document's quality measures, the rules of its group that it fails, and whether it stays."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.judge(_table(spark, folder)).select("doc_id", *measures, "base_failed", "kept", "failed_rules")
+    return quality.assess(_table(spark, folder)).select("doc_id", *measures, "base_failed", "kept", "failed_rules")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

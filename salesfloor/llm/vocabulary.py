@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import urlparse
 
 import regex
 from pyspark.sql import SparkSession
@@ -42,10 +43,12 @@ class Vocabulary:
 def load_vocabulary(spark: SparkSession, file_name: str, folder: str | None = None) -> Vocabulary:
     """Read a tokenizer file from ``folder``, by default the one named by ``TOKENIZER_DIR``.
 
+    A folder without a scheme is on the submitting machine; the executors need no copy.
     Byte-level vocabularies are supported, with or without a word-end suffix. A file that asks for
     anything else raises ``ValueError``, rather than giving other ids than its model expects.
     """
-    file = Location(spark, folder or os.environ["TOKENIZER_DIR"]) / file_name
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    file = Location(spark, folder if urlparse(folder).scheme else f"file://{os.path.abspath(folder)}") / file_name
     settings = file.read_json()
     if settings is None:
         raise FileNotFoundError(file.path)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from salesfloor.llm.quality import SKETCH_ERROR, QualityPolicy, Rule, filter_by_quality, judge, sketch, thresholds
+from salesfloor.llm.quality import SKETCH_ERROR, QualityPolicy, Rule, assess, filter_by_quality, sketch, thresholds
 from salesfloor.session import small_frame
 from tests.llm.made_up import ODD_TEXTS, assert_columns_passed_on, documents, in_any_order, prose
 
@@ -33,7 +33,7 @@ def test_measures_equal_plain_counting(spark):
         prose(rng, 100_000) * 2,
     ]
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    found = sorted(judge(documents(spark, enumerate(texts))).select("doc_id", *columns, "kept").collect())
+    found = sorted(assess(documents(spark, enumerate(texts))).select("doc_id", *columns, "kept").collect())
     assert [row[1:-1] for row in found] == [by_counting(text) for text in texts]
     assert not any(row.kept and row.base_failed for row in found)
 
