@@ -10,7 +10,7 @@ all later steps move identifiers alone.
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from salesfloor.llm.documents import keep_once, row_key, whole_text
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
 from salesfloor.session import ship_with_tasks
-from salesfloor.workspace import materialize_as_table
+from salesfloor.workspace import LoopState, materialize_as_table
 
 ship_with_tasks(__name__)
 
@@ -50,10 +50,14 @@ class ChunkSizes:
 
 @dataclass(frozen=True)
 class ChunkedCorpus:
-    """The distinct ``chunks`` (``chunk_id``, ``content``) and each row's ``recipe`` of their ids."""
+    """The distinct ``chunks`` (``chunk_id``, ``content``) and each row's ``recipe`` of their ids.
+
+    ``release_chunks`` frees the space that the chunks take in the shared folder; the recipes stay.
+    """
 
     chunks: DataFrame
     recipes: DataFrame
+    release_chunks: Callable[[], None]
 
     def texts(self) -> DataFrame:
         """Put every row's ``doc_id`` and normalised ``text`` together again."""
@@ -72,7 +76,9 @@ def find_copies(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) -> DataFrame:
     empty. Of equal texts exactly one row stays, that with the smallest id, a null id ranking last. A
     repeated row is a copy like any other. Other columns are ignored; no rows give no rows.
     """
-    recipes = chunk_corpus(docs, sizes).recipes.select("row", "row_key", "row_key.doc_id", "recipe")
+    corpus = chunk_corpus(docs, sizes)
+    corpus.release_chunks()
+    recipes = corpus.recipes.select("row", "row_key", "row_key.doc_id", "recipe")
     groups = aggregate(
         recipes,
         ["recipe"],
@@ -110,7 +116,8 @@ def chunk_corpus(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) -> ChunkedCo
         F.monotonically_increasing_id().alias("row"), row_key(), whole_text().cast("binary").alias("text")
     )
     cut = numbered.mapInArrow(cut_batches, _CHUNK_COLUMNS)
-    drafts = materialize_as_table(cut.withColumn("draft_id", F.monotonically_increasing_id()))
+    chunk_store = LoopState()
+    drafts = chunk_store.store(cut.withColumn("draft_id", F.monotonically_increasing_id()))
 
     # The hash only speeds up the sort: rows share a window when their bytes are equal.
     same_bytes = Window.partitionBy(F.xxhash64("content"), "content")
@@ -122,6 +129,7 @@ def chunk_corpus(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) -> ChunkedCo
     return ChunkedCorpus(
         chunks=drafts.join(renamed, "draft_id", "left_anti").selectExpr("draft_id AS chunk_id", "content"),
         recipes=materialize_as_table(aggregate(uses, ["row", "row_key"], recipe=recipe)),
+        release_chunks=chunk_store.release,
     )
 
 
