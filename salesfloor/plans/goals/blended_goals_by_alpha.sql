@@ -4,8 +4,8 @@ WITH raw AS (
     FROM (SELECT *, unnest([0, 25, 50, 75, 100]) AS alpha_pct FROM baseline_shares)
 )
 SELECT raw.*, hour_weight, store_manager_goal * hour_weight AS hourly_store_goal,
-       raw_blend / nullif(sum(raw_blend)
-           OVER (PARTITION BY alpha_pct, business_date, store_number, hours_since_open), 0)
-           AS pct_blended,
+       -- Blends that cancel exactly leave rounding noise, which is no divisor.
+       if(abs(sum(raw_blend) OVER cell) < 1e-13, NULL, raw_blend / sum(raw_blend) OVER cell) AS pct_blended,
        hourly_store_goal * pct_blended AS allocated_goal
 FROM raw LEFT JOIN historical_hour_weights USING (business_date, store_number, hours_since_open)
+WINDOW cell AS (PARTITION BY alpha_pct, business_date, store_number, hours_since_open)

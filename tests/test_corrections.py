@@ -28,11 +28,18 @@ def corrected(feed) -> str:
         return f"FROM {table} UNION ALL SELECT {number}, {values} FROM {lines}"
     return f"""
         SELECT * FROM {table} ANTI JOIN {lines} USING ({", ".join(key)})
-        UNION ALL SELECT NULL, {values} FROM {lines} WHERE {" AND ".join(f"{k} IS NOT NULL" for k in key)}
+        UNION ALL SELECT -row_number() OVER (), {values} FROM {lines}
+        WHERE {" AND ".join(f"{k} IS NOT NULL" for k in key)}
         QUALIFY row_number() OVER (PARTITION BY {", ".join(key)}
                                    ORDER BY arrived_at DESC, file_id DESC, line_nbr DESC) = 1"""
 
 
+def rebuilt(name: str, folder: str):
+    """The statements join on row numbers, so delivered rows have negative ones until the end."""
+    without = ", ".join(f"if({row_id} < 0, NULL, {row_id}) AS {row_id}" for row_id in ("goal_row", "report_row"))
+    return run_sql(f"SELECT * REPLACE ({without}) FROM ({statement(name)})", folder)
+
+
 @pytest.fixture(scope="module")
 def corrected_folder(awkward_folder, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corrected")
@@ -52,8 +59,8 @@ def test_the_query_equals_a_rebuild_from_corrected_exports(spark, awkward_folder
         return " AND ".join(f"rebuilt.{name} IS NOT DISTINCT FROM {other}.{name}" for name in columns)
 
     with duckdb.connect() as database:
-        database.register("rebuilt", run_sql(statement("associate_feature_table"), corrected_folder))
-        database.register("allocated", run_sql(statement("blended_goal_allocation"), corrected_folder))
+        database.register("rebuilt", rebuilt("associate_feature_table", corrected_folder))
+        database.register("allocated", rebuilt("blended_goal_allocation", corrected_folder))
         database.register("first_build", run_sql(statement("associate_feature_table"), awkward_folder))
         database.register("merged", run_sql(statement("merge_goal_deliveries"), awkward_folder))
         expected = database.sql(f"""
@@ -71,7 +78,7 @@ def test_batches_their_order_repeats_and_a_stop_change_nothing(spark, tmp_path,
     with stop_in(job.features, "replace_partitions"):
         job.run(exports, exports.drop_files.where("file_id > 12"))
     job.run(exports, exports.drop_files.where("file_id <= 19"))
-    assert_same_rows(job.features.read(), run_sql(statement("associate_feature_table"), corrected_folder))
+    assert_same_rows(job.features.read(), rebuilt("associate_feature_table", corrected_folder))
     assert job.goals.read().count() == job.features.read().count()
 
     quarantined = job.sources.quarantine.read().collect()
