@@ -18,6 +18,8 @@ WHITESPACE = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
+ROW_KEY_TYPE = "struct<doc_id: long, digest: long>"
+
 _BYTES_PER_SLICE = 2 * 1024 * 1024
 
 
@@ -47,7 +49,8 @@ def row_key(*also: str) -> Column:
     The digest tells apart rows that share an id or have none. The key is never null.
     """
     values = [part for name in also for part in (F.col(name), F.col(name).isNull())]
-    return F.struct(document_id(), F.xxhash64(whole_text(), *values).alias("digest")).alias("row_key")
+    # With the nullable type that stored keys have, a join needs no cast and can reuse a shuffle by the key.
+    return F.struct(document_id(), F.xxhash64(whole_text(), *values)).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def with_row_key(docs: DataFrame, *also: str) -> DataFrame:
@@ -64,7 +67,7 @@ def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     repeats = Window.partitionBy("row_key").orderBy("choice")
     choice = F.xxhash64(F.to_json(F.col("document").withField("text", F.col("document.text").isNull())))
     numbered = with_row_key(docs).withColumn("choice", choice).withColumn("nth", F.row_number().over(repeats))
-    return numbered.where("nth = 1").join(keys.select("row_key"), "row_key", "left_semi").select("document.*")
+    return numbered.where("nth = 1").join(keys.select("row_key").distinct(), "row_key").select("document.*")
 
 
 def with_new_text(docs: DataFrame, new_text: Column) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesfloor.llm.documents import keep_once, row_key, whole_text
+from salesfloor.llm.documents import ROW_KEY_TYPE, keep_once, row_key, whole_text
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
 from salesfloor.session import ship_with_tasks
@@ -34,9 +34,7 @@ _GEAR_WINDOW = 32
 _HASHED_AT_ONCE = 1024 * 1024
 
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-_CHUNK_COLUMNS = (
-    "content binary, uses array<struct<row: long, row_key: struct<doc_id: long, digest: long>, place: int>>"
-)
+_CHUNK_COLUMNS = f"content binary, uses array<struct<row: long, row_key: {ROW_KEY_TYPE}, place: int>>"
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from salesfloor.llm.components import connected_components
-from salesfloor.llm.documents import keep_once, row_key, whole_text
+from salesfloor.llm.documents import ROW_KEY_TYPE, keep_once, row_key, whole_text
 from salesfloor.llm.gray_index import PAGE_SIZE, GrayIndex, near_links
 from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.joins import lookup
@@ -82,7 +82,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.record_batch({"row_key": batch["row_key"], "fingerprint": pa.array(prints, pa.int64())})
 
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(fingerprint_batches, "row_key struct<doc_id: long, digest: long>, fingerprint long")
+    return texts.mapInArrow(fingerprint_batches, f"row_key {ROW_KEY_TYPE}, fingerprint long")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from salesfloor.llm import exact_dedup
+from salesfloor.llm.documents import keep_once, row_key
 from salesfloor.llm.exact_dedup import ChunkSizes, chunk_corpus, cut_chunks, drop_copies, find_copies
+from salesfloor.workspace import materialize_as_table
 from tests.llm.made_up import ODD_TEXTS, assert_columns_passed_on, documents, in_any_order, prose
 
 TINY = ChunkSizes(shortest=2, spacing=4, longest=9)
@@ -45,6 +47,16 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert in_any_order(row[:2] for row in found) == in_any_order(expected.values())
 
 
+def test_keeping_rows_shuffles_their_texts_once(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(session, [(1, "a")]).write.parquet(str(tmp_path / "docs"))
+    docs = session.read.parquet(str(tmp_path / "docs"))
+    keep_once(docs, materialize_as_table(docs.select(row_key()))).explain("formatted")
+    exchanges = re.findall(r"^\(\d+\) Exchange\n.*", capsys.readouterr().out, re.MULTILINE)
+    assert sum("document#" in inputs or "text#" in inputs for inputs in exchanges) == 1
+
+
 def test_recipes_restore_every_text_from_chunks_that_are_stored_once(spark):
     rows = [*awkward_rows(), (0, prose(random.Random(1), 400_000))]
     corpus = chunk_corpus(documents(spark, rows).repartition(5))
