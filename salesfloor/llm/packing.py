@@ -19,7 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.llm.documents import NON_SPACE, SPACE, document_id, whole_text, words_of
-from salesfloor.session import ship_with_tasks, task_count
+from salesfloor.operators.grouping import aggregate
+from salesfloor.operators.joins import lookup
+from salesfloor.session import ship_with_tasks, spread_out, task_count
+from salesfloor.workspace import materialize_as_table
 
 ship_with_tasks(__name__)
 
@@ -28,6 +31,8 @@ GROUP_BYTES = 16 * 1024 * 1024
 
 _BYTES_BESIDE_CONTENT = 128
 _SEQUENCES_PER_GROUP = 2**32
+# The share of a group that the repeats of one row may fill before they are dealt out one by one.
+_REPEATS_SHARE = 1 / 16
 
 
 def training_costs(
@@ -51,18 +56,21 @@ def pack_texts(
     ``capacity``, its ``offset`` there, and its ``text``. A document's pieces add up to its exact text.
 
     A document without tokens, null included, is one piece that needs no sequence: id, capacity and offset
-    are null. Equally long pieces go in the order of their ids. Repeated rows are each packed, other
-    columns are ignored, and no rows give no rows. The result does not depend on the partitioning.
+    are null. Equally long pieces go in the order of their ids. Repeated rows are each packed, in as many
+    groups as they need. Other columns are ignored, and no rows give no rows. The result does not depend
+    on the partitioning.
     """
     costs = _checked(costs)
     longest = max(costs)
-    text = whole_text()
+    text = F.col("text")
+    texts = docs.select(document_id(), whole_text().alias("text"))
+    rows, groups = _plan_groups(texts, F.octet_length(text), group_bytes)
     full_piece = f"(?!\\z){SPACE}*+(?:{NON_SPACE}++{SPACE}*+){{0,{longest}}}+"
     surely_fits = F.octet_length(text) <= 2 * longest
     contents = F.when(surely_fits, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(full_piece), 0))
-    pieces = docs.select(document_id(), F.posexplode(contents).alias("piece", "text"))
+    pieces = rows.select("doc_id", "copy", F.posexplode(contents).alias("piece", "text"))
     counted = pieces.withColumn("n_tokens", F.size(words_of(F.col("text"))))
-    return _pack(counted, "text", costs, _group_count(docs, F.octet_length(text), group_bytes))
+    return _pack(counted, "text", costs, groups)
 
 
 def pack_token_ids(
@@ -71,12 +79,13 @@ def pack_token_ids(
     """Like :func:`pack_texts`, for a stored table of ``doc_id`` and ``token_ids``, which is read twice."""
     costs = _checked(costs)
     longest = max(costs)
-    ids = "coalesce(token_ids, array())"
-    starts = f"sequence(1, greatest(size({ids}), 1), {longest})"
-    contents = F.expr(f"transform({starts}, start -> slice({ids}, start, {longest}))")
-    pieces = encoded.select(document_id(), F.posexplode(contents).alias("piece", "token_ids"))
+    id_lists = encoded.select(document_id(), F.expr("coalesce(token_ids, array()) AS token_ids"))
+    rows, groups = _plan_groups(id_lists, F.expr("4L * size(token_ids)"), group_bytes)
+    starts = f"sequence(1, greatest(size(token_ids), 1), {longest})"
+    contents = F.expr(f"transform({starts}, start -> slice(token_ids, start, {longest}))")
+    pieces = rows.select("doc_id", "copy", F.posexplode(contents).alias("piece", "token_ids"))
     counted = pieces.withColumn("n_tokens", F.size("token_ids"))
-    return _pack(counted, "token_ids", costs, _group_count(encoded, F.expr(f"4L * size({ids})"), group_bytes))
+    return _pack(counted, "token_ids", costs, groups)
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
@@ -117,9 +126,32 @@ def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
     return costs
 
 
-def _group_count(rows: DataFrame, content_bytes: Column, group_bytes: int) -> int:
-    (total,) = rows.agg(F.sum(content_bytes.cast("long") + _BYTES_BESIDE_CONTENT)).first()
-    return math.ceil((total or 1) / group_bytes)
+def _plan_groups(rows: DataFrame, content_bytes: Column, group_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``copy`` number that makes them hash evenly, and how many groups they fill.
+
+    Equal rows would all meet in one group, so those that are heavy together get a number each; for all
+    others it is null. Finding them shuffles only a digest and a size.
+    """
+    size = content_bytes.cast("long") + _BYTES_BESIDE_CONTENT
+    sized = rows.withColumns({"digest": F.xxhash64(*rows.columns), "size": size})
+    weights = aggregate(sized, ["digest"], n_rows="count(1)", n_bytes="sum(size)").selectExpr(
+        f"if(n_rows > 1 AND n_bytes > {int(group_bytes * _REPEATS_SHARE)}, digest, NULL) AS digest", "n_bytes"
+    )
+    totals = materialize_as_table(aggregate(weights, ["digest"], n_bytes="sum(n_bytes)"))
+    n_bytes, n_heavy = totals.selectExpr("sum(n_bytes)", "count(digest)").first()
+    groups = math.ceil((n_bytes or 1) / group_bytes)
+    if not n_heavy:
+        return rows.withColumn("copy", F.lit(None).cast("long")), groups
+    heavy, others = (lookup(sized, totals.select("digest"), ["digest"], how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(_numbered_copies(heavy, group_bytes), allowMissingColumns=True), groups
+
+
+def _numbered_copies(rows: DataFrame, slice_bytes: int) -> DataFrame:
+    """Count equal rows before the shuffle, and make them anew with their numbers, a slice at a time."""
+    counted = aggregate(rows, rows.columns, n_rows="count(1)", step=f"greatest(1, {slice_bytes} DIV size)")
+    slices = spread_out(counted.selectExpr("*", "explode(sequence(0L, n_rows - 1, step)) AS first_copy"))
+    copies = "sequence(first_copy, least(first_copy + step, n_rows) - 1)"
+    return slices.selectExpr(*rows.columns, f"explode({copies}) AS copy")
 
 
 def _pack(pieces: DataFrame, content: str, costs: dict[int, float], groups: int) -> DataFrame:
@@ -134,7 +166,7 @@ def _pack(pieces: DataFrame, content: str, costs: dict[int, float], groups: int)
             group = group.append_column(name, pa.array(values + unplaced, pa.int64()))
         return group
 
-    drawn = pieces.withColumn("draw", F.xxhash64("doc_id", "piece", content))
+    drawn = pieces.withColumn("draw", F.xxhash64("doc_id", "piece", content, "copy")).drop("copy")
     dealt = drawn.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
     columns = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes)
     by_group = dealt.repartitionById(min(groups, task_count(pieces.sparkSession)), "group").groupBy("group")

@@ -1,6 +1,7 @@
 """Packing against a search of all open sequences, and as an exact round trip."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
@@ -76,6 +77,26 @@ def test_all_text_is_placed_once_whatever_the_layout(spark):
         assert {piece.capacity for piece in own} == {min(size for size in COSTS if size >= load)}
 
 
+def test_a_row_that_is_a_third_of_the_corpus_swells_no_group(spark):
+    rng = random.Random(3)
+    rows = [(doc_id, prose(rng, 20)) for doc_id in range(1000)]
+    rows += [(7, prose(rng, 20)), (None, prose(rng, 20))] * 1000
+    docs = documents(spark, rows)
+    pieces = pack_texts(docs, COSTS, group_bytes=30_000).collect()
+    assert in_any_order((piece.doc_id, piece.text) for piece in pieces) == in_any_order(rows)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(rows)
+    group_sizes = Counter(piece.sequence_id >> 32 for piece in pieces).values()
+    assert len(group_sizes) > 20 and max(group_sizes) < 1.5 * len(rows) / len(group_sizes)
+    assert in_any_order(pack_texts(docs.repartition(3), COSTS, 30_000).collect()) == in_any_order(pieces)
+
+
+def test_repeated_token_ids_are_spread_alike(spark):
+    encoded = small_frame(spark, [(1, [5, 6, 7])] * 500 + [(2, [8])], "doc_id long, token_ids array<int>")
+    pieces = pack_token_ids(encoded, COSTS, group_bytes=10_000).collect()
+    assert Counter(tuple(piece.token_ids) for piece in pieces) == {(5, 6, 7): 500, (8,): 1}
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
+
+
 def test_a_very_long_text_fills_whole_sequences(spark):
     pieces = sorted(pack_texts(documents(spark, [(1, "word " * 300_000)])).collect())
     assert [piece.n_tokens for piece in pieces] == [*[8192] * 36, 5088]
