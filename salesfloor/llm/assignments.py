@@ -23,11 +23,11 @@ _TARGET = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _TERM = r"""
-    (?: \( \s*+ )? [rbfuRBFU@]{0,2}
+    (?: \( \s*+ )? [rbfuRBFU@]{0,2} (?<!\\)
     (?: "{3} (?P<long_double> (?s:.*?) ) "{3} | '{3} (?P<long_single> (?s:.*?) ) '{3}
       | " (?P<double> (?: [^"\\\n] | \\. )*+ ) " | ' (?P<single> (?: [^'\\\n] | \\. )*+ ) '
       | ` (?P<template> [^`]*+ ) ` )
-  | (?P<bare> (?: \$\{\w+\} | [^\s"'`,;()\[\]{}<>%s] )++ ) (?![(\[])
+  | (?P<bare> (?: \$\{\w+\} | [^\s"'`,;()\[\]{}<>%s] )++ )
 """
 # Inside another value, as in a URL, an ampersand ends a bare one.
 _OUTER_TERM, _INNER_TERM = (re.compile(_TERM % more_ends, re.VERBOSE) for more_ends in ("", "&"))
@@ -69,6 +69,8 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
 
 
 def _lex(text: str, at: int, end: int, terms: re.Pattern, latest: dict[str, Assignment]) -> Iterator[Assignment]:
+    # A bare run that is called or indexed is no value, nor is any tail of it, so it is read only once.
+    call_end = at
     while target := _TARGET.search(text, at, end):
         assignment, at = Assignment(target["name"]), target.end()
         if target["element"]:
@@ -76,8 +78,11 @@ def _lex(text: str, at: int, end: int, terms: re.Pattern, latest: dict[str, Assi
             at = target.end("element")
         elif target["operator"] == "+=" and assignment.name in latest:
             assignment.parts.append(latest[assignment.name])
-        term = terms.match(text, at, end)
+        term = terms.match(text, at, end) if at >= call_end else None
         while term and not _starts_assignment(text, term, end):
+            if term.lastgroup == "bare" and text.startswith(("(", "["), term.end(), end):
+                call_end = term.end()
+                break
             assignment.parts.extend(_parts(text, term, latest))
             at = term.end()
             joiner = _JOINER.match(text, at, end)
