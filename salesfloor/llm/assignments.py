@@ -1,8 +1,9 @@
 """Lexing the assignments of source code and configuration files into names and literals.
 
 One grammar covers what these languages share: ``name = value`` with its variants (``:``, ``:=``, ``=>``,
-``+=``, a type annotation, an XML element), quoted and bare values, concatenation and interpolation.
-It starts afresh at every name, so prose around the code cannot derail it, and its time is linear.
+``+=``, a type annotation, an XML element, a ``name`` entry beside its ``value``), quoted and bare
+values, concatenation and interpolation. It starts afresh at every name, so prose around the code cannot
+derail it, and its time is linear.
 """
 
 import re
@@ -16,7 +17,7 @@ ship_with_tasks(__name__)
 _TARGET = re.compile(
     r"""
     (?<![\w.-]) -{0,2} (?P<name> [A-Za-z_][\w.-]*+ )
-    (?: ["']? \]? (?: [ \t]*+ : [ \t]*+ &?[A-Za-z][\w\[\]]*+ (?=[ \t]++=[ \t]) )?
+    (?: (?: \\?["'] )? \]? (?: [ \t]*+ : [ \t]*+ &?[A-Za-z][\w\[\]]*+ (?=[ \t]++=[ \t]) )?
         [ \t]*+ (?P<operator> := | => | \+= | =(?!=) | :(?![:/]) ) [ \t]*+
       | > (?= (?P<element> [^<>\n]++ ) </(?P=name)> ) )
     """,
@@ -26,13 +27,16 @@ _TERM = r"""
     (?: \( \s*+ )? [rbfuRBFU@]{0,2} (?<!\\)
     (?: "{3} (?P<long_double> (?s:.*?) ) "{3} | '{3} (?P<long_single> (?s:.*?) ) '{3}
       | " (?P<double> (?: [^"\\\n] | \\. )*+ ) " | ' (?P<single> (?: [^'\\\n] | \\. )*+ ) '
-      | ` (?P<template> [^`]*+ ) ` )
+      | ` (?P<template> [^`]*+ ) ` | \\" (?P<escaped> (?: [^"\\\n] | \\[^"\n] )*+ ) \\" )
   | (?P<bare> (?: \$\{\w+\} | [^\s"'`,;()\[\]{}<>%s] )++ )
 """
 # Inside another value, as in a URL, an ampersand ends a bare one.
 _OUTER_TERM, _INNER_TERM = (re.compile(_TERM % more_ends, re.VERBOSE) for more_ends in ("", "&"))
 _JOINER = re.compile(r"""\s*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+|[ \t]*+(?:\\\n[ \t]*+)?(?=["'])""")
 _INTERPOLATION = re.compile(r"[$#]?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
+# Settings that are listed as ``name: X, value: Y``: the labels of the name, and what lies between the two.
+_NAME_LABELS = ("name", "key")
+_BETWEEN_ENTRIES = re.compile(r"""(?:</\w++>)?[\s,"'\\<]*+""")
 
 
 @dataclass(frozen=True)
@@ -70,9 +74,9 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
 
 def _lex(text: str, at: int, end: int, terms: re.Pattern, latest: dict[str, Assignment]) -> Iterator[Assignment]:
     # A bare run that is called or indexed is no value, nor is any tail of it, so it is read only once.
-    call_end = at
+    call_end, previous = at, None
     while target := _TARGET.search(text, at, end):
-        assignment, at = Assignment(target["name"]), target.end()
+        assignment, at = Assignment(_assigned_name(text, target, previous)), target.end()
         if target["element"]:
             assignment.parts.append(Literal(*target.span("element"), quoted=True))
             at = target.end("element")
@@ -88,6 +92,17 @@ def _lex(text: str, at: int, end: int, terms: re.Pattern, latest: dict[str, Assi
             joiner = _JOINER.match(text, at, end)
             term = joiner and terms.match(text, joiner.end(), end)
         yield assignment
+        previous = assignment
+
+
+def _assigned_name(text: str, target: re.Match, previous: Assignment | None) -> str:
+    """The target's own name, or for a ``value`` that which the entry right before it spells."""
+    if target["name"].lower() == "value":
+        match previous:
+            case Assignment(label, [Literal(start, end)]) if label.lower() in _NAME_LABELS:
+                if _BETWEEN_ENTRIES.fullmatch(text, end, target.start()):
+                    return text[start:end]
+    return target["name"]
 
 
 def _starts_assignment(text: str, term: re.Match, end: int) -> bool:
