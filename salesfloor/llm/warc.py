@@ -1,18 +1,21 @@
 """Writing and reading web archives in the WARC format (ISO 28500), record by record.
 
-Both directions go through Spark's text source, so they work on any file system that Spark reaches
-and a retried task leaves no partial file behind.
+Compressed archives go through Spark's text source in both directions, so they work on any file system
+that Spark reaches and a retried task leaves no partial file behind.
 """
 
 import hashlib
 import re
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,18 +72,16 @@ def read_records(spark: SparkSession, folder: str, payloads_of: Iterable[str] |
     the record's fields; the bytes are returned for the types in ``payloads_of``, by default for all.
     A record that is cut short, has no valid length or has stray bytes after it comes with an ``error``.
 
-    Compressed files are streamed, so a task holds a few records at a time. An uncompressed file is
-    read in one piece. A folder without archives gives no rows.
+    Files of any size are streamed, so a task holds a few records at a time. Uncompressed ones must lie on
+    a file system that Arrow opens (local, HDFS, S3, GCS). A folder without archives gives no rows.
     """
     wanted = None if payloads_of is None else frozenset(payloads_of)
     columns = StructType.fromDDL(RECORD_COLUMNS)
     schema = to_arrow_schema(columns)
 
-    def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in zip(batch["file"].to_pylist(), batch["content"]))
+    def parse(cut_files: Iterable[Iterator[bytes]]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for _, of_file in groupby(pieces, itemgetter(0)):
-            parts = (part for _, content in of_file for part in content.as_py().split(_RECORD_START))
+        for parts in cut_files:
             for record in _records(parts):
                 size += record["payload_bytes"] + 1024
                 if wanted is not None and record.get("record_type") not in wanted:
@@ -91,13 +92,41 @@ def read_records(spark: SparkSession, folder: str, payloads_of: Iterable[str] |
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    def files(pattern: str, source: str, content: str) -> DataFrame:
+    def files(pattern: str, source: str) -> DataFrame:
         options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "lineSep": _RECORD_START.decode()}
-        found = spark.read.options(**options).format(source).load(folder)
-        return found.selectExpr("xxhash64(_metadata.file_path) AS file", f"binary({content}) AS content")
-
-    pieces = files("*.warc.gz", "text", "value").union(files("*.warc", "binaryFile", "content"))
-    return pieces.mapInArrow(parse_batches, columns)
+        return spark.read.options(**options).format(source).load(folder)
+
+    pieces = files("*.warc.gz", "text").selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS content")
+    paths = files("*.warc", "binaryFile").select("_metadata.file_path")
+    compressed = pieces.mapInArrow(lambda batches: parse(_compressed_files(batches)), columns)
+    return compressed.union(paths.mapInArrow(lambda batches: parse(_plain_files(batches)), columns))
+
+
+def _compressed_files(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[bytes]]:
+    """The parts of each file, which the text source never splits over tasks."""
+    pieces = (piece for batch in batches for piece in zip(batch["file"].to_pylist(), batch["content"]))
+    for _, of_file in groupby(pieces, itemgetter(0)):
+        yield (part for _, content in of_file for part in content.as_py().split(_RECORD_START))
+
+
+def _plain_files(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[bytes]]:
+    """The parts of each named file. The text source could split such a file inside a record."""
+    return (_streamed_parts(uri) for batch in batches for uri in batch["file_path"].to_pylist())
+
+
+def _streamed_parts(uri: str, block_bytes: int = _BYTES_PER_BATCH) -> Iterator[bytes]:
+    """Cut a file at every ``WARC/1.``, reading a block at a time."""
+    ascii_uri = quote(uri, safe=string.punctuation)
+    storage, path = fs.FileSystem.from_uri(ascii_uri.replace("s3a://", "s3://", 1))
+    rest = bytearray()
+    with storage.open_input_stream(path) as file:
+        while block := file.read(block_bytes):
+            searched = max(0, len(rest) - len(_RECORD_START))
+            rest += block
+            if rest.find(_RECORD_START, searched) >= 0:
+                *parts, rest = rest.split(_RECORD_START)
+                yield from map(bytes, parts)
+    yield bytes(rest)
 
 
 def _open_member(record: bytes, level: int) -> bytes:

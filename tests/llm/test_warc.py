@@ -81,6 +81,23 @@ def test_a_member_of_over_16_mebibytes_is_closed_too():
     assert gzip.decompress(warc._open_member(giant, 1) + b"\0") == giant
 
 
+@pytest.mark.parametrize("block_bytes", [1, 5, 7, 64])
+def test_a_plain_file_is_cut_alike_wherever_its_blocks_end(tmp_path, block_bytes):
+    content = record("resource", "a", block=LOOK_ALIKE.encode()) * 3 + b"WARC/1"
+    file = tmp_path / "plain.warc"
+    file.write_bytes(content)
+    assert list(warc._streamed_parts(file.as_uri(), block_bytes)) == content.split(b"WARC/1.")
+
+
+def test_a_plain_file_too_large_for_one_value_is_read_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    records = (record("resource", f"r{n}", block=LOOK_ALIKE.encode()) for n in range(100))
+    (tmp_path / "100% large é.warc").write_bytes(b"".join(records))
+    found = warc.read_records(session, str(tmp_path)).select("record_id", "payload").collect()
+    assert dict(found) == {f"<r{n}>": LOOK_ALIKE.encode() for n in range(100)}
+
+
 def test_links_are_followed_in_both_directions_across_files(spark, tmp_path):
     first = [record("warcinfo", "info"), record("request", "q1"), record("metadata", "m1", "q1")]
     first += [record("response", "r2"), record("metadata", "m3", "m2"), record("request", "q9", "lost")]
