@@ -21,6 +21,7 @@ RECORDS_PER_ROW = 10_000
 _IS_ANSWER = "coalesce(record_type IN ('response', 'revisit', 'resource'), false)"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
+_UNUSED_BY_PAGES = ("other_fields", "http_head")
 
 
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
@@ -98,7 +99,8 @@ def read_pages(spark: SparkSession, folder: str, with_html: bool = True) -> Data
     revisit), and ``payload_bytes``, ``payload_digest`` and ``html`` of the full payload; these three are
     null if the stored page is not in the folder. Without ``with_html`` no payload leaves the scan.
     """
-    captures = assemble_captures(read_records(spark, folder, None if with_html else ["metadata"]))
+    records = read_records(spark, folder, None if with_html else ["metadata"], without=_UNUSED_BY_PAGES)
+    captures = assemble_captures(records)
     notes = "array_join(transform(metadata, record -> string(record.payload)), '')"
     pages = materialize_as_table(
         captures.where("response IS NOT NULL").selectExpr(

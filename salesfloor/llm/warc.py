@@ -8,7 +8,7 @@ import hashlib
 import re
 import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -65,18 +65,21 @@ def write_records(records: DataFrame, folder: str, level: int = 3) -> None:
             (written / name).rename(f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_records(spark: SparkSession, folder: str, payloads_of: Iterable[str] | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, payloads_of: Iterable[str] | None = None, without: Collection[str] = ()
+) -> DataFrame:
     """One row of ``RECORD_COLUMNS`` per record of the ``.warc.gz`` and ``.warc`` files under a folder.
 
     The payload is the block without its HTTP head. Its length and SHA-256 are measured, not taken from
     the record's fields; the bytes are returned for the types in ``payloads_of``, by default for all.
     A record that is cut short, has no valid length or has stray bytes after it comes with an ``error``.
+    Spark cannot prune what the parser returns, so name the columns that you do not need in ``without``.
 
     Files of any size are streamed, so a task holds a few records at a time. Uncompressed ones must lie on
     a file system that Arrow opens (local, HDFS, S3, GCS). A folder without archives gives no rows.
     """
     wanted = None if payloads_of is None else frozenset(payloads_of)
-    columns = StructType.fromDDL(RECORD_COLUMNS)
+    columns = StructType([field for field in StructType.fromDDL(RECORD_COLUMNS) if field.name not in without])
     schema = to_arrow_schema(columns)
 
     def parse(cut_files: Iterable[Iterator[bytes]]) -> Iterator[pa.RecordBatch]:

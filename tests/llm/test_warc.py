@@ -10,6 +10,7 @@ from salesfloor.llm import warc
 from salesfloor.llm.captures import archive_pages, assemble_captures, read_pages
 from salesfloor.session import small_frame
 from tests.llm.made_up import in_any_order
+from tests.plans import written_frames
 
 LOOK_ALIKE = "<p>é\0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\nWWARC/1.WARC/1." * 3
 PAGES = [
@@ -76,6 +77,14 @@ def test_pages_come_back_whole_with_revisits_resolved(spark, archives):
     assert in_any_order(read_pages(spark, str(archives)).drop("url").collect()) == in_any_order(expected)
 
 
+def test_reading_pages_stores_no_headers_on_the_way(spark, archives):
+    with written_frames() as frames:
+        read_pages(spark, str(archives), with_html=False)
+    stored = {name for rows in frames for name in rows.columns}
+    assert "record_id" in stored and not stored & {"other_fields", "http_head"}
+    assert {"other_fields", "http_head"} <= set(warc.read_records(spark, str(archives)).columns)
+
+
 def test_a_member_of_over_16_mebibytes_is_closed_too():
     giant = bytes(2**24)
     assert gzip.decompress(warc._open_member(giant, 1) + b"\0") == giant
