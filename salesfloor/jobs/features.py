@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def build_features(tables: RetailTables, path: str, periods: Periods = PERIODS) -> StoredTable:
     """Compute the whole feature table and store it by day, replacing any earlier one."""
     rows = feature_table(tables, periods)
-    table = StoredTable(rows.sparkSession, path, STORE_DAYS)
+    table = StoredTable(rows.sparkSession, path, STORE_DAYS, wide=True)
     table.replace(rows)
     return table
 

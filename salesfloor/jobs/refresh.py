@@ -12,14 +12,14 @@ from salesfloor.operators import sales
 from salesfloor.operators.associate_days import base_from_totals
 from salesfloor.operators.features import with_features
 from salesfloor.operators.grouping import aggregate
-from salesfloor.operators.joins import lookup
+from salesfloor.operators.joins import broadcast_if_small, lookup, table_size
 from salesfloor.operators.stores import store_master, usual_hours
 from salesfloor.operators.trailing import TRAILING_WEEKS
 from salesfloor.session import run_together
 from salesfloor.settings import ASSOCIATE, ASSOCIATE_DAY, PERIODS, STORE, STORE_DAY, Periods
 from salesfloor.sources.stored import ASSOCIATE_BUCKETS, STORE_DAYS, StoredTable
 from salesfloor.sources.tables import RetailTables
-from salesfloor.workspace import materialize_as_table
+from salesfloor.workspace import materialize, materialize_as_table
 
 _PAIR = (*STORE, *ASSOCIATE)
 
@@ -39,7 +39,7 @@ class FeatureRefresh:
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods = PERIODS):
         self._spark, self._folder, self._periods = spark, folder, periods
-        self.features = StoredTable(spark, f"{folder}/features", STORE_DAYS)
+        self.features = StoredTable(spark, f"{folder}/features", STORE_DAYS, wide=True)
         self.daily_sales = StoredTable(spark, f"{folder}/daily_sales", STORE_DAYS)
         self.first_sales = StoredTable(spark, f"{folder}/first_sales", ASSOCIATE_BUCKETS)
 
@@ -57,8 +57,8 @@ class FeatureRefresh:
         run_together(self._spark, write_digests, *self._updates_of_totals(lines, mark))
 
         if not before:
-            rows = self._rows(tables, self.daily_sales.read(), self._periods.goal_start)
-            self.features.replace(rows, **after)
+            base = self._base(tables, self.daily_sales.read(), self._periods.goal_start)
+            self.features.replace(with_features(base, store_master(tables.staff_roster)), **after)
             return
         changed = self._changed_days(tables, _not_yet_in(self.features, lines), before, after)
         changed = materialize_as_table(aggregate(changed, STORE, from_day="min(business_date)"))
@@ -121,6 +121,8 @@ class FeatureRefresh:
         pairs = materialize_as_table(aggregate(worked, _PAIR, last_day="max(business_date)"))
         stale = _with_shared_staff(changed, pairs, "from_day")
         needed = _with_shared_staff(stale, pairs, date_literal(history_start))
+        (size,) = needed.selectExpr(table_size("store_number")).first()
+        stale, needed = (broadcast_if_small(stores, size) for stores in (stale, needed))
 
         def of_needed_stores(rows: DataFrame) -> DataFrame:
             return lookup(rows, needed, STORE, "semi", nulls_match=True)
@@ -131,14 +133,15 @@ class FeatureRefresh:
 
         sources = RetailTables(lambda export: of_needed_stores(tables.table(export)))
         daily_sales = of_needed_stores(self.daily_sales.read_where(_since(history_start)))
-        fresh = materialize_as_table(where_stale(self._rows(sources, daily_sales, history_start)))
-        touched = STORE_DAYS.partitions_of(fresh.unionByName(where_stale(stored)))
+        base = materialize(self._base(sources, daily_sales, history_start))
+        touched = STORE_DAYS.partitions_of(where_stale(base.select(*STORE_DAY).union(stored.select(*STORE_DAY))))
+        rows = with_features(base, store_master(sources.staff_roster), is_stored=True)
+        fresh = where_stale(rows.where(_since(first_day)))
         return where_stale(self.features.read(touched), "NOT TRUE").unionByName(fresh), touched
 
-    def _rows(self, tables: RetailTables, daily_sales: DataFrame, history_start: date) -> DataFrame:
+    def _base(self, tables: RetailTables, daily_sales: DataFrame, history_start: date) -> DataFrame:
         periods = replace(self._periods, goal_start=history_start)
-        base = base_from_totals(tables, daily_sales, self.first_sales.read(), periods, described=False)
-        return with_features(base, store_master(tables.staff_roster))
+        return base_from_totals(tables, daily_sales, self.first_sales.read(), periods, described=False)
 
 
 def _with_shared_staff(stores: DataFrame, pairs: DataFrame, worked_since: str) -> DataFrame:

@@ -12,6 +12,7 @@ from salesfloor.operators.hourly_shares import share_profile
 from salesfloor.sources.tables import open_folder
 from tests.comparing import assert_same_rows
 from tests.made_up import write_exports
+from tests.plans import shuffles, written_frames
 from tests.stopping import stop_in
 
 
@@ -147,3 +148,25 @@ def test_a_refresh_follows_every_source_and_leaves_other_stores_alone(spark, tmp
         staff_roster=[(1, "H", "7", None, "Outlet", "North", "Lakes")],
         pos_lines=[*exports["pos_lines"], sale("2019-05-05", "8", "1", loaded="2026-02-01")],
     )
+
+
+def test_own_figures_are_the_same_beside_the_rows_and_from_daily_totals(spark, awkward_folder, monkeypatch):
+    beside_rows = feature_table(open_folder(spark, awkward_folder))
+    monkeypatch.setattr("salesfloor.operators.trailing.ROWS_PER_ASSOCIATE", 1)
+    assert_same_rows(beside_rows, feature_table(open_folder(spark, awkward_folder)))
+
+
+def test_finished_feature_rows_are_written_once_a_run_and_never_shuffled(spark, tmp_path):
+    days = ["2026-01-05", "2026-01-07"]
+    folder = write_exports(
+        tmp_path,
+        pos_lines=[sale(day, "1", "400", loaded=day) for day in days],
+        associate_goals=[goal(n, day, "1", "5", "300") for n, day in enumerate(days)],
+    )
+    tables, refresh = open_folder(spark, folder), FeatureRefresh(spark, str(tmp_path / "store"))
+    with written_frames() as frames:
+        refresh.run(tables, loaded_before=datetime(2026, 1, 6))
+        refresh.run(tables)
+    finished = [rows for rows in frames if "spgh_2w_smooth" in rows.columns]
+    assert len(finished) == 2
+    assert not any("spgh_2w_smooth" in step for step in shuffles(*finished))
