@@ -96,7 +96,7 @@ def feature_snapshot_reload(
 
     def through(file_format: str) -> DataFrame:
         path = f"{snapshots}/features.{file_format}"
-        write_snapshot(features, path)
+        write_snapshot(features, path, compact=True)
         return read_snapshot(spark, path, condition, features.schema).selectExpr(
             f"'{file_format}' AS file_format",
             *ROW_ID,

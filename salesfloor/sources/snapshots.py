@@ -24,6 +24,7 @@ _CSV_DIALECT = {
 }
 # A CSV file with line breaks inside its values cannot be split, so no single file may grow large.
 _CSV_ROWS_PER_FILE = 500_000
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -34,15 +35,17 @@ def snapshot_format(path: str) -> str:
     return FORMAT_BY_SUFFIX[_suffix(path)]
 
 
-def write_snapshot(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_snapshot(rows: DataFrame, path: str, mode: str = "errorifexists", compact: bool = False) -> None:
     """Write a folder of files in the format of the path's suffix, creating missing parents.
 
-    A CSV snapshot has a header in every file and keeps its schema in a file beside them.
+    A CSV snapshot has a header in every file and keeps its schema in a file beside them. The files of a
+    ``compact`` snapshot are gzipped CSV or Zstandard Parquet, and are read back like any others.
     """
     if snapshot_format(path) == "parquet":
-        rows.write.parquet(path, mode)
+        rows.write.parquet(path, mode, compression="zstd" if compact else None)
         return
-    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, mode)
+    packing = _QUICK_GZIP if compact else {}
+    rows.write.options(**_CSV_DIALECT, **packing, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, mode)
     Location(rows.sparkSession, f"{path}/{_SCHEMA_FILE}").write_json(rows.schema.jsonValue())
 
 

@@ -96,6 +96,14 @@ def test_a_snapshot_keeps_values_and_types(spark, tmp_path, suffix):
     assert_same_rows(some, rows.where("n BETWEEN 4 AND 98"))
 
 
+@pytest.mark.parametrize(("suffix", "ending"), [("csv", ".csv.gz"), ("parquet", ".zstd.parquet")])
+def test_a_compact_snapshot_is_compressed_and_keeps_every_text(spark, tmp_path, suffix, ending):
+    rows, path = small_frame(spark, list(enumerate(TEXTS)), "n int, text string"), tmp_path / f"rows.{suffix}"
+    write_snapshot(rows, str(path), compact=True)
+    assert {file.name.endswith(ending) for file in path.glob("part-*")} == {True}
+    assert_same_rows(read_snapshot(spark, str(path)), rows)
+
+
 def test_other_suffixes_and_untyped_csv_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match=r"\.csv, \.parquet, \.pq"):
         read_snapshot(spark, str(tmp_path / "rows.xlsx"))
