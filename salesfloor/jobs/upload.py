@@ -47,7 +47,7 @@ def upload_folder(
     if dry_run:
         return files.drop("n_bytes")
 
-    records = materialize_as_table(_records(source.blocks(files)), "table_name")
+    records = materialize_as_table(_records(source.blocks(files)), "table_name", gather=False)
     layouts = aggregate(
         records,
         ["table_name", "names"],

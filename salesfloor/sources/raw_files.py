@@ -13,13 +13,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesfloor.session import ship_with_tasks, small_frame, spread_out
+from salesfloor.session import ship_with_tasks, small_frame, spread_out, task_count
 from salesfloor.sources.filesystem import Location
 from salesfloor.workspace import materialize_as_table
 
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 16 * 1024 * 1024
+# Text takes about ten times its size once it is cut into fields, so more text gets more tasks.
+BYTES_PER_TASK = 16 * 1024 * 1024
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
 _ENTRY_COLUMNS = "file_path string, file_name string, is_folder boolean, n_bytes bigint, modified_ns bigint"
@@ -91,7 +93,8 @@ class RawFolder:
 
     def _block_starts(self, files: DataFrame) -> DataFrame:
         starts = f"explode(sequence(0L, greatest(n_bytes - 1, 0), {self._block_bytes})) AS block_start"
-        return spread_out(files.selectExpr("*", starts))
+        (by_size,) = files.selectExpr(f"coalesce(ceil(sum(n_bytes) / {BYTES_PER_TASK}), 0)").first()
+        return files.selectExpr("*", starts).repartition(max(task_count(self._spark), by_size))
 
     def _with_text(self, blocks: DataFrame) -> DataFrame:
         uri, size = self._uri, self._block_bytes

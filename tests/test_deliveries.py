@@ -13,6 +13,7 @@ from salesfloor.sources.schemas import DROP_FILES
 from salesfloor.sources.stored import StoredTable
 from salesfloor.sources.tables import open_folder
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import shuffles, written_frames
 
 HEADER = (
     "GOAL,store_num,Employee_Num,business_date,finance_team_goal,store_manager_goal,"
@@ -125,6 +126,18 @@ def test_a_file_that_is_read_in_many_blocks_has_one_header(spark, tmp_path):
     assert sorted(int(row.N) for row in loaded) == list(range(5000))
 
 
+def test_more_text_gets_more_tasks_and_a_table_is_never_gathered(spark, tmp_path, monkeypatch):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "big.csv").write_text("name\n" + "text\n" * 7999)
+    monkeypatch.setattr("salesfloor.sources.raw_files.BYTES_PER_TASK", 1000)
+    with written_frames() as frames:
+        assert upload_folder(spark, str(tmp_path / "raw"), str(tmp_path), block_bytes=1000).first().n_rows == 7999
+    (records,) = (rows for rows in frames if "fields" in rows.columns)
+    assert not any("fields" in step for step in shuffles(records))
+    tasks = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) <= 200
+
+
 def test_all_delivered_files_are_read_from_a_folder(spark, raw_folder):
     files = read_deliveries(spark, raw_folder).collect()
     assert sorted(row.file_id for row in files) == [1, 2, 3, 4]
