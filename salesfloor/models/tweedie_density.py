@@ -5,14 +5,17 @@ The density of a positive value is a series over the number of sales that add up
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfloor.operators.grouping import aggregate
 from salesfloor.session import ship_with_tasks
 from salesfloor.settings import TARGET
 
@@ -26,6 +29,10 @@ _TERMS_PER_SIDE = 24
 # The search's first steps in the power and in the logarithm of the variance, and how often they halve.
 _FIRST_STEPS = (0.064, 0.16)
 _HALVINGS = 5
+_BINS_PER_LOG_UNIT = 1000
+
+_Point = tuple[float, float]
+_Likelihood = Callable[[list[_Point]], np.ndarray]
 
 
 def with_log_likelihood(fitted: DataFrame, power: float, dispersion: float) -> DataFrame:
@@ -41,41 +48,60 @@ def with_log_likelihood(fitted: DataFrame, power: float, dispersion: float) -> D
 def likeliest_power(fitted: DataFrame, power: float, dispersion: float) -> tuple[float, float]:
     """The power and dispersion under which stored rows of target and ``fitted`` mean are likeliest.
 
-    A pattern search from the given values; each pass over the rows scores a point and its neighbours. It
-    moves along the variance at the mean target, which unlike the dispersion hardly depends on the power.
+    A pattern search from the given values; each step scores a point and its neighbours. It moves along
+    the variance at the mean target, which unlike the dispersion hardly depends on the power.
+
+    The way is found on fine histograms of all rows, and one pass with each row's own density confirms
+    the peak. If it does not, the search is done again with such a pass for every step.
     """
     (mean,) = fitted.selectExpr("avg(fitted)").first()
-    spread, scale = math.log(max(dispersion, _LEAST_DISPERSION) * mean**power), 1.0
+    start, finest = (power, math.log(max(dispersion, _LEAST_DISPERSION) * mean**power)), 2**-_HALVINGS
 
-    def parameters(power: float, spread: float) -> tuple[float, float]:
+    def parameters(power: float, spread: float) -> _Point:
         return power, max(math.exp(spread) / mean**power, _LEAST_DISPERSION)
 
-    while scale >= 2**-_HALVINGS:
+    def better_neighbour(score: _Likelihood, point: _Point, scale: float) -> _Point | None:
         steps = ([0, -scale * step, scale * step] for step in _FIRST_STEPS)
-        points = [(float(np.clip(power + by, *POWER_RANGE)), spread + wider) for by, wider in product(*steps)]
-        totals = _log_likelihoods(fitted, [parameters(*point) for point in points])
-        if math.isclose(totals.max(), totals[0], rel_tol=1e-12):
-            scale /= 2
-        else:
-            power, spread = points[totals.argmax()]
-    return parameters(power, spread)
+        points = [(float(np.clip(point[0] + by, *POWER_RANGE)), point[1] + wider) for by, wider in product(*steps)]
+        totals = score([parameters(*nearby) for nearby in points])
+        return None if math.isclose(totals.max(), totals[0], rel_tol=1e-12) else points[totals.argmax()]
+
+    def climb(score: _Likelihood) -> _Point:
+        point, scale = start, 1.0
+        while scale >= finest:
+            if better := better_neighbour(score, point, scale):
+                point = better
+            else:
+                scale /= 2
+        return point
+
+    exact, peak = partial(_log_likelihoods, fitted), climb(_binned_likelihood(fitted))
+    return parameters(*(climb(exact) if better_neighbour(exact, peak, finest) else peak))
 
 
 def log_density(y: np.ndarray, mean: np.ndarray, power: float, dispersion: float) -> np.ndarray:
     """The logarithm of the Tweedie density of each ``y``, or of the probability of zero."""
     result = (y * mean ** (1 - power) / (1 - power) - mean ** (2 - power) / (2 - power)) / dispersion
-    positive, shape = y[y > 0, None], (2 - power) / (power - 1)
-    peak = positive ** (2 - power) / (dispersion * (2 - power))
-    stride = np.maximum(1, np.floor(np.sqrt(peak * (power - 1)) / 2))
-    counts = np.maximum(1, np.round(peak) - _TERMS_PER_SIDE * stride) + stride * np.arange(2 * _TERMS_PER_SIDE + 1)
-    per_sale = shape * np.log(positive / (dispersion * (power - 1))) - math.log(dispersion * (2 - power))
-    terms = counts * per_sale - _log_gamma(counts + 1) - _log_gamma(counts * shape)
-    greatest = terms.max(axis=1, keepdims=True)
-    total = np.exp(terms - greatest).sum(axis=1, keepdims=True) * stride
-    result[y > 0] += (greatest + np.log(total / positive)).ravel()
+    result[y > 0] += _log_series(y[y > 0], power, dispersion)
     return result
 
 
+def _log_series(y: np.ndarray, power: float, dispersion: float) -> np.ndarray:
+    """The part of a positive value's log density that does not depend on its mean."""
+    shape, peak = (2 - power) / (power - 1), y ** (2 - power) / (dispersion * (2 - power))
+    stride = np.maximum(1, np.floor(np.sqrt(peak * (power - 1)) / 2))
+    first = np.maximum(1, np.round(peak) - _TERMS_PER_SIDE * stride)
+    # Most values sum over the same counts, so the gamma functions are taken once per first count and stride.
+    grids, grid_of = np.unique(first + 1j * stride, return_inverse=True)
+    counts = grids.real[:, None] + grids.imag[:, None] * np.arange(2 * _TERMS_PER_SIDE + 1)
+    per_sale = shape * np.log(y / (dispersion * (power - 1))) - math.log(dispersion * (2 - power))
+    terms = counts[grid_of] * per_sale[:, None]
+    terms -= (_log_gamma(counts + 1) + _log_gamma(counts * shape))[grid_of]
+    greatest = terms.max(axis=1)
+    terms -= greatest[:, None]
+    return greatest + np.log(np.exp(terms, out=terms).sum(axis=1) * stride / y)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series after four steps of the recurrence, which is exact to about 1e-8."""
     z = x + 4
@@ -83,7 +109,35 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + math.log(2 * math.pi) / 2 + series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def _log_likelihoods(fitted: DataFrame, candidates: list[tuple[float, float]]) -> np.ndarray:
+def _binned_likelihood(fitted: DataFrame) -> _Likelihood:
+    """The summed log density from histograms, whose size the range of the values bounds.
+
+    The sum has three parts, each a weighted total of a smooth function of the target or of the mean alone.
+    """
+    y = f"double({TARGET})"
+    parts = f"stack(3, 'target', {y}, double({y} > 0), 'mean', fitted, 1D, 'sold', fitted, {y})"
+    values = fitted.selectExpr(f"{parts} AS (part, value, weight)").where("weight > 0")
+    bins = aggregate(
+        values.selectExpr("*", f"floor(ln(value) * {_BINS_PER_LOG_UNIT}) AS bin"),
+        ["part", "bin"],
+        centre="sum(weight * value) / sum(weight)",
+        total="sum(weight)",
+    ).toArrow()
+
+    def histogram(part: str) -> tuple[np.ndarray, np.ndarray]:
+        own = bins.filter(pc.field("part") == part).sort_by("bin")
+        return own["centre"].to_numpy(), own["total"].to_numpy()
+
+    (targets, n_targets), (means, n_means), (sold_at, sold) = map(histogram, ("target", "mean", "sold"))
+
+    def total(power: float, dispersion: float) -> float:
+        of_means = sold @ sold_at ** (1 - power) / (1 - power) - n_means @ means ** (2 - power) / (2 - power)
+        return of_means / dispersion + n_targets @ _log_series(targets, power, dispersion)
+
+    return lambda candidates: np.array([total(*candidate) for candidate in candidates])
+
+
+def _log_likelihoods(fitted: DataFrame, candidates: list[_Point]) -> np.ndarray:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             y, mean = (column.to_numpy() for column in batch.columns)
