@@ -53,9 +53,10 @@ def deliveries_to_goals(spark: SparkSession, folder: str) -> DataFrame:
 
     identity = [*ASSOCIATE_DAY, *ROW_ID]
     delivered = job.sources.table(GOAL_FEED).read().where("file_id IS NOT NULL")
-    rows = lookup(job.features.read(), job.goals.read().select(*identity, "allocated_goal"), identity, nulls_match=True)
-    rows = lookup(rows, delivered.selectExpr(*ASSOCIATE_DAY, "file_id AS goal_file_id"), ASSOCIATE_DAY)
-    return lookup(rows, previous, ASSOCIATE_DAY, nulls_match=True).selectExpr(
+    goals = job.goals.read().select(*identity, "allocated_goal")
+    goals = lookup(goals, delivered.selectExpr(*ASSOCIATE_DAY, "file_id AS goal_file_id"), ASSOCIATE_DAY)
+    goals = lookup(goals, previous, ASSOCIATE_DAY, nulls_match=True)
+    return lookup(job.features.read(), goals, identity, nulls_match=True).selectExpr(
         *identity,
         "goal_file_id",
         "previous_goal",

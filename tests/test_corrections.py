@@ -9,6 +9,7 @@ from salesfloor.plans.statements import statement
 from salesfloor.sources.schemas import EXPORTS
 from salesfloor.sources.tables import open_folder
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import shuffles
 from tests.stopping import stop_in
 
 DAY = ("business_date", "store_number", "sales_associate")
@@ -52,8 +53,21 @@ def corrected_folder(awkward_folder, tmp_path_factory):
     return str(folder)
 
 
-def test_the_query_equals_a_rebuild_from_corrected_exports(spark, awkward_folder, corrected_folder):
-    found = deliveries_to_goals(spark, awkward_folder).toArrow()
+@pytest.fixture(scope="module")
+def delivered_goals(spark, awkward_folder):
+    return deliveries_to_goals(spark.newSession(), awkward_folder)
+
+
+def test_the_feature_rows_are_shuffled_once_to_meet_their_goals(delivered_goals):
+    settings = delivered_goals.sparkSession.conf
+    settings.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    steps = shuffles(delivered_goals.select("*"))
+    settings.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("spgh_2w_smooth" in step for step in steps) == 1
+
+
+def test_the_query_equals_a_rebuild_from_corrected_exports(delivered_goals, awkward_folder, corrected_folder):
+    found = delivered_goals.toArrow()
 
     def same(other: str, *columns: str) -> str:
         return " AND ".join(f"rebuilt.{name} IS NOT DISTINCT FROM {other}.{name}" for name in columns)
