@@ -91,12 +91,23 @@ class Design:
 
     def with_id_effects(self, rows: DataFrame, id_effects: DataFrame) -> DataFrame:
         """Add ``<kind>_effect`` for each of the :attr:`id_kinds`."""
+        return self.apply_id_coefficients(self.with_id_coefficients(rows, id_effects))
+
+    def with_id_coefficients(self, rows: DataFrame, id_effects: DataFrame) -> DataFrame:
+        """The first half of :meth:`with_id_effects`, for which the rows need nothing but their ids."""
         for kind, column in self.id_kinds.items():
-            own = id_effects.where(f"entity_kind = '{kind}'").selectExpr(f"entity_id AS {column}", "effect AS _effect")
-            effect = f"coalesce(_effect, 0) * {self.associate_slope if kind == SLOPE else 1} AS {kind}_effect"
-            rows = lookup(rows, own, [column]).selectExpr("* EXCEPT (_effect)", effect)
+            own = id_effects.where(f"entity_kind = '{kind}'").selectExpr(f"entity_id AS {column}", f"effect AS _{kind}")
+            rows = lookup(rows, own, [column])
         return rows
 
+    def apply_id_coefficients(self, rows: DataFrame) -> DataFrame:
+        """The second half of :meth:`with_id_effects`, which needs no join."""
+        effects = (
+            f"coalesce(_{kind}, 0) * {self.associate_slope if kind == SLOPE else 1} AS {kind}_effect"
+            for kind in self.id_kinds
+        )
+        return rows.selectExpr("*", *effects).drop(*(f"_{kind}" for kind in self.id_kinds))
+
 
 @dataclass(frozen=True)
 class AdditiveModel:

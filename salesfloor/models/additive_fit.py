@@ -9,6 +9,7 @@ likelihood (Harville 1977).
 
 import math
 from collections import defaultdict
+from contextlib import closing
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +21,7 @@ from salesfloor.models import NotConverged, NothingToLearn
 from salesfloor.models.additive import BASE_FORM, CURVE_INPUTS, AdditiveModel, Design, Form
 from salesfloor.models.crossed_effects import ENTITY, PAIR, SLOPE, CrossedSystem
 from salesfloor.models.moments import cross_products
+from salesfloor.models.paired_rows import PairedRows
 from salesfloor.models.splines import Spline, wiggliness
 from salesfloor.models.tweedie import POWER, Tweedie
 from salesfloor.models.tweedie_density import likeliest_power
@@ -60,7 +62,11 @@ def fit_additive_model(
 
     Without a ``power``, that and the dispersion are estimated too, by maximum likelihood.
     """
-    problem = _Problem(rows, form)
+    with closing(_Problem(rows, form)) as problem:
+        return _iterate(problem, power, max_iterations)
+
+
+def _iterate(problem: "_Problem", power: float | None, max_iterations: int) -> AdditiveModel:
     estimate, damping = problem.first_guess(POWER if power is None else power), _Damping()
     for _ in range(max_iterations):
         step = _NewtonStep(problem, estimate)
@@ -69,7 +75,7 @@ def fit_additive_model(
             return step.model()
         if has_settled:
             model = step.model()
-            fitted = materialize(model.predict(rows).select(TARGET, "fitted"))
+            fitted = materialize(model.predict(problem.rows).select(TARGET, "fitted"))
             likeliest, dispersion = likeliest_power(fitted, model.power, model.dispersion)
             # Variances, and with them weights and penalties, stay as they are at the mean target.
             rescaling = problem.summary.mean_target ** (model.power - likeliest)
@@ -174,6 +180,11 @@ class _Problem:
         curves = {name: Spline.over(column, *summary[name]) for name, column in CURVE_INPUTS.items()}
         curves["tenure"] = replace(curves["tenure"], bends=form.curved_tenure)
         self.design = Design(curves, summary.goal_mean, summary.goal_spread, summary.tenure_mean, form)
+        self._paired = PairedRows(rows, summary.n_rows)
+
+    def close(self) -> None:
+        """Free the rows that the steps read."""
+        self._paired.release()
 
     def first_guess(self, power: float) -> _Estimate:
         """Every row at the mean."""
@@ -191,9 +202,10 @@ class _Problem:
     def reduce(self, estimate: _Estimate) -> _Reduction:
         """Linearise the loss at an estimate and sum up the rows."""
         names, loss = [f"x{j}" for j in range(len(estimate.coefficients))], estimate.loss
-        rows, of_ids = self.rows, "0"
+        rows, of_ids = self._paired.rows, "0"
         if estimate.ids is not None:
-            rows = self.design.with_id_effects(rows, estimate.ids)
+            of_pairs = self.design.with_id_coefficients(self._paired.pairs, estimate.ids)
+            rows = self.design.apply_id_coefficients(self._paired.with_values(of_pairs))
             of_ids = " + ".join(f"{kind}_effect" for kind in self.design.id_kinds)
         columns = zip(self.design.columns, names, strict=True)
         working = (
