@@ -14,6 +14,7 @@ from salesfloor.functions.arithmetic import flag
 from salesfloor.functions.literals import double_literal
 from salesfloor.functions.normal import normal_quantile
 from salesfloor.models.additive import EFFECTS, AdditiveModel
+from salesfloor.models.additive_fit import INPUTS
 from salesfloor.models.crossed_effects import ID_COLUMNS
 from salesfloor.models.moments import cross_products
 from salesfloor.models.tweedie import Tweedie
@@ -22,7 +23,7 @@ from salesfloor.operators.grouping import aggregate
 from salesfloor.operators.ordering import exact_quantiles, number_rows
 from salesfloor.session import run_together, small_frame
 from salesfloor.settings import ASSOCIATE_DAY, ROW_ID, TARGET
-from salesfloor.workspace import materialize
+from salesfloor.workspace import materialize, materialize_as_table
 
 _NEGLIGIBLE = 1e-10
 
@@ -159,7 +160,8 @@ def concurvity(model: AdditiveModel, fitted: DataFrame) -> DataFrame:
     all effects that the term could take; it is null between stores and associates, whose columns
     are too many for it. Both are null for a term that does not vary.
     """
-    columns = [*model.design.columns, *(f"{kind}_effect" for kind in ID_COLUMNS)]
+    of_ids = [f"{kind}_effect" for kind in ID_COLUMNS]
+    columns, fitted = [*model.design.columns, *of_ids], materialize_as_table(fitted.select(*INPUTS, *of_ids))
     overall, *grouped = run_together(
         fitted.sparkSession,
         partial(cross_products, fitted, columns),

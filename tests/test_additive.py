@@ -3,6 +3,7 @@
 import math
 from functools import partial
 from statistics import NormalDist
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -360,6 +361,13 @@ def test_concurvity_equals_dense_projections(model, fitted):
             assert worst == pytest.approx(overlap(spans[term], spans[other]), abs=1e-6)
 
 
+def test_the_passes_of_concurvity_share_one_stored_prediction(model, rows):
+    with mock.patch.object(additive_checks, "cross_products", wraps=additive_checks.cross_products) as passes:
+        additive_checks.concurvity(model, model.predict(rows))
+    (files,) = {frozenset(call.args[0].inputFiles()) for call in passes.call_args_list}
+    assert files.isdisjoint(model.id_effects.inputFiles())
+
+
 def test_the_curve_is_the_prediction_for_a_typical_day_and_draws_fill_its_band(model, rows, days):
     typical = additive_curves.typical_day(rows)
     assert typical["store_manager_goal"] == pytest.approx(days.store_manager_goal.median())
